@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("double")
-def gestalt_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
+def _ratios(a: pd.Series, b: pd.Series) -> pd.Series:
     from difflib import SequenceMatcher
 
     matcher = SequenceMatcher()
@@ -28,6 +27,16 @@ def gestalt_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+_UDF = []
+
+
+def gestalt_ratio(a: Column, b: Column) -> Column:
+    """Similarity of ``a`` (first sequence) and ``b`` per row, computed in Arrow batches."""
+    if not _UDF:
+        _UDF.append(pandas_udf(_ratios, "double"))
+    return _UDF[0](a, b)
+
+
 def length_bound(a: Column, b: Column) -> Column:
     """Upper bound of the score from lengths alone: 2 * min / (len a + len b)."""
     la, lb = F.length(a), F.length(b)

@@ -111,7 +111,8 @@ def consistency_flag(df: DataFrame, catalog: DataFrame, upz_zones: DataFrame,
     bad = F.col("__label").isNotNull() & ~F.array_contains(F.coalesce("__zones", F.array()), fold(zone_col))
     return (joined.withColumn("Validacion_Zona_UPZ", F.when(bad, "Inconsistente").otherwise("Válido"))
             .withColumn("note", F.when(bad, F.format_string("Inconsistencia: %s no corresponde con %s",
-                                                            F.col(zone_col), F.col(upz_col))))
+                                                            F.coalesce(zone_col, F.lit("")),
+                                                            F.coalesce(upz_col, F.lit("")))))
             .drop("__label", "__zones"))
 
 
