@@ -56,8 +56,9 @@ def build_gazetteer(memberships: DataFrame) -> DataFrame:
     return ranked.join(zones, "name", "left").select("rank", "name", "upz", "zones")
 
 
-def _gazetteer_fits(gazetteer: DataFrame, max_keys: int) -> bool:
-    return gazetteer.count() <= max_keys
+def _gazetteer_fits(gazetteer: DataFrame, max_keys: int, fits: bool | None = None) -> bool:
+    """Whether the gazetteer may be broadcast: counted here unless the caller already knows."""
+    return fits if fits is not None else gazetteer.count() <= max_keys
 
 
 # --------------------------------------------------------------------------- addresses
@@ -83,10 +84,11 @@ def _key_lengths(keys: DataFrame, col: str) -> list[int]:
 
 
 # --------------------------------------------------------------------------- stage 1
-def match_exact(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def match_exact(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MAX_BROADCAST_KEYS,
+                fits: bool | None = None) -> DataFrame:
     """``a, key, rank``: the smallest-rank key contained in the address (plain substring)."""
     g = gazetteer.select(F.col("name").alias("key"), "rank")
-    if _gazetteer_fits(gazetteer, max_keys):
+    if _gazetteer_fits(gazetteer, max_keys, fits):
         pairs = addresses.join(F.broadcast(g), F.instr(F.col("a"), F.col("key")) > 0)
     else:
         index = _substring_index(addresses, _key_lengths(g, "key"))
@@ -97,7 +99,7 @@ def match_exact(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MAX_
 
 # --------------------------------------------------------------------------- stage 4
 def match_overlap(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2,
-                  max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+                  max_keys: int = MAX_BROADCAST_KEYS, fits: bool | None = None) -> DataFrame:
     """``a, key``: smallest-rank multi-word key with ``min_hits`` of its words inside the address.
 
     Words are the key split on whitespace; a repeated word counts each time.
@@ -106,7 +108,7 @@ def match_overlap(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2,
     multi = (gazetteer.select(F.col("name").alias("key"), "rank",
                               F.filter(words, lambda w: w != "").alias("words"))
              .filter(F.size("words") >= 2))
-    if _gazetteer_fits(gazetteer, max_keys):
+    if _gazetteer_fits(gazetteer, max_keys, fits):
         hits = F.size(F.filter(F.col("words"), lambda w: F.instr(F.col("a"), w) > 0))
         pairs = addresses.join(F.broadcast(multi), hits >= min_hits).select("a", "key", "rank")
     else:
@@ -122,14 +124,14 @@ def match_overlap(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2,
 
 # --------------------------------------------------------------------------- stages 2 and 3
 def best_keys(probes: DataFrame, gazetteer: DataFrame, cutoff: float,
-              max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+              max_keys: int = MAX_BROADCAST_KEYS, fits: bool | None = None) -> DataFrame:
     """``probe, key, score``: the most similar key per distinct probe, if it reaches ``cutoff``.
 
     The key is the first sequence of the score.  Ties go to the greatest key.
     """
     g = gazetteer.select(F.col("name").alias("key"))
     distinct = probes.select("probe").distinct()
-    if _gazetteer_fits(gazetteer, max_keys):
+    if _gazetteer_fits(gazetteer, max_keys, fits):
         pairs = distinct.join(F.broadcast(g), length_bound(F.col("key"), F.col("probe")) >= cutoff)
     else:
         # equi-join on key length; the bound admits lengths within a fixed ratio of the probe's
@@ -178,19 +180,36 @@ def match_token(addresses: DataFrame, gazetteer: DataFrame, cutoff: float = TOKE
 
 
 # --------------------------------------------------------------------------- cascade
+STAGES = (METHOD_EXACT, METHOD_PATTERN, METHOD_TOKEN, METHOD_OVERLAP)
+
+
 def match_cascade(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """``a, key, method``: stages in order; each later stage sees only unmatched addresses."""
+    """``a, key, method``: the first stage, in order, that matches each address.
+
+    Every stage runs once over all distinct addresses and the earliest stage with a hit
+    wins in one aggregate.  Pattern phrases and long words are scored against the keys in
+    a single pass, each probe once, and each stage applies its own cutoff.
+    """
     addresses = addresses.select("a")
-    exact = match_exact(addresses, gazetteer, max_keys).select("a", "key", F.lit(METHOD_EXACT).alias("method"))
-    rest = addresses.join(exact.select("a"), "a", "left_anti")
-    pattern = match_pattern(rest, gazetteer, max_keys=max_keys).select("a", "key",
-                                                                      F.lit(METHOD_PATTERN).alias("method"))
-    rest = rest.join(pattern.select("a"), "a", "left_anti")
-    token = match_token(rest, gazetteer, max_keys=max_keys).select("a", "key", F.lit(METHOD_TOKEN).alias("method"))
-    rest = rest.join(token.select("a"), "a", "left_anti")
-    overlap = match_overlap(rest, gazetteer, max_keys=max_keys).select("a", "key",
-                                                                      F.lit(METHOD_OVERLAP).alias("method"))
-    return exact.unionByName(pattern).unionByName(token).unionByName(overlap)
+    fits = _gazetteer_fits(gazetteer, max_keys)
+    pprobes, tprobes = pattern_probes(addresses), token_probes(addresses)
+    best = best_keys(pprobes.select("probe").unionByName(tprobes.select("probe")), gazetteer,
+                     min(PATTERN_CUTOFF, TOKEN_CUTOFF), max_keys, fits)
+
+    def first(probes: DataFrame, cutoff: float) -> DataFrame:
+        hits = probes.join(best.filter(F.col("score") >= cutoff), "probe")
+        return hits.groupBy("a").agg(F.min(F.struct("ord", "key")).alias("m")).select("a", F.col("m.key").alias("key"))
+
+    stages = [match_exact(addresses, gazetteer, max_keys, fits).select("a", "key"),
+              first(pprobes, PATTERN_CUTOFF), first(tprobes, TOKEN_CUTOFF),
+              match_overlap(addresses, gazetteer, max_keys=max_keys, fits=fits)]
+    hits = None
+    for i, st in enumerate(stages):
+        tagged = st.select("a", F.struct(F.lit(i).alias("stage"), F.col("key").alias("key")).alias("h"))
+        hits = tagged if hits is None else hits.unionByName(tagged)
+    methods = F.array(*[F.lit(m) for m in STAGES])
+    return (hits.groupBy("a").agg(F.min("h").alias("h"))
+            .select("a", F.col("h.key").alias("key"), F.element_at(methods, F.col("h.stage") + 1).alias("method")))
 
 
 def attach_matches(rows: DataFrame, matches: DataFrame, gazetteer: DataFrame) -> DataFrame:

@@ -2,64 +2,38 @@
 
 Surrogate keys of the activity model follow first appearance, and several identifiers
 use a row's position.  A ``Window.orderBy`` without partitions would pull every row into
-one task.  Instead one small aggregate finds quantile bounds of the order key; each row's
-bucket is a pure function of its value and those literal bounds (a binary search written
-as nested ``CASE``), so every re-execution agrees.  ``row_number`` runs within buckets of
-balanced size, and per-bucket counts (one row per bucket, so the broadcast is bounded by
-the bucket count) are prefix-summed into offsets.
+one task.  Instead each row falls into a bucket given by the high bits of its integer
+order key (``key >> bucket_bits``).  Keys are unique integers, so a bucket never holds more
+than ``2 ** bucket_bits`` rows, and the bucket is a pure function of the value, so every
+re-execution agrees without sampling the data.  ``row_number`` runs within buckets; the
+per-bucket counts (one row per non-empty bucket) are prefix-summed into offsets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _bucket_count(df: DataFrame, num_buckets: int | None) -> int:
-    if num_buckets:
-        return num_buckets
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _quantile_bounds(df: DataFrame, order_col: str, n: int) -> list:
-    """Sorted distinct bounds splitting ``order_col`` into about ``n`` equal buckets."""
-    if n <= 1:
-        return []
-    probs = [i / n for i in range(1, n)]
-    accuracy = max(10_000, 100 * n)
-    row = df.agg(F.percentile_approx(order_col, probs, accuracy).alias("b")).first()
-    return sorted(set(row["b"] or []))
-
-
-def bucket_of(col: Column, bounds: list) -> Column:
-    """Index of the bucket holding ``col``: the number of bounds less than or equal to it."""
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(col < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-    return build(0, len(bounds))
+BUCKET_BITS = 20  # at most about a million rows sorted in one window task
 
 
 def add_ordinal(df: DataFrame, order_col: str, name: str, start: int = 0,
-                num_buckets: int | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
+                bucket_bits: int = BUCKET_BITS, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``name``: the rank of ``order_col`` among all rows, counted from ``start``.
 
     With ``partition_by`` the count restarts for each (non-null) group value.
-    ``order_col`` must be unique within a group and non-null (callers pass a row number or
-    the smallest row number of a distinct value).  Every input row and column is kept.
+    ``order_col`` must be a unique, non-null integer within a group (callers pass a row
+    number, the smallest row number of a distinct value, or such a number with a rank in
+    its high bits).  Every input row and column is kept.
     """
     groups = list(partition_by)
-    bounds = _quantile_bounds(df, order_col, _bucket_count(df, num_buckets))
     tmp_b, tmp_rn = f"__{name}_bucket", f"__{name}_rn"
-    bucketed = df.withColumn(tmp_b, bucket_of(F.col(order_col), bounds))
+    bucketed = df.withColumn(tmp_b, F.shiftright(F.col(order_col).cast("long"), bucket_bits))
     numbered = bucketed.withColumn(
         tmp_rn, F.row_number().over(Window.partitionBy(*groups, tmp_b).orderBy(order_col)) - 1)
     counts = bucketed.groupBy(*groups, tmp_b).agg(F.count(F.lit(1)).alias("__cnt"))
     before = Window.partitionBy(*groups).orderBy(tmp_b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*groups, tmp_b, F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__offset"))
-    # without groups there is one offset row per bucket
-    offsets = F.broadcast(offsets) if not groups else offsets
     return (numbered.join(offsets, [*groups, tmp_b], "inner")
             .withColumn(name, (F.col("__offset") + F.col(tmp_rn) + F.lit(start)).cast("long"))
             .drop(tmp_b, tmp_rn, "__offset"))
