@@ -3,8 +3,9 @@
 The score is ``2M / (len(a) + len(b))`` where M counts characters in matching blocks
 found by taking the longest common block (leftmost in ``a`` on ties) and recursing on
 both sides.  Python's ``difflib.SequenceMatcher`` computes exactly this, so the UDF wraps
-it; callers prune pairs with :func:`length_bound` first, which loses nothing because M
-cannot exceed the shorter length.
+it.  Pairs are pruned before the full match in the order difflib itself uses: a length
+bound in the JVM (:func:`length_bound`), then the shared-character bound inside the UDF.
+Neither bound can fall below the score, so pruning loses no match.
 """
 
 from __future__ import annotations
@@ -15,26 +16,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 
-def _ratios(a: pd.Series, b: pd.Series) -> pd.Series:
-    from difflib import SequenceMatcher
+def _make_udf():
+    # defined inside a function so it is shipped to executors by value, needing no package there
+    def ratios(a: pd.Series, b: pd.Series, cutoff: pd.Series) -> pd.Series:
+        from difflib import SequenceMatcher
 
-    matcher = SequenceMatcher()
-    out = []
-    for x, y in zip(a, b):
-        matcher.set_seq2(y)
-        matcher.set_seq1(x)
-        out.append(matcher.ratio())
-    return pd.Series(out, dtype="float64")
+        import pandas
+
+        matcher = SequenceMatcher()
+        out, last = [], None
+        for x, y, c in zip(a, b, cutoff):
+            if y != last:
+                # the index of the second sequence is reused while consecutive pairs share it
+                matcher.set_seq2(y)
+                last = y
+            matcher.set_seq1(x)
+            out.append(matcher.ratio() if matcher.quick_ratio() >= c else 0.0)
+        return pandas.Series(out, dtype="float64")
+
+    # marked nondeterministic only so the optimizer never pushes a filter on the score below
+    # the cheap length bound, which would run the UDF on every pair
+    return pandas_udf(ratios, "double").asNondeterministic()
 
 
 _UDF = []
 
 
-def gestalt_ratio(a: Column, b: Column) -> Column:
-    """Similarity of ``a`` (first sequence) and ``b`` per row, computed in Arrow batches."""
+def gestalt_ratio(a: Column, b: Column, cutoff: float = 0.0) -> Column:
+    """Similarity of ``a`` (first sequence) and ``b`` per row, computed in Arrow batches.
+
+    Pairs whose shared-character bound is below ``cutoff`` score 0 without the full match.
+    """
     if not _UDF:
-        _UDF.append(pandas_udf(_ratios, "double"))
-    return _UDF[0](a, b)
+        _UDF.append(_make_udf())
+    return _UDF[0](a, b, F.lit(float(cutoff)))
 
 
 def length_bound(a: Column, b: Column) -> Column:

@@ -108,16 +108,16 @@ def match_overlap(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2,
     multi = (gazetteer.select(F.col("name").alias("key"), "rank",
                               F.filter(words, lambda w: w != "").alias("words"))
              .filter(F.size("words") >= 2))
+    # one row per distinct word of a key, with how often the key repeats it
+    kw = (multi.select("key", "rank", F.explode("words").alias("word"))
+          .groupBy("key", "rank", "word").agg(F.count(F.lit(1)).alias("times")))
     if _gazetteer_fits(gazetteer, max_keys, fits):
-        hits = F.size(F.filter(F.col("words"), lambda w: F.instr(F.col("a"), w) > 0))
-        pairs = addresses.join(F.broadcast(multi), hits >= min_hits).select("a", "key", "rank")
+        found = addresses.join(F.broadcast(kw), F.instr(F.col("a"), F.col("word")) > 0)
     else:
-        kw = (multi.select("key", "rank", F.explode("words").alias("word"))
-              .groupBy("key", "rank", "word").agg(F.count(F.lit(1)).alias("times")))
         index = _substring_index(addresses, _key_lengths(kw, "word"))
-        pairs = (index.join(kw, index["sub"] == kw["word"])
-                 .groupBy("a", "key", "rank").agg(F.sum("times").alias("hits"))
-                 .filter(F.col("hits") >= min_hits).select("a", "key", "rank"))
+        found = index.join(kw, index["sub"] == kw["word"])
+    pairs = (found.groupBy("a", "key", "rank").agg(F.sum("times").alias("hits"))
+             .filter(F.col("hits") >= min_hits).select("a", "key", "rank"))
     return (pairs.groupBy("a").agg(F.min(F.struct("rank", "key")).alias("m"))
             .select("a", F.col("m.key").alias("key")))
 
@@ -139,8 +139,9 @@ def best_keys(probes: DataFrame, gazetteer: DataFrame, cutoff: float,
         hi = F.floor(F.length("probe") * (2 - cutoff) / cutoff).cast("int")
         spread = distinct.select("probe", F.explode(F.sequence(lo, F.greatest(lo, hi))).alias("klen"))
         pairs = (spread.join(g.withColumn("klen", F.length("key")), "klen")
-                 .filter(length_bound(F.col("key"), F.col("probe")) >= cutoff).select("probe", "key"))
-    scored = pairs.withColumn("score", gestalt_ratio(F.col("key"), F.col("probe")))
+                 .filter(length_bound(F.col("key"), F.col("probe")) >= cutoff))
+    pairs = pairs.select("probe", "key")
+    scored = pairs.withColumn("score", gestalt_ratio(F.col("key"), F.col("probe"), cutoff))
     return (scored.filter(F.col("score") >= cutoff)
             .groupBy("probe").agg(F.max(F.struct("score", "key")).alias("b"))
             .select("probe", F.col("b.key").alias("key"), F.col("b.score").alias("score")))
