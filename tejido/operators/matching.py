@@ -9,7 +9,8 @@ broadcast; within ``max_broadcast_keys`` the containment stages are a broadcast
 loop join (each distinct address against every key, JVM-side).  Beyond it, the same
 stages run as equi-joins on an index of address substrings whose lengths equal some key
 length, so no side needs to fit in memory.  The fuzzy stages score distinct probe words
-only, after a length bound removes pairs that cannot reach the cutoff.
+only, after JVM-side length and shared-character bounds remove pairs that cannot reach
+the cutoff.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tejido.functions.similarity import gestalt_ratio, length_bound
-from tejido.functions.text import BARRIO_MARKERS, fold, long_words, marker_phrase, title_case
+from tejido.functions.similarity import char_counts, gestalt_ratio, length_bound, shared_char_bound
+from tejido.functions.text import BARRIO_MARKERS, PHRASE_TAIL, fold, long_words, strip, title_case
 from tejido.operators.ordering import add_ordinal
 
 MAX_BROADCAST_KEYS = 50_000
@@ -61,6 +62,15 @@ def _gazetteer_fits(gazetteer: DataFrame, max_keys: int, fits: bool | None = Non
     return fits if fits is not None else gazetteer.count() <= max_keys
 
 
+def _scoring_partitions(df: DataFrame) -> int:
+    """Tasks for similarity scoring: the session's shuffle partition count."""
+    spark = df.sparkSession
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except ValueError:
+        return spark.sparkContext.defaultParallelism
+
+
 # --------------------------------------------------------------------------- addresses
 def folded_addresses(df: DataFrame, address_col: str = "Direccion_Actividad") -> DataFrame:
     """``row_no, a``: the folded address of every row ('' for null or blank)."""
@@ -84,23 +94,28 @@ def _key_lengths(keys: DataFrame, col: str) -> list[int]:
 
 
 # --------------------------------------------------------------------------- stage 1
-def match_exact(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MAX_BROADCAST_KEYS,
+def exact_pairs(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MAX_BROADCAST_KEYS,
                 fits: bool | None = None) -> DataFrame:
-    """``a, key, rank``: the smallest-rank key contained in the address (plain substring)."""
+    """``a, key, rank``: every gazetteer key contained in the address (plain substring)."""
     g = gazetteer.select(F.col("name").alias("key"), "rank")
     if _gazetteer_fits(gazetteer, max_keys, fits):
-        pairs = addresses.join(F.broadcast(g), F.instr(F.col("a"), F.col("key")) > 0)
-    else:
-        index = _substring_index(addresses, _key_lengths(g, "key"))
-        pairs = index.join(g, index["sub"] == g["key"]).select("a", "key", "rank")
-    return (pairs.groupBy("a").agg(F.min(F.struct("rank", "key")).alias("m"))
+        return addresses.join(F.broadcast(g), F.instr(F.col("a"), F.col("key")) > 0)
+    index = _substring_index(addresses, _key_lengths(g, "key"))
+    return index.join(g, index["sub"] == g["key"]).select("a", "key", "rank")
+
+
+def match_exact(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MAX_BROADCAST_KEYS,
+                fits: bool | None = None) -> DataFrame:
+    """``a, key, rank``: the smallest-rank key contained in the address (plain substring)."""
+    return (exact_pairs(addresses, gazetteer, max_keys, fits)
+            .groupBy("a").agg(F.min(F.struct("rank", "key")).alias("m"))
             .select("a", F.col("m.key").alias("key"), F.col("m.rank").alias("rank")))
 
 
 # --------------------------------------------------------------------------- stage 4
-def match_overlap(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2,
+def overlap_pairs(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2,
                   max_keys: int = MAX_BROADCAST_KEYS, fits: bool | None = None) -> DataFrame:
-    """``a, key``: smallest-rank multi-word key with ``min_hits`` of its words inside the address.
+    """``a, key, rank``: multi-word keys with ``min_hits`` of their words inside the address.
 
     Words are the key split on whitespace; a repeated word counts each time.
     """
@@ -116,9 +131,15 @@ def match_overlap(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2,
     else:
         index = _substring_index(addresses, _key_lengths(kw, "word"))
         found = index.join(kw, index["sub"] == kw["word"])
-    pairs = (found.groupBy("a", "key", "rank").agg(F.sum("times").alias("hits"))
-             .filter(F.col("hits") >= min_hits).select("a", "key", "rank"))
-    return (pairs.groupBy("a").agg(F.min(F.struct("rank", "key")).alias("m"))
+    return (found.groupBy("a", "key", "rank").agg(F.sum("times").alias("hits"))
+            .filter(F.col("hits") >= min_hits).select("a", "key", "rank"))
+
+
+def match_overlap(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2,
+                  max_keys: int = MAX_BROADCAST_KEYS, fits: bool | None = None) -> DataFrame:
+    """``a, key``: the smallest-rank multi-word key with ``min_hits`` of its words in the address."""
+    return (overlap_pairs(addresses, gazetteer, min_hits, max_keys, fits)
+            .groupBy("a").agg(F.min(F.struct("rank", "key")).alias("m"))
             .select("a", F.col("m.key").alias("key")))
 
 
@@ -129,17 +150,22 @@ def best_keys(probes: DataFrame, gazetteer: DataFrame, cutoff: float,
 
     The key is the first sequence of the score.  Ties go to the greatest key.
     """
-    g = gazetteer.select(F.col("name").alias("key"))
-    distinct = probes.select("probe").distinct()
+    g = gazetteer.select(F.col("name").alias("key"), char_counts(F.col("name")).alias("kc"))
+    # Scoring is CPU-heavy on a byte-small input, which adaptive execution would coalesce
+    # into one task; an explicit partition count keeps the Python work spread out.
+    distinct = (probes.select("probe").distinct().repartition(_scoring_partitions(probes), "probe")
+                .withColumn("pc", char_counts(F.col("probe"))))
+    # the length bound is checked first; the shared-character bound only for pairs it admits
+    bound = F.when(length_bound(F.col("key"), F.col("probe")) >= cutoff,
+                   shared_char_bound(F.col("kc"), F.col("pc"), F.col("key"), F.col("probe"))) >= cutoff
     if _gazetteer_fits(gazetteer, max_keys, fits):
-        pairs = distinct.join(F.broadcast(g), length_bound(F.col("key"), F.col("probe")) >= cutoff)
+        pairs = distinct.join(F.broadcast(g), bound)
     else:
         # equi-join on key length; the bound admits lengths within a fixed ratio of the probe's
         lo = F.ceil(F.length("probe") * cutoff / (2 - cutoff)).cast("int")
         hi = F.floor(F.length("probe") * (2 - cutoff) / cutoff).cast("int")
-        spread = distinct.select("probe", F.explode(F.sequence(lo, F.greatest(lo, hi))).alias("klen"))
-        pairs = (spread.join(g.withColumn("klen", F.length("key")), "klen")
-                 .filter(length_bound(F.col("key"), F.col("probe")) >= cutoff))
+        spread = distinct.select("probe", "pc", F.explode(F.sequence(lo, F.greatest(lo, hi))).alias("klen"))
+        pairs = spread.join(g.withColumn("klen", F.length("key")), "klen").filter(bound)
     pairs = pairs.select("probe", "key")
     scored = pairs.withColumn("score", gestalt_ratio(F.col("key"), F.col("probe"), cutoff))
     return (scored.filter(F.col("score") >= cutoff)
@@ -148,8 +174,13 @@ def best_keys(probes: DataFrame, gazetteer: DataFrame, cutoff: float,
 
 
 def pattern_probes(addresses: DataFrame) -> DataFrame:
-    """``a, ord, probe``: the phrase after each marker that matches, in marker order."""
-    arr = F.array(*[F.struct(F.lit(i).alias("ord"), marker_phrase(F.col("a"), m).alias("probe"))
+    """``a, ord, probe``: the phrase after each marker that matches, in marker order.
+
+    A marker whose phrase strips to '' cannot reach any cutoff, so it yields no probe; one
+    ``regexp_extract`` per marker decides both whether it matched and what it captured.
+    """
+    arr = F.array(*[F.struct(F.lit(i).alias("ord"),
+                             F.nullif(strip(F.regexp_extract(F.col("a"), m + PHRASE_TAIL, 1)), F.lit("")).alias("probe"))
                     for i, m in enumerate(BARRIO_MARKERS)])
     return (addresses.select("a", F.explode(arr).alias("p")).select("a", "p.ord", "p.probe")
             .filter(F.col("probe").isNotNull()))
@@ -160,6 +191,17 @@ def token_probes(addresses: DataFrame) -> DataFrame:
     return (addresses.select("a", F.posexplode(long_words(F.col("a"))).alias("ord", "probe")))
 
 
+def fuzzy_probes(addresses: DataFrame, pattern_stage: int = 1, token_stage: int = 2) -> DataFrame:
+    """``a, stage, ord, probe``: pattern phrases and long words of each address in one pass."""
+    phrases = [F.struct(F.lit(pattern_stage).alias("stage"), F.lit(i).alias("ord"),
+                        F.nullif(strip(F.regexp_extract(F.col("a"), m + PHRASE_TAIL, 1)), F.lit("")).alias("probe"))
+               for i, m in enumerate(BARRIO_MARKERS)]
+    words = F.transform(long_words(F.col("a")), lambda w, i: F.struct(
+        F.lit(token_stage).alias("stage"), i.alias("ord"), w.alias("probe")))
+    return (addresses.select("a", F.explode(F.concat(F.array(*phrases), words)).alias("p"))
+            .select("a", "p.stage", "p.ord", "p.probe").filter(F.col("probe").isNotNull()))
+
+
 def first_probe_match(probes: DataFrame, gazetteer: DataFrame, cutoff: float,
                       max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """``a, key, probe, score``: the match of the first probe (by ``ord``) that reaches ``cutoff``."""
@@ -187,27 +229,25 @@ STAGES = (METHOD_EXACT, METHOD_PATTERN, METHOD_TOKEN, METHOD_OVERLAP)
 def match_cascade(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """``a, key, method``: the first stage, in order, that matches each address.
 
-    Every stage runs once over all distinct addresses and the earliest stage with a hit
-    wins in one aggregate.  Pattern phrases and long words are scored against the keys in
-    a single pass, each probe once, and each stage applies its own cutoff.
+    Every stage runs once over all distinct addresses and emits candidate hits tagged
+    ``(stage, order within the stage, key)``; one aggregate per address keeps the smallest,
+    which is the earliest stage with a hit and, within it, the hit that stage prefers.
+    Pattern phrases and long words are scored against the keys in a single pass, each
+    distinct probe once, and each stage applies its own cutoff.  Per-address candidates
+    are combined map-side before the one shuffle on the address.
     """
     addresses = addresses.select("a")
     fits = _gazetteer_fits(gazetteer, max_keys)
-    pprobes, tprobes = pattern_probes(addresses), token_probes(addresses)
-    best = best_keys(pprobes.select("probe").unionByName(tprobes.select("probe")), gazetteer,
-                     min(PATTERN_CUTOFF, TOKEN_CUTOFF), max_keys, fits)
-
-    def first(probes: DataFrame, cutoff: float) -> DataFrame:
-        hits = probes.join(best.filter(F.col("score") >= cutoff), "probe")
-        return hits.groupBy("a").agg(F.min(F.struct("ord", "key")).alias("m")).select("a", F.col("m.key").alias("key"))
-
-    stages = [match_exact(addresses, gazetteer, max_keys, fits).select("a", "key"),
-              first(pprobes, PATTERN_CUTOFF), first(tprobes, TOKEN_CUTOFF),
-              match_overlap(addresses, gazetteer, max_keys=max_keys, fits=fits)]
-    hits = None
-    for i, st in enumerate(stages):
-        tagged = st.select("a", F.struct(F.lit(i).alias("stage"), F.col("key").alias("key")).alias("h"))
-        hits = tagged if hits is None else hits.unionByName(tagged)
+    probes = fuzzy_probes(addresses, pattern_stage=1, token_stage=2)
+    best = best_keys(probes.select("probe"), gazetteer, min(PATTERN_CUTOFF, TOKEN_CUTOFF), max_keys, fits)
+    cutoff = F.when(F.col("stage") == 1, F.lit(PATTERN_CUTOFF)).otherwise(F.lit(TOKEN_CUTOFF))
+    fuzzy = (probes.join(best, "probe").filter(F.col("score") >= cutoff)
+             .select("a", F.struct("stage", F.col("ord").cast("long").alias("ord"), "key").alias("h")))
+    exact = exact_pairs(addresses, gazetteer, max_keys, fits).select(
+        "a", F.struct(F.lit(0).alias("stage"), F.col("rank").cast("long").alias("ord"), "key").alias("h"))
+    overlap = overlap_pairs(addresses, gazetteer, max_keys=max_keys, fits=fits).select(
+        "a", F.struct(F.lit(3).alias("stage"), F.col("rank").cast("long").alias("ord"), "key").alias("h"))
+    hits = exact.unionByName(fuzzy).unionByName(overlap)
     methods = F.array(*[F.lit(m) for m in STAGES])
     return (hits.groupBy("a").agg(F.min("h").alias("h"))
             .select("a", F.col("h.key").alias("key"), F.element_at(methods, F.col("h.stage") + 1).alias("method")))
