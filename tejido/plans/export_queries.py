@@ -66,6 +66,12 @@ def parse_activity_dates(spark: SparkSession, base_dir: str) -> DataFrame:
                                           parse_timestamp("Marca_Temporal").alias("marca"))
 
 
+def activity_date_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar dimension of every activity date that parses: yyyymmdd key, year, month,
+    Spanish month and weekday names, day.  Only observed dates; gaps are not filled."""
+    return dimensions.date_dimension(export(spark, base_dir), "Fecha_Actividad")
+
+
 def fold_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Addresses folded for matching: no accents, lower case, stripped."""
     return export(spark, base_dir).select("row_no", fold("Direccion_Actividad").alias("folded"))
