@@ -180,5 +180,5 @@ def upz_zone_bridge(upz_zones: DataFrame, catalog: DataFrame) -> DataFrame:
     """``UPZ, Zona, Es_Zona_Principal``: 'Sí' only for the catalog spelling's main zone."""
     main = catalog.select(F.col("upz").alias("UPZ"), F.col("main_zone").alias("Zona"), F.lit(True).alias("__main"))
     return (upz_zones.select(F.col("upz_key").alias("UPZ"), F.col("zone").alias("Zona"))
-            .join(F.broadcast(main.distinct()), ["UPZ", "Zona"], "left")
+            .join(bounded_broadcast(main.distinct()), ["UPZ", "Zona"], "left")
             .select("UPZ", "Zona", F.when(F.col("__main"), "Sí").otherwise("No").alias("Es_Zona_Principal")))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tejido.functions.similarity import char_counts, gestalt_ratio, length_bound, shared_char_bound
 from tejido.functions.text import BARRIO_MARKERS, PHRASE_TAIL, fold, long_words, strip, title_case
+from tejido.operators.lookups import bounded_broadcast
 from tejido.operators.ordering import add_ordinal
 
 MAX_BROADCAST_KEYS = 50_000
@@ -255,11 +256,21 @@ def match_cascade(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MA
 
 def attach_matches(rows: DataFrame, matches: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Join address matches back to rows: ``row_no, key, Barrio_Extraido, Metodo_Extraccion,
-    UPZ_Gazetteer, Zonas_Posibles``; unmatched rows carry nulls."""
+    UPZ_Gazetteer, Zonas_Posibles``; unmatched rows carry nulls.
+
+    Blank addresses (null, '' or spaces fold to '') never match and are often the most
+    frequent value, so they bypass the join instead of landing in one task.  Any other
+    frequent address is one row on the match side; adaptive execution splits its rows
+    on the row side across tasks (skew join).
+    """
     g = gazetteer.select(F.col("name").alias("key"), F.col("upz").alias("UPZ_Gazetteer"),
                          F.array_join("zones", ", ").alias("Zonas_Posibles"))
-    enriched = matches.join(F.broadcast(g), "key", "left")
-    return (rows.join(enriched, "a", "left")
+    enriched = matches.join(bounded_broadcast(g, MAX_BROADCAST_KEYS), "key", "left").select(
+        "a", "key", "method", "UPZ_Gazetteer", "Zonas_Posibles")
+    blank = rows.filter(F.col("a") == "").select(
+        "row_no", *[F.lit(None).cast(enriched.schema[c].dataType).alias(c) for c in enriched.columns if c != "a"])
+    joined = rows.filter(F.col("a") != "").join(enriched, "a", "left").drop("a")
+    return (joined.unionByName(blank)
             .select("row_no", "key", title_case(F.col("key")).alias("Barrio_Extraido"),
                     F.col("method").alias("Metodo_Extraccion"), "UPZ_Gazetteer", "Zonas_Posibles"))
 
