@@ -21,7 +21,7 @@ def add_ordinal(df: DataFrame, order_col: str, name: str, start: int = 0,
                 bucket_bits: int = BUCKET_BITS, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``name``: the rank of ``order_col`` among all rows, counted from ``start``.
 
-    With ``partition_by`` the count restarts for each (non-null) group value.
+    With ``partition_by`` the count restarts for each group value; null is a group of its own.
     ``order_col`` must be a unique, non-null integer within a group (callers pass a row
     number, the smallest row number of a distinct value, or such a number with a rank in
     its high bits).  Every input row and column is kept.
@@ -34,9 +34,14 @@ def add_ordinal(df: DataFrame, order_col: str, name: str, start: int = 0,
     counts = bucketed.groupBy(*groups, tmp_b).agg(F.count(F.lit(1)).alias("__cnt"))
     before = Window.partitionBy(*groups).orderBy(tmp_b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*groups, tmp_b, F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__offset"))
-    return (numbered.join(offsets, [*groups, tmp_b], "inner")
+    # group values may be null (a group of their own), so they join null-safely
+    keys = [f"__off_{i}" for i in range(len(groups))]
+    renamed = offsets.select(*[F.col(g).alias(k) for g, k in zip(groups, keys)], F.col(tmp_b).alias("__off_b"),
+                             "__offset")
+    cond = [F.col(tmp_b) == F.col("__off_b")] + [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys)]
+    return (numbered.join(renamed, cond, "inner")
             .withColumn(name, (F.col("__offset") + F.col(tmp_rn) + F.lit(start)).cast("long"))
-            .drop(tmp_b, tmp_rn, "__offset"))
+            .drop(tmp_b, tmp_rn, "__offset", "__off_b", *keys))
 
 
 def first_seen_keys(df: DataFrame, value_cols: list[str], order_col: str, key_name: str,
