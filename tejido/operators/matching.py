@@ -63,13 +63,20 @@ def _gazetteer_fits(gazetteer: DataFrame, max_keys: int, fits: bool | None = Non
     return fits if fits is not None else gazetteer.count() <= max_keys
 
 
-def _scoring_partitions(df: DataFrame) -> int:
-    """Tasks for similarity scoring: the session's shuffle partition count."""
+def spread(df: DataFrame, col: str) -> DataFrame:
+    """``df`` hash-spread over the session's shuffle partition count.
+
+    Matching joins every distinct address or probe with every gazetteer key: little data,
+    much CPU.  Adaptive execution sizes partitions by bytes and would coalesce such an
+    input into one task, so it is spread explicitly.  The hash of a derived expression
+    keeps Spark from treating this as a repeat of the aggregate's own partitioning.
+    """
     spark = df.sparkSession
     try:
-        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     except ValueError:
-        return spark.sparkContext.defaultParallelism
+        n = spark.sparkContext.defaultParallelism
+    return df.repartition(n, F.xxhash64(col))
 
 
 # --------------------------------------------------------------------------- addresses
@@ -152,10 +159,7 @@ def best_keys(probes: DataFrame, gazetteer: DataFrame, cutoff: float,
     The key is the first sequence of the score.  Ties go to the greatest key.
     """
     g = gazetteer.select(F.col("name").alias("key"), char_counts(F.col("name")).alias("kc"))
-    # Scoring is CPU-heavy on a byte-small input, which adaptive execution would coalesce
-    # into one task; an explicit partition count keeps the Python work spread out.
-    distinct = (probes.select("probe").distinct().repartition(_scoring_partitions(probes), "probe")
-                .withColumn("pc", char_counts(F.col("probe"))))
+    distinct = spread(probes.select("probe").distinct(), "probe").withColumn("pc", char_counts(F.col("probe")))
     # the length bound is checked first; the shared-character bound only for pairs it admits
     bound = F.when(length_bound(F.col("key"), F.col("probe")) >= cutoff,
                    shared_char_bound(F.col("kc"), F.col("pc"), F.col("key"), F.col("probe"))) >= cutoff
@@ -165,8 +169,8 @@ def best_keys(probes: DataFrame, gazetteer: DataFrame, cutoff: float,
         # equi-join on key length; the bound admits lengths within a fixed ratio of the probe's
         lo = F.ceil(F.length("probe") * cutoff / (2 - cutoff)).cast("int")
         hi = F.floor(F.length("probe") * (2 - cutoff) / cutoff).cast("int")
-        spread = distinct.select("probe", "pc", F.explode(F.sequence(lo, F.greatest(lo, hi))).alias("klen"))
-        pairs = spread.join(g.withColumn("klen", F.length("key")), "klen").filter(bound)
+        by_len = distinct.select("probe", "pc", F.explode(F.sequence(lo, F.greatest(lo, hi))).alias("klen"))
+        pairs = by_len.join(g.withColumn("klen", F.length("key")), "klen").filter(bound)
     pairs = pairs.select("probe", "key")
     scored = pairs.withColumn("score", gestalt_ratio(F.col("key"), F.col("probe"), cutoff))
     return (scored.filter(F.col("score") >= cutoff)
@@ -237,7 +241,7 @@ def match_cascade(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MA
     distinct probe once, and each stage applies its own cutoff.  Per-address candidates
     are combined map-side before the one shuffle on the address.
     """
-    addresses = addresses.select("a")
+    addresses = spread(addresses.select("a"), "a")
     fits = _gazetteer_fits(gazetteer, max_keys)
     probes = fuzzy_probes(addresses, pattern_stage=1, token_stage=2)
     best = best_keys(probes.select("probe"), gazetteer, min(PATTERN_CUTOFF, TOKEN_CUTOFF), max_keys, fits)
