@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tejido.functions.text import is_blank, strip
+from tejido.functions.text import PLACEHOLDERS, is_blank, strip
 
 SOURCE_COL = "Hoja_Origen"
 
@@ -125,6 +125,8 @@ def ingest_form_tabs(sheet_rows: DataFrame, aliases: DataFrame, sheet_order: lis
     Output: ``sheet, row_no`` then the canonical columns, then ``Hoja_Origen``.
     """
     layouts = layouts if layouts is not None else read_layouts(sheet_rows, aliases)
+    if not layouts:
+        raise ValueError("no tab has a header row; there is nothing to ingest")
     names = canonical_order(layouts, sheet_order)
     sheets = [lay.sheet for lay in layouts]
     data = sheet_rows.filter((F.col("row_no") != 0) & F.col("sheet").isin(sheets))
@@ -216,3 +218,39 @@ def complete_flag(required: list[str]) -> Column:
     for c in required:
         cond = cond & ~is_blank(c)
     return cond
+
+
+def tabs_without_header(sheet_rows: DataFrame, layouts: list[TabLayout]) -> DataFrame:
+    """``sheet, n_rows``: tabs that hold data rows but no header, which ingest skips."""
+    known = [lay.sheet for lay in layouts]
+    rows = sheet_rows.filter(F.col("row_no") != 0)
+    if known:
+        rows = rows.filter(~F.col("sheet").isin(known))
+    return rows.groupBy("sheet").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def merge_suffixed(df: DataFrame, suffix: str = ".1") -> DataFrame:
+    """Fill nulls of each column ``X`` from ``X<suffix>`` (a repeated header), then drop the copy.
+
+    A copy whose base column is absent is renamed to the base name.  Names may contain
+    dots, so every reference is quoted.
+    """
+    names = df.columns
+    copies = {c[: -len(suffix)]: c for c in names if c.endswith(suffix) and len(c) > len(suffix)}
+    out = []
+    for c in names:
+        if c in copies.values() and c[: -len(suffix)] in names:
+            continue
+        q = F.col(f"`{c}`")
+        if c in copies:
+            out.append(F.coalesce(q, F.col(f"`{copies[c]}`")).alias(c))
+        elif c in copies.values():
+            out.append(q.alias(c[: -len(suffix)]))
+        else:
+            out.append(q.alias(c))
+    return df.select(*out)
+
+
+def filter_placeholders(df: DataFrame, col: str, values=PLACEHOLDERS) -> DataFrame:
+    """Rows whose ``col`` is non-null and, stripped, none of the placeholder values."""
+    return df.filter(F.col(col).isNotNull() & ~strip(col).isin(*values))
