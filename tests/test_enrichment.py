@@ -16,13 +16,6 @@ from tejido.plans import enrichment_queries as enrich
 from tests.frames import rows_of, spark_rows
 from tests.test_matching import brute_match, fold, gazetteer, title
 
-WS = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0"
-
-
-def pystrip(v):
-    return None if v is None else v.strip()
-
-
 def is_null(v) -> bool:
     return v is None or (isinstance(v, float) and pd.isna(v))
 
@@ -221,3 +214,66 @@ def enrich_approx(spark, base):
     from tejido.plans import export_queries
 
     return export_queries.approx_distinct_addresses(spark, base)
+
+
+def brute_barrio_dimension(base: str) -> list[tuple]:
+    tb, m = tables(base), matched(base)
+    official = tb["memberships"][tb["memberships"].kind == "upz"].sort_values(["parent_rank", "pos"])
+    out = [(n, p, "Diccionario Oficial") for n, p in zip(official["name"], official["parent"])]
+    known = {n.lower().strip() for n in official["name"]}
+    for row_no in sorted(m):
+        b = title(m[row_no][0])
+        norm = b.lower().strip()
+        if norm not in known:
+            known.add(norm)
+            out.append((b, None, "Extraído de Actividades"))
+    return [(i + 1, b, b.lower().strip(), u, f) for i, (b, u, f) in enumerate(out)]
+
+
+def test_extend_barrio_dimension(spark, base):
+    got = spark_rows(enrich.extend_barrio_dimension(spark, base))
+    assert got == rows_of(brute_barrio_dimension(base))
+
+
+def test_attach_barrio_key(spark, base):
+    tb, m = tables(base), matched(base)
+    last = {}
+    for i, _, norm, _, _ in brute_barrio_dimension(base):
+        last[norm] = max(i, last.get(norm, 0))
+    expected = [(int(r), last.get(title(m[r][0]).lower().strip()) if r in m else None)
+                for r in tb["activity_export"]["row_no"]]
+    assert spark_rows(enrich.attach_barrio_key(spark, base)) == rows_of(expected)
+
+
+def test_extend_barrio_zone_bridge(spark, base):
+    tb, m = tables(base), matched(base)
+    zona = tb["memberships"][tb["memberships"].kind == "zona"]
+    out = [(n, p, "Diccionario Oficial") for n, p in zip(zona["name"], zona["parent"])]
+    seen = {(n.lower().strip(), p.lower().strip()) for n, p in zip(zona["name"], zona["parent"])}
+    for _, r in tb["activity_export"].sort_values("row_no").iterrows():
+        row_no = int(r["row_no"])
+        b = title(m[row_no][0]) if row_no in m else None
+        z = zone_label(r["Zona"])
+        if b is None or z is None:
+            continue
+        key = (b.lower().strip(), z.lower().strip())
+        if key not in seen:
+            seen.add(key)
+            out.append((b, z, "Actividades"))
+    assert spark_rows(enrich.extend_barrio_zone_bridge(spark, base)) == rows_of(out)
+
+
+def test_provenance_counts(spark, base):
+    export = tables(base)["activity_export"]
+    expected = [("Hoja_Origen", v, int(n)) for v, n in export["Hoja_Origen"].value_counts().items()]
+    dim = pd.Series([f for *_, f in brute_barrio_dimension(base)]).value_counts()
+    expected += [("Fuente", v, int(n)) for v, n in dim.items()]
+
+    def prefix(source):
+        low = source.lower()
+        if "formulario 2" in low or low == "hoja 2":
+            return "H2" if not ("formulario 1" in low or low == "hoja 1") else "H1"
+        return "H1"
+
+    expected += [("prefix", v, int(n)) for v, n in export["Hoja_Origen"].map(prefix).value_counts().items()]
+    assert spark_rows(enrich.provenance_counts(spark, base)) == rows_of(expected)
