@@ -77,6 +77,12 @@ def read_layouts(sheet_rows: DataFrame, aliases: DataFrame, header_row_no: int =
     return layouts
 
 
+def first_column_only(layouts: list[TabLayout]) -> list[TabLayout]:
+    """Layouts where a name repeated in a header keeps only its first (leftmost) column."""
+    return [TabLayout(lay.sheet, {name: positions[:1] for name, positions in lay.columns.items()})
+            for lay in layouts]
+
+
 def canonical_order(layouts: list[TabLayout], sheet_order: list[str] | None = None) -> list[str]:
     """Canonical names in order of first appearance, tabs taken in ``sheet_order``."""
     ordered = _ordered_layouts(layouts, sheet_order)

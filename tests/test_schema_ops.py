@@ -57,3 +57,29 @@ def test_first_existing_candidate(spark):
     assert sorted(tuple(r) for r in got.collect()) == [("1", "Calle 1; barrio Ñ"), ("2", None)]
     with pytest.raises(FileNotFoundError):
         read_first_csv(spark, [os.path.join(root, "none")])
+
+
+def test_first_column_only_keeps_leftmost(spark):
+    from tejido.operators.schema import first_column_only
+
+    rows = spark.createDataFrame([(1, "A", 1, ["", "x"]), (2, "A", 2, ["y", "z"])],
+                                 "row_id long, sheet string, row_no long, cells array<string>")
+    layouts = first_column_only([TabLayout("A", {"Nombre": [1, 2]})])
+    got = sorted((r["row_no"], r["Nombre"]) for r in ingest_form_tabs(rows, None, layouts=layouts).collect())
+    # only the first column is kept: row 1 keeps just its empty first cell and so is a blank row
+    assert got == [(2, "y")]
+
+
+def test_json_dictionary_keeps_document_order(spark):
+    from tejido.sources.files import load_json_dictionary
+
+    root = tempfile.mkdtemp(prefix="json-dict-")
+    path = os.path.join(root, "d.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('{"Zona 9": ["B"], "Zona 1": ["Ñ", "A", "Ñ"], "Zona 10": []}')
+    got = sorted(tuple(r) for r in load_json_dictionary(spark, path, "zona").collect())
+    assert got == [("zona", "Zona 1", 1, "A", 1), ("zona", "Zona 1", 1, "Ñ", 0), ("zona", "Zona 1", 1, "Ñ", 2),
+                   ("zona", "Zona 9", 0, "B", 0)]
+    default = spark.createDataFrame([("zona", "Zona 1", 0, "X", 0)],
+                                    "kind string, parent string, parent_rank int, name string, pos int")
+    assert load_json_dictionary(spark, os.path.join(root, "missing.json"), "zona", default).count() == 1
