@@ -32,6 +32,24 @@ def simple_dimension(df: DataFrame, col: str, id_col: str, value_name: str, excl
     return first_seen_keys(values, [value_name], order_col, id_col, start=1).select(id_col, value_name)
 
 
+def simple_dimensions(df: DataFrame, specs, order_col: str = "row_no") -> DataFrame:
+    """Several simple dimensions in one pass: ``dimension, id, value``.
+
+    ``specs`` holds ``(dimension name, source column, excluded values)``.  Each row yields
+    one (dimension, stripped value) pair per spec; a single partially combined aggregate
+    finds each value's first appearance, and ids restart from 1 per dimension.  Values
+    follow the rules of :func:`simple_dimension`.
+    """
+    pairs = F.array(*[F.struct(F.lit(name).alias("dimension"), strip(col).alias("value"),
+                               F.lit(list(exclude) or [""]).alias("excluded"))
+                      for name, col, exclude in specs])
+    exploded = df.select(F.explode(pairs).alias("p"), order_col).select("p.*", order_col)
+    values = exploded.filter(F.col("value").isNotNull() & ~F.col("value").isin("", "nan")
+                             & ~F.array_contains("excluded", F.col("value"))).drop("excluded")
+    firsts = values.groupBy("dimension", "value").agg(F.min(order_col).alias("__first"))
+    return add_ordinal(firsts, "__first", "id", start=1, partition_by=("dimension",)).select("dimension", "id", "value")
+
+
 def tuple_dimension(df: DataFrame, cols: list[str], id_col: str, start: int = 0,
                     order_col: str = "row_no") -> DataFrame:
     """Distinct raw tuples of ``cols`` (nulls equal to each other) keyed by first appearance."""

@@ -61,10 +61,13 @@ def form_tabs_to_star(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole current job; returns the published fact with its seven surrogate keys."""
     root = scratch_dir(spark, "star")
     base = _publish(star_fact(spark, base_dir), root, "activities_enriched")
+    # all simple dimensions come from one aggregate over the fact, then are published apart
+    specs = [(name, col, exclude) for col, _, name, exclude in STAR_DIMENSIONS]
+    all_dims = _publish(dimensions.simple_dimensions(base, specs, order_col="__ord"), root, "dimension_values")
     fact = base
-    for col, id_col, name, exclude in STAR_DIMENSIONS:
-        dim = _publish(dimensions.simple_dimension(base, col, id_col, col, exclude=exclude, order_col="__ord"),
-                       root, name)
+    for col, id_col, name, _ in STAR_DIMENSIONS:
+        dim = _publish(all_dims.filter(F.col("dimension") == name)
+                       .select(F.col("id").alias(id_col), F.col("value").alias(col)), root, name)
         fact = dimensions.attach_key(fact, dim, col, col, id_col)
     pairs = base.select(F.col("Barrio_Extraido"), F.col("UPZ_Enriquecida"), "__ord").filter(
         ~F.col("Barrio_Extraido").isin("", "Sin barrio"))

@@ -91,3 +91,14 @@ def test_keys_unique_and_gap_free(spark, sf0001, name, key):
     stats = fn(spark, sf0001).agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("d"),
                                   F.min(key).alias("lo"), F.max(key).alias("hi")).first()
     assert stats["n"] == stats["d"] and stats["hi"] - stats["lo"] + 1 == stats["n"]
+
+
+def test_simple_dimensions_in_one_pass_equal_one_by_one(spark, sf0001):
+    from tejido.operators.dimensions import simple_dimension, simple_dimensions
+
+    df = spark.read.parquet(os.path.join(sf0001, "activity_export.parquet"))
+    specs = [("upz", "Nombre_UPZ", ()), ("zona", "Zona", ()), ("area", "Responsable_Principal", ("No especificado",))]
+    together = simple_dimensions(df, specs).collect()
+    for name, col, exclude in specs:
+        alone = spark_rows(simple_dimension(df, col, "id", "value", exclude=exclude))
+        assert sorted(((r["id"], r["value"]) for r in together if r["dimension"] == name), key=repr) == alone
