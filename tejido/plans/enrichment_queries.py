@@ -50,6 +50,17 @@ def _validated_survivors(spark: SparkSession, base_dir: str) -> DataFrame:
     return validated(spark, base_dir).join(survivors, "row_no")
 
 
+def hierarchy_status_per_upz(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per corrected UPZ and validation outcome (ok, conflict, zone_blank, upz_blank,
+    both_blank, unknown_upz), to show which planning units need dictionary fixes.
+
+    One partially combined aggregate over the validated rows; a UPZ answered on a third of
+    all rows still ships one partial row per task.
+    """
+    return (validated(spark, base_dir).groupBy(F.col("u").alias("upz"), "status")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def upz_conflict_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated rows whose zone contradicted the UPZ, with original and corrected values."""
     return hierarchy.conflict_report(_validated_survivors(spark, base_dir))
