@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tejido.functions.text import PLACEHOLDERS, is_blank, strip
+from tejido.operators.lookups import collect_rules
 
 SOURCE_COL = "Hoja_Origen"
 
@@ -62,9 +63,9 @@ def read_layouts(sheet_rows: DataFrame, aliases: DataFrame, header_row_no: int =
     Headers without an alias keep their stripped text.  The result is a few dozen names
     per tab, so it is collected; data rows never reach the driver.
     """
-    alias_map = {r["header"].strip(): r["canonical"] for r in aliases.select("header", "canonical").collect()}
-    headers = (sheet_rows.filter(F.col("row_no") == header_row_no)
-               .select("sheet", "cells").orderBy("sheet").collect())
+    rules = collect_rules(aliases.select("header", "canonical"), ["header"])
+    alias_map = {r["header"].strip(): r["canonical"] for r in rules}
+    headers = collect_rules(sheet_rows.filter(F.col("row_no") == header_row_no).select("sheet", "cells"), ["sheet"])
     layouts = []
     for row in headers:
         columns: dict[str, list[int]] = {}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tejido.functions.dates import parse_timestamp
 from tejido.functions.hashing import content_hash_id
 from tejido.operators import dedup, matching
+from tejido.operators.lookups import collect_rules
 from tejido.operators.schema import TabLayout, canonical_order, ingest_form_tabs
 
 SHEET_ROWS_SCHEMA = "row_id bigint, sheet string, row_no bigint, cells array<string>"
@@ -43,7 +44,8 @@ def run_form_ingest(spark: SparkSession, landing: str, state_dir: str, aliases:
     mapped with every header seen so far and written to ``state_dir/rows``.  A data row
     whose tab header has not arrived yet fails the batch rather than being dropped.
     """
-    alias_map = {r["header"].strip(): r["canonical"] for r in aliases.select("header", "canonical").collect()}
+    rules = collect_rules(aliases.select("header", "canonical"), ["header"])
+    alias_map = {r["header"].strip(): r["canonical"] for r in rules}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch_spark = batch.sparkSession
