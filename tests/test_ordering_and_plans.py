@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tejido.operators.ordering import add_ordinal, first_seen_keys
 from tejido.plans import enrichment_queries, export_queries, jobs, tab_queries
