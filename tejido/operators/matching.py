@@ -15,7 +15,7 @@ the cutoff.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tejido.functions.similarity import char_counts, gestalt_ratio, length_bound, shared_char_bound
@@ -91,8 +91,12 @@ def distinct_addresses(folded: DataFrame) -> DataFrame:
 
 def _substring_index(addresses: DataFrame, lengths: list[int]) -> DataFrame:
     """All substrings of each address whose length is one of ``lengths``: ``a, sub``."""
-    arrays = [F.transform(F.sequence(F.lit(1), F.greatest(F.length("a") - L + 1, F.lit(0))),
-                          lambda i, L=L: F.substring(F.col("a"), i, L)) for L in lengths]
+    def of_length(n: int):
+        # a one-argument function: transform() would pass the array index as a second one
+        return lambda i: F.substring(F.col("a"), i, n)
+
+    arrays = [F.transform(F.sequence(F.lit(1), F.greatest(F.length("a") - L + 1, F.lit(0))), of_length(L))
+              for L in lengths]
     subs = F.filter(F.flatten(F.array(*arrays)), lambda s: s != "")
     return addresses.select("a", F.explode(F.array_distinct(subs)).alias("sub"))
 
@@ -166,11 +170,7 @@ def best_keys(probes: DataFrame, gazetteer: DataFrame, cutoff: float,
     if _gazetteer_fits(gazetteer, max_keys, fits):
         pairs = distinct.join(F.broadcast(g), bound)
     else:
-        # equi-join on key length; the bound admits lengths within a fixed ratio of the probe's
-        lo = F.ceil(F.length("probe") * cutoff / (2 - cutoff)).cast("int")
-        hi = F.floor(F.length("probe") * (2 - cutoff) / cutoff).cast("int")
-        by_len = distinct.select("probe", "pc", F.explode(F.sequence(lo, F.greatest(lo, hi))).alias("klen"))
-        pairs = by_len.join(g.withColumn("klen", F.length("key")), "klen").filter(bound)
+        pairs = _prefix_candidates(distinct, g, cutoff).filter(bound)
     pairs = pairs.select("probe", "key")
     scored = pairs.withColumn("score", gestalt_ratio(F.col("key"), F.col("probe"), cutoff))
     return (scored.filter(F.col("score") >= cutoff)
@@ -178,6 +178,49 @@ def best_keys(probes: DataFrame, gazetteer: DataFrame, cutoff: float,
             .select("probe", F.col("b.key").alias("key"), F.col("b.score").alias("score")))
 
 
+def _char_tokens(s: Column) -> Column:
+    """The characters of ``s`` as distinct tokens ``c#k`` (k-th occurrence of c), so that the
+    multiset of shared characters of two strings is the set intersection of their tokens."""
+    chars = F.transform(F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1))), lambda i: F.substring(s, i, 1))
+    tokens = F.transform(chars, lambda c, i: F.concat(
+        c, F.lit("#"), F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).cast("string")))
+    return F.when(F.length(s) > 0, tokens).otherwise(F.array().cast("array<string>"))
+
+
+def _prefix_tokens(df: DataFrame, col: str, freq: DataFrame, cutoff: float) -> DataFrame:
+    """``col, token`` for the rarest tokens of each string, as many as prefix filtering needs.
+
+    Two strings reach the shared-character bound only if they share at least
+    t = cutoff * (la + lb) / 2 tokens; with every string's tokens in one global order
+    (rarest first), two such strings share a token within their first len - t + 1.  Each
+    side uses the smallest t over the partner lengths the length bound admits, which only
+    lengthens its prefix, so no qualifying pair is lost.
+    """
+    length = F.length(col)
+    shortest_partner = F.ceil(length * cutoff / (2 - cutoff))
+    need = F.ceil((length + shortest_partner) * cutoff / 2 - F.lit(1e-9))
+    keep = (length - need + 1).cast("int")
+    tokens = df.select(col, keep.alias("__keep"), F.explode(_char_tokens(F.col(col))).alias("token"))
+    ranked = tokens.join(bounded_broadcast(freq), "token", "left").withColumn("__f", F.coalesce("n", F.lit(0)))
+    order = F.row_number().over(Window.partitionBy(col).orderBy("__f", "token"))
+    return ranked.filter(F.col("__keep") > 0).withColumn("__r", order).filter(F.col("__r") <= F.col("__keep")).select(
+        col, "token")
+
+
+def _prefix_candidates(probes: DataFrame, keys: DataFrame, cutoff: float) -> DataFrame:
+    """``probe, pc, key, kc`` pairs that share a token of their filtering prefixes.
+
+    An equi-join on rare character tokens, used when the gazetteer is too large to broadcast;
+    every pair that can reach ``cutoff`` under the shared-character bound is among them.
+    """
+    freq = (keys.select(F.explode(_char_tokens(F.col("key"))).alias("token"))
+            .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
+    pp = _prefix_tokens(probes.select("probe"), "probe", freq, cutoff)
+    kp = _prefix_tokens(keys.select("key"), "key", freq, cutoff)
+    pairs = pp.join(kp, "token").select("probe", "key").distinct()
+    return pairs.join(probes, "probe").join(keys, "key").select("probe", "pc", "key", "kc")
+
+
 def pattern_probes(addresses: DataFrame) -> DataFrame:
     """``a, ord, probe``: the phrase after each marker that matches, in marker order.
 

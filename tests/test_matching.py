@@ -145,3 +145,20 @@ def test_pattern_stage_alone(spark, base):
                     expected.append((int(r["row_no"]), hit[0], score))
                     break
     assert spark_rows(enrich.match_barrio_pattern(spark, base)) == rows_of(expected)
+
+
+def test_paths_past_the_broadcast_bound_agree(spark, base):
+    """The equi-join paths used for gazetteers too large to broadcast give the same matches."""
+
+    from tejido.operators import matching
+
+    export = spark.read.parquet(os.path.join(base, "activity_export.parquet"))
+    gaz = matching.build_gazetteer(spark.read.parquet(os.path.join(base, "memberships.parquet"))).cache()
+    addresses = matching.distinct_addresses(matching.folded_addresses(export)).cache()
+    probes = matching.fuzzy_probes(addresses).select("probe")
+    for cutoff in (0.80, 0.85):
+        small = spark_rows(matching.best_keys(probes, gaz, cutoff, fits=True))
+        large = spark_rows(matching.best_keys(probes, gaz, cutoff, fits=False))
+        assert small == large and small
+    for stage in (matching.match_exact, matching.match_overlap):
+        assert spark_rows(stage(addresses, gaz, fits=True)) == spark_rows(stage(addresses, gaz, fits=False))
