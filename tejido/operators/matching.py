@@ -10,7 +10,8 @@ loop join (each distinct address against every key, JVM-side).  Beyond it, the s
 stages run as equi-joins on an index of address substrings whose lengths equal some key
 length, so no side needs to fit in memory.  The fuzzy stages score distinct probe words
 only, after JVM-side length and shared-character bounds remove pairs that cannot reach
-the cutoff.
+the cutoff; past the broadcast bound their candidate pairs come from an equi-join on rare
+character tokens (prefix filtering), which keeps every pair the bounds admit.
 """
 
 from __future__ import annotations
