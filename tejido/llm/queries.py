@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tejido.llm import mixing, packing, quality, scoring, simhash, token_files
+from tejido.llm import mixing, packing, quality, scoring, simhash, surrogates, token_files, vector_forest
 from tejido.llm.shared import stored
 from tejido.llm.tokens import tokenizer_path
 from tejido.sources.tables import read_table, scratch_dir
 
 TOKENIZER = "word_bpe_49k.json"
+SURROGATE_KEY = "documents"  # a deployment passes its own secret to the operator
 
 
 def _fold(remainder: int) -> Column:
@@ -60,3 +61,15 @@ def group_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest id it is linked to."""
     groups = simhash.simhash_groups(read_table(spark, base_dir, "documents"), shingle=3, max_bits=3)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def replace_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with surrogates for personal data and secrets, and the kinds of what was replaced."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return (surrogates.with_surrogates(docs, key=SURROGATE_KEY, kinds_col="kinds")
+            .withColumn("n_replaced", F.size("kinds")))
+
+
+def link_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links of every embedding at cosine 0.95 or more, and one kept vector per connected group."""
+    return vector_forest.near_vectors(read_table(spark, base_dir, "embeddings"))

@@ -132,6 +132,6 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col:
 
 
 def one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id names its group, one row each; other rows are near copies of a kept one."""
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.dropDuplicates([id_col]).join(kept, F.col(id_col).eqNullSafe(F.col("__kept")), "left_semi")
+    """``docs`` without the rows whose group is named by another document's id; ids are unique in ``docs``."""
+    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__other"))
+    return docs.join(others, F.col(id_col) == F.col("__other"), "left_anti")
