@@ -153,7 +153,7 @@ def _symbol_logs(p_one: np.ndarray) -> np.ndarray:
     for bit in range(8):
         p = p_one[:, at:at + (1 << bit)]
         at += 1 << bit
-        out = np.stack([out + np.log10(1 - p), out + np.log10(p)], 2).reshape(len(p_one), -1)
+        out = np.stack([out + np.log10(1 - p), out + np.log10(p)], 2).reshape(len(p_one), 2 << bit)
     return out
 
 
