@@ -15,8 +15,8 @@ from tejido.functions.text import strip
 
 _DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 _ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-_DMY_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
-_ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_DMY_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):([0-5]\d)$"
+_ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 
 # Spanish month and weekday names, January..December and Monday..Sunday.
 MONTH_NAMES = ["Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio", "Julio", "Agosto",

@@ -26,7 +26,7 @@ def row_hash_id(position: Column, columns: list[str], timestamp_col: str = "Marc
     """
     ts = parse_timestamp(timestamp_col) if timestamp_col in columns else None
     parts = [position.cast("string"),
-             F.coalesce(F.date_format(ts, "yyyy-MM-dd HH:mm:ss"), F.lit("NaT")) if ts is not None else F.lit("")]
+             F.coalesce(ts.cast("string"), F.lit("NaT")) if ts is not None else F.lit("")]
     for name in ROW_HASH_FIELDS:
         parts.append(_text_or_nan(F.col(name)) if name in columns else F.lit(""))
     return F.upper(F.substring(F.md5(F.concat_ws("|", *parts)), 1, 16))

@@ -26,7 +26,7 @@ def _make_udf():
 
         import pandas
 
-        matcher = SequenceMatcher()
+        matcher = SequenceMatcher(autojunk=False)  # else frequent characters of long texts are ignored
         out, last = [], None
         for x, y, c in zip(a, b, cutoff):
             if y != last:

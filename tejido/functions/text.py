@@ -128,9 +128,9 @@ def classify_keywords(c, rules: list[tuple[str, int]]) -> Column:
 STRATEGY_RULES = [("seguridad", 1), ("convivencia", 2), ("justicia", 3)]
 
 # Markers that introduce a barrio name in an address, tried in this order, and the
-# words that end the captured phrase.
+# words that end the captured phrase.  White space includes no-break spaces.
 BARRIO_MARKERS = ("barrio", r"brr\.?", r"b\.?")
-PHRASE_TAIL = r"\s+([a-z\s]+?)(?:\s+calle|\s+carrera|\s+diagonal|\s+transversal|$)"
+PHRASE_TAIL = r"(?U)\s+([a-z\s]+?)(?:\s+calle|\s+carrera|\s+diagonal|\s+transversal|$)"
 
 
 def marker_phrase(folded, marker: str) -> Column:

@@ -198,7 +198,7 @@ def _prefix_tokens(df: DataFrame, col: str, freq: DataFrame, cutoff: float) -> D
     lengthens its prefix, so no qualifying pair is lost.
     """
     length = F.length(col)
-    shortest_partner = F.ceil(length * cutoff / (2 - cutoff))
+    shortest_partner = F.ceil(length * cutoff / (2 - cutoff) - F.lit(1e-9))
     need = F.ceil((length + shortest_partner) * cutoff / 2 - F.lit(1e-9))
     keep = (length - need + 1).cast("int")
     tokens = df.select(col, keep.alias("__keep"), F.explode(_char_tokens(F.col(col))).alias("token"))

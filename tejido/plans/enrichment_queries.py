@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tejido.functions.dates import parse_date
-from tejido.functions.text import canonical_zone_label, fold, is_blank_or_space, title_case
+from tejido.functions.text import canonical_zone_label, fold, is_blank_or_space, strip, title_case
 from tejido.operators import dimensions, hierarchy, imputation, matching, quality, reshape
 from tejido.operators.dedup import complete_rows_dedup
 from tejido.functions.hashing import content_hash_id
-from tejido.sources.tables import read_table
+from tejido.sources.tables import published, read_table
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -41,8 +41,14 @@ def validated(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_upz_zone(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Status of each row against the hierarchy; conflicting zones replaced by the allowed list."""
-    return validated(spark, base_dir).select("row_no", "status", F.col("Zona_out").alias("Zona"))
+    """Status of each row against the hierarchy; conflicting zones replaced by the allowed list.
+
+    Writes the checked table and the conflict and error reports.
+    """
+    checked = published(validated(spark, base_dir), "hierarchy-checked")
+    upz_conflict_report(spark, base_dir)
+    upz_error_report(spark, base_dir)
+    return checked.select("row_no", "status", F.col("Zona_out").alias("Zona"))
 
 
 def _validated_survivors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,12 +69,12 @@ def hierarchy_status_per_upz(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upz_conflict_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated rows whose zone contradicted the UPZ, with original and corrected values."""
-    return hierarchy.conflict_report(_validated_survivors(spark, base_dir))
+    return published(hierarchy.conflict_report(_validated_survivors(spark, base_dir)), "upz-conflicts")
 
 
 def upz_error_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated rows with a blank or unknown UPZ."""
-    return hierarchy.error_report(_validated_survivors(spark, base_dir))
+    return published(hierarchy.error_report(_validated_survivors(spark, base_dir)), "upz-errors")
 
 
 def flag_upz_zone_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,8 +105,8 @@ def gazetteer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_gazetteer(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ordered barrio name keys with rank, UPZ and possible zones."""
-    return gazetteer(spark, base_dir)
+    """Ordered barrio name keys with rank, UPZ and possible zones, written as a dictionary table."""
+    return published(gazetteer(spark, base_dir), "gazetteer")
 
 
 def _addresses(spark: SparkSession, base_dir: str):
@@ -219,9 +225,21 @@ def impute_barrio_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def impute_barrio_by_upz(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unmatched rows whose UPZ lists exactly one barrio."""
-    return (imputed(spark, base_dir).filter(F.col("upz_single").isNotNull())
-            .select("row_no", F.col("upz_single").alias("Barrio")))
+    """Unmatched rows whose UPZ lists exactly one barrio.
+
+    The answer may be any part of the UPZ's label (``44``, or its name); the first listed UPZ that contains it counts.
+    Each distinct answer is looked up once.
+    """
+    matched = cascade(spark, base_dir).filter(F.col("key").isNotNull()).select("row_no")
+    answers = (_t(spark, base_dir, "activity_export").join(matched, "row_no", "left_anti")
+               .select("row_no", strip(F.col("Nombre_UPZ")).alias("answer")).filter("answer <> ''"))
+    parents = (_t(spark, base_dir, "memberships").filter(F.col("kind") == "upz").groupBy("parent", "parent_rank")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("name")))
+    first = (answers.select("answer").distinct()
+             .join(parents, F.contains(F.lower("parent"), F.lower("answer")))
+             .groupBy("answer").agg(F.min(F.struct("parent_rank", "n", "name")).alias("upz")))
+    return (answers.join(first.filter(F.col("upz.n") == 1), "answer")
+            .select("row_no", F.col("upz.name").alias("Barrio")))
 
 
 def impute_barrio_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from tejido.functions.text import (
 from tejido.operators import dedup, dimensions, quality, reshape
 from tejido.operators.ordering import add_ordinal
 from tejido.operators.schema import complete_flag, conform_columns
-from tejido.sources.tables import read_table
+from tejido.sources.tables import published, read_table
 
 EXPORT_TEXT_COLUMNS = [
     "Marca_Temporal", "Email_Responsable", "Nombre_Actividad", "Descripcion_Actividad", "Responsable_Principal",
@@ -55,9 +55,13 @@ def with_row_hash(df: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- row transforms
 def split_complete_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flag rows that have activity name, date and time (blank = null or '')."""
-    return export(spark, base_dir).select("row_no", complete_flag(["Nombre_Actividad", "Fecha_Actividad",
-                                                                   "Hora_Inicio"]).alias("complete"))
+    """Flag rows that have activity name, date and time (blank = null or ''); writes either kind as a table."""
+    flagged = export(spark, base_dir).withColumn("complete", complete_flag(["Nombre_Actividad", "Fecha_Actividad",
+                                                                            "Hora_Inicio"]))
+    complete = published(flagged.filter("complete").drop("complete"), "complete-rows")
+    incomplete = published(flagged.filter("not complete").drop("complete"), "incomplete-rows")
+    return (complete.select("row_no", F.lit(True).alias("complete"))
+            .unionAll(incomplete.select("row_no", F.lit(False).alias("complete"))))
 
 
 def parse_activity_dates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,13 +137,18 @@ def dedup_latest_submission(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedup_complete_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deduplicate complete rows on the business key, keep incomplete rows, number as Fila."""
+    """Deduplicate complete rows on the business key, keep incomplete rows, number as Fila.
+
+    The audit of duplicate groups is written alongside.
+    """
+    published(dedup.duplicate_audit(export(spark, base_dir)), "duplicate-audit")
     return dedup.complete_rows_dedup(export(spark, base_dir)).select("row_no", "Fila", "complete")
 
 
 def dedup_duplicate_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every complete row in a duplicate group on the business key, survivor included."""
-    return dedup.duplicate_audit(export(spark, base_dir)).select("row_no", "group_size", "survivor")
+    return published(dedup.duplicate_audit(export(spark, base_dir)), "duplicate-audit").select(
+        "row_no", "group_size", "survivor")
 
 
 def count_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tejido.functions.hashing import content_hash_id, row_hash_id
+from tejido.functions.dates import parse_date, parse_timestamp
+from tejido.functions.hashing import row_hash_id
 from tejido.functions.text import canonical_zone_label
 from tejido.operators import dedup, dimensions, hierarchy, imputation, matching, reshape
 from tejido.operators.ordering import add_ordinal, first_seen_keys
@@ -29,9 +30,9 @@ from tejido.sources.files import write_table
 from tejido.sources.tables import read_table, scratch_dir
 
 # Strategy dimension: code, name and description.
-STRATEGIES = [(1, "Seguridad", "Actividades de Seguridad Ciudadana"),
-              (2, "Convivencia", "Actividades de Convivencia y Reconciliación"),
-              (3, "Justicia", "Actividades de Justicia y Acceso a Derechos")]
+STRATEGIES = [(1, "Seguridad", "Prevención del delito y cuidado del espacio público"),
+              (2, "Convivencia", "Trato entre vecinos y manejo de conflictos"),
+              (3, "Justicia", "Orientación jurídica y rutas de atención")]
 
 # Simple dimensions of the star job: (source column, key column, dimension name, excluded values).
 STAR_DIMENSIONS = [("UPZ_Enriquecida", "upz_id", "dim_upz", ()),
@@ -58,7 +59,7 @@ def star_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def form_tabs_to_star(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole current job; returns the published fact with its seven surrogate keys."""
+    """Whole current job; returns the published fact with typed dates, a date key and seven surrogate keys."""
     root = scratch_dir(spark, "star")
     base = _publish(star_fact(spark, base_dir), root, "activities_enriched")
     # all simple dimensions come from one aggregate over the fact, then are published apart
@@ -75,6 +76,10 @@ def form_tabs_to_star(spark: SparkSession, base_dir: str) -> DataFrame:
                        .select("barrio_id", "Barrio_Extraido", "UPZ_Enriquecida"), root, "dim_barrios")
     fact = fact.join(barrios, ["Barrio_Extraido", "UPZ_Enriquecida"], "left")
     _publish(reshape.unpivot_lines(base, order_col="__ord"), root, "Dim_Lineas_Estrategicas")
+    _publish(dimensions.date_dimension(base), root, "dim_fecha")
+    fact = (fact.withColumn("Marca_Temporal", parse_timestamp("Marca_Temporal"))
+            .withColumn("Fecha_Actividad", parse_date("Fecha_Actividad"))
+            .withColumn("ID_Fecha", F.date_format("Fecha_Actividad", "yyyyMMdd").cast("int")))
     return _publish(fact.drop("__ord"), root, "fact_actividades")
 
 
@@ -106,9 +111,8 @@ def export_clean_and_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     _publish(hierarchy.conflict_report(clean.withColumn("Zona", F.col("z"))), root, "conflictos_upz_zona")
     _publish(hierarchy.error_report(clean), root, "errores_upz")
     _publish(dimensions.date_dimension(clean), root, "dim_fecha")
-    location_cols = [c for c in ["Direccion_Actividad", "UPZ_Enriquecida", "Zona_Enriquecida", "Barrio_Extraido"]
-                     if c in clean.columns]
-    _publish(dimensions.tuple_dimension(clean, location_cols, "id_ubicacion"), root, "dim_ubicacion")
+    places = dimensions.tuple_dimension(clean, ["Direccion_Actividad", "Nombre_UPZ", "Zona"], "id_ubicacion")
+    _publish(places, root, "dim_ubicacion")
     activity_cols = [c for c in ["Nombre_Actividad", "Descripcion_Actividad", "Responsable_Principal",
                                  "Responsables_Actividad", "Enfoque", "Estrategia_Impactar", "Con_Quien_Articula",
                                  "Hoja_Origen"] if c in clean.columns]
@@ -144,7 +148,9 @@ def export_enrich_and_model(spark: SparkSession, base_dir: str) -> DataFrame:
     df = (df.withColumn("Observaciones", F.coalesce("Observaciones", "note")).drop("note"))
     df = dedup.sequence_per_source(df)
     unmatched = df.filter(F.col("key").isNull())
-    rows = imputation.imputation_inputs(unmatched.select("row_no", "Nombre_UPZ", "Zona"), memberships, upz_zones)
+    repaired = unmatched.select("row_no", F.col("UPZ_Enriquecida").alias("Nombre_UPZ"),
+                                F.col("Zona_Enriquecida").alias("Zona"))
+    rows = imputation.imputation_inputs(repaired, memberships, upz_zones)
     filled = imputation.impute_cascade(imputation.impute_candidates(rows, memberships)).select(
         "row_no", F.col("Barrio").alias("__ib"), F.col("Metodo").alias("__im"), F.col("Observaciones").alias("__io"))
     df = (df.join(filled, "row_no", "left")
@@ -159,11 +165,10 @@ def export_enrich_and_model(spark: SparkSession, base_dir: str) -> DataFrame:
     barrios = _publish(dimensions.extend_barrio_dimension(memberships, fact), root, "dim_barrios")
     _publish(spark.createDataFrame(STRATEGIES, "ID_Estrategia int, Estrategia string, Descripcion string"),
              root, "dim_estrategias")
-    with_ids = fact.withColumn("ID_Actividad", content_hash_id())
-    _publish(reshape.explode_strategies(with_ids).drop("row_no", "pos"), root, "fact_estrategias")
-    _publish(reshape.explode_lines(with_ids).drop("row_no", "pos"), root, "fact_lineas")
+    _publish(reshape.explode_strategies(fact).drop("row_no", "pos"), root, "fact_estrategias")
+    _publish(reshape.explode_lines(fact).drop("row_no", "pos"), root, "fact_lineas")
     _publish(hierarchy.upz_zone_bridge(upz_zones, t("upz_catalog")), root, "bridge_upz_zonas")
-    _publish(dimensions.extend_barrio_zone_bridge(memberships, fact.withColumn("__zl", canonical_zone_label("Zona")),
+    _publish(dimensions.extend_barrio_zone_bridge(memberships, fact.withColumn("__zl", canonical_zone_label("Zona_Enriquecida")),
                                                   "Barrio_Extraido", "__zl"), root, "bridge_barrios_zonas")
     return _publish(dimensions.attach_barrio_id(fact, barrios), root, "fact_actividades_modelo")
 

@@ -35,6 +35,13 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     path = f"{root.rstrip('/')}/tejido/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if "://" not in path and sc.master.startswith("local"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def published(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder ``label-...`` of the shared folder, also when it is empty, and read it back."""
+    path = f"{scratch_dir(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

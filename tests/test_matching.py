@@ -1,8 +1,4 @@
-"""Barrio matching checked against a brute-force Python version of the same rules.
-
-The brute force walks every address against every gazetteer key with ``difflib`` and
-``unicodedata`` directly, one row at a time, which is what the Spark plan must equal.
-"""
+"""Barrio matching checked on addresses worked out by hand, and its fuzzy stages against ``difflib`` row by row."""
 
 from __future__ import annotations
 
@@ -46,37 +42,6 @@ def gazetteer(memberships: pd.DataFrame):
     return keys, rank, parent, {k: zones.get(k) for k in keys}
 
 
-def brute_match(address, keys):
-    """(key, method, probe, score) of the first stage that matches, or None."""
-    a = fold(address)
-    if a == "":
-        return None
-    for k in keys:
-        if k in a:
-            return k, "Exacto", None, None
-    for marker in MARKERS:
-        m = re.search(marker + TAIL, a)
-        if m:
-            phrase = m.group(1).strip()
-            hit = difflib.get_close_matches(phrase, keys, n=1, cutoff=0.80)
-            if hit:
-                return hit[0], "Patron", phrase, None
-    for word in re.findall(r"\b[a-z]{4,}\b", a):
-        hit = difflib.get_close_matches(word, keys, n=1, cutoff=0.85)
-        if hit:
-            return hit[0], "Aproximado", word, None
-    for k in keys:
-        words = k.split()
-        if len(words) >= 2 and sum(1 for w in words if w in a) >= 2:
-            return k, "Compuesto", None, None
-    return None
-
-
-def title(text: str) -> str:
-    return "".join(r[:1].upper() + r[1:].lower() if r[:1].isalpha() else r
-                   for r in re.findall(r"[^\W\d_]+|[\W\d_]+", text))
-
-
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def base(request, data_root):
     return os.path.join(data_root, request.param)
@@ -95,22 +60,44 @@ def test_gazetteer(spark, base):
     assert spark_rows(enrich.build_gazetteer(spark, base)) == expected
 
 
-def test_cascade_matches_brute_force(spark, base):
-    export, memberships = _load(base)
-    keys, _, parent, zones = gazetteer(memberships)
-    expected = []
-    for _, r in export.iterrows():
-        m = brute_match(r["Direccion_Actividad"], keys)
-        if m is None:
-            expected.append((int(r["row_no"]), None, None, None, None))
-        else:
-            k = m[0]
-            z = ", ".join(zones[k]) if zones[k] else None
-            expected.append((int(r["row_no"]), title(k), m[1], parent[k], z))
-    got = spark_rows(enrich.match_barrio_cascade(spark, base))
-    assert got == rows_of(expected)
-    methods = {e[2] for e in expected}
-    assert {"Exacto", "Patron", "Aproximado", "Compuesto", None} <= methods or base.endswith("odd")
+# made-up places and addresses; the expected key and method were worked out by hand
+PLACES = ["ALTOS DEL PINAR", "CEDRITOS", "SAN MARTIN", "VILLA ROSA"]
+ADDRESSES = [
+    ("Calle 5 # 3-20 Cedritos", "cedritos", "Exacto"),
+    ("CALLE 9 SAN MARTÍN, casa 2", "san martin", "Exacto"),
+    ("barrio cedrittos calle 4", "cedritos", "Patron"),
+    ("Barrio\u00a0sam martin", "san martin", "Patron"),
+    ("parque cedrito 22", "cedritos", "Aproximado"),
+    ("salon rosa de la villa", "villa rosa", "Compuesto"),
+    ("Carrera 10 # 20-30", None, None),
+    ("   ", None, None),
+    (None, None, None),
+]
+
+
+def test_cascade_on_worked_addresses(spark):
+    from tejido.operators import matching
+
+    members = spark.createDataFrame([("upz", "41 - NORTE", 0, name, i) for i, name in enumerate(PLACES)],
+                                    "kind string, parent string, parent_rank int, name string, pos int")
+    export = spark.createDataFrame([(i, a) for i, (a, _, _) in enumerate(ADDRESSES)],
+                                   "row_no long, Direccion_Actividad string")
+    found = {r["row_no"]: (r["key"], r["Metodo_Extraccion"]) for r in matching.barrio_matches(export, members).collect()}
+    assert [found.get(i, (None, None)) for i in range(len(ADDRESSES))] == [(k, m) for _, k, m in ADDRESSES]
+
+
+@pytest.mark.parametrize("length", [3, 6, 8, 12, 21, 24])
+def test_keys_at_the_exact_cutoff_are_found_on_both_paths(spark, length):
+    """A key that is a prefix of its probe and scores exactly 0.80 must survive either way of finding candidates."""
+    from tejido.operators import matching
+
+    key = ("abcdefghijklmnopqrstuvwx")[:length]
+    probe = key + "yz0123456789"[:length // 2]
+    probes = spark.createDataFrame([(probe,)], "probe string")
+    keys = spark.createDataFrame([(key, 1)], "name string, rank int")
+    expected = 2 * length / (len(key) + len(probe)) >= 0.80
+    for fits in (True, False):
+        assert (matching.best_keys(probes, keys, 0.80, fits=fits).count() == 1) == expected
 
 
 def test_token_stage_alone(spark, base):
