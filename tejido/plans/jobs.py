@@ -146,7 +146,8 @@ def export_enrich_and_model(spark: SparkSession, base_dir: str) -> DataFrame:
           .withColumn("Observaciones", F.col("__obs")).drop("__zona", "__obs"))
     df = hierarchy.consistency_flag(df, t("upz_catalog"), upz_zones, "UPZ_Enriquecida", "Zona_Enriquecida")
     df = (df.withColumn("Observaciones", F.coalesce("Observaciones", "note")).drop("note"))
-    df = dedup.sequence_per_source(df)
+    # imputation reads the repaired rows twice, so they are written first
+    df = _publish(dedup.sequence_per_source(df), root, "activities_repaired")
     unmatched = df.filter(F.col("key").isNull())
     repaired = unmatched.select("row_no", F.col("UPZ_Enriquecida").alias("Nombre_UPZ"),
                                 F.col("Zona_Enriquecida").alias("Zona"))
