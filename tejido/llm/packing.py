@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tejido.llm.shared import offsets_by_part, stored
-from tejido.llm.tokens import WordEncoder
+from tejido.llm.tokens import word_encoder
 
 SIZE = 4096
 WIDTH = 16
@@ -136,7 +136,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SIZE, w
     """Encode every document, cut it every ``size`` tokens and number the pieces of each length class per task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
         seen = np.zeros(-(-size // width), np.int64)
         for batch in batches:
             ids, tokens = encoder.encode(batch.column(1), end_id)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tejido.llm.shared import in_order, offsets_by_part
-from tejido.llm.tokens import WordEncoder, vocabulary_size
+from tejido.llm.tokens import vocabulary_size, word_encoder
 
 BLOCK_IDS = 65_536
 BLOCKS = ("part int, start long, n_ids long, bits int, doc_ids array<long>, doc_tokens array<long>, "
@@ -70,7 +70,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     bits = bits_for(vocabulary_size(tokenizer))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, at = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             ids, lengths = encoder.encode(batch.column(1), end_id)
             ends = np.cumsum(lengths)

@@ -1,19 +1,20 @@
 """Encoding whole texts with a public tokenizer file, one dictionary lookup per word.
 
 The tokenizers in use split at white space and never merge across it, so a text's ids are the ids
-of its words in a row.  Words repeat heavily; each task keeps the ids of words it has met and asks
+of its words in a row.  Words repeat heavily; each process keeps the ids of words it has met and asks
 the library only for new ones.
 """
 
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_KNOWN_WORDS = 1_000_000  # words a task remembers before it starts anew; bounds its memory
+MAX_KNOWN_WORDS = 500_000  # words a process remembers before it starts anew; bounds its memory
 SLICE = 4_000_000  # characters encoded at once
 
 
@@ -81,11 +82,20 @@ class WordEncoder:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         edges = np.cumsum(pc.utf8_length(texts).to_numpy()) // SLICE
         bounds = [0, *(np.flatnonzero(np.diff(edges)) + 1).tolist(), len(texts)]
-        found = [self._encode(texts[a:b]) for a, b in zip(bounds, bounds[1:]) if b > a]
+        found = [_closed(*self._encode(texts[a:b]), end_id) for a, b in zip(bounds, bounds[1:]) if b > a]
         if not found:
             return np.zeros(0, "<u4"), np.zeros(0, np.int64)
-        lengths = np.concatenate([n for _, n in found])
-        out = np.full(int(lengths.sum()) + len(lengths), end_id, "<u4")
-        starts = np.cumsum(lengths + 1) - lengths - 1
-        out[ragged(starts, lengths)] = np.concatenate([ids for ids, _ in found])
-        return out, lengths + 1
+        return np.concatenate([ids for ids, _ in found]), np.concatenate([n for _, n in found])
+
+
+def _closed(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """``ids`` with ``end_id`` after each text, and the new lengths."""
+    out = np.full(len(ids) + len(lengths), end_id, "<u4")
+    out[ragged(np.cumsum(lengths + 1) - lengths - 1, lengths)] = ids
+    return out, lengths + 1
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process: tasks that run in it one after another share the words it has met."""
+    return WordEncoder(path)
