@@ -52,13 +52,14 @@ def blank_to_null(c) -> Column:
 def _fold_table() -> tuple[str, str]:
     """Characters whose canonical decomposition is one base letter plus combining marks.
 
-    Generated from the Unicode database for the Latin, Greek and Cyrillic blocks, so the
-    table follows the standard instead of a hand list.  Marks that arrive already
+    Generated from the Unicode database over all code points, so the table follows the
+    standard instead of a hand list.  Marks that arrive already
     decomposed are removed separately by the \\p{Mn} pass in :func:`fold`.
     """
     src, dst = [], []
-    for cp in list(range(0x00C0, 0x0250)) + list(range(0x0370, 0x0530)) + list(range(0x1E00, 0x2000)):
-        ch = chr(cp)
+    for ch in map(chr, range(0x00C0, 0x110000)):
+        if unicodedata.decomposition(ch)[:1] in ("", "<"):  # none, or a compatibility form, which NFD leaves alone
+            continue
         base = "".join(x for x in unicodedata.normalize("NFD", ch) if unicodedata.category(x) != "Mn")
         if len(base) == 1 and base != ch:
             src.append(ch)

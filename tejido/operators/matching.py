@@ -136,14 +136,15 @@ def overlap_pairs(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2,
     multi = (gazetteer.select(F.col("name").alias("key"), "rank",
                               F.filter(words, lambda w: w != "").alias("words"))
              .filter(F.size("words") >= 2))
+    if _gazetteer_fits(gazetteer, max_keys, fits):
+        # hits are counted within the row, so only keys that match leave the join
+        hits = F.size(F.filter("words", lambda w: F.instr(F.col("a"), w) > 0))
+        return addresses.join(F.broadcast(multi), hits >= min_hits).select("a", "key", "rank")
     # one row per distinct word of a key, with how often the key repeats it
     kw = (multi.select("key", "rank", F.explode("words").alias("word"))
           .groupBy("key", "rank", "word").agg(F.count(F.lit(1)).alias("times")))
-    if _gazetteer_fits(gazetteer, max_keys, fits):
-        found = addresses.join(F.broadcast(kw), F.instr(F.col("a"), F.col("word")) > 0)
-    else:
-        index = _substring_index(addresses, _key_lengths(kw, "word"))
-        found = index.join(kw, index["sub"] == kw["word"])
+    index = _substring_index(addresses, _key_lengths(kw, "word"))
+    found = index.join(kw, index["sub"] == kw["word"])
     return (found.groupBy("a", "key", "rank").agg(F.sum("times").alias("hits"))
             .filter(F.col("hits") >= min_hits).select("a", "key", "rank"))
 

@@ -51,6 +51,11 @@ def test_fold_equals_nfd_without_marks(spark, values):
     assert _eval(spark, got, fold) == got
 
 
+def test_fold_covers_every_script(spark):
+    values = ["अक़", "אָב", "ガギ", "Ấn Độ", "𑂚", "ﬁ ½"]
+    assert _eval(spark, values, fold) == [py_fold(v) for v in values]
+
+
 @SETTINGS
 @given(TEXTS)
 def test_title_case_equals_python_title(spark, values):
