@@ -14,6 +14,8 @@ from tejido.functions.text import canonical_zone_label, fold, is_blank_or_space,
 from tejido.operators import dimensions, hierarchy, imputation, matching, quality, reshape
 from tejido.operators.dedup import complete_rows_dedup
 from tejido.functions.hashing import content_hash_id
+from tejido.operators.schema import barrio_from_code
+from tejido.plans.tab_queries import ingested
 from tejido.sources.tables import published, read_table
 
 
@@ -153,6 +155,20 @@ def match_barrio_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
                                            "Zonas_Posibles")
 
 
+def evaluate_barrio_matching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often address matching finds the barrio that respondents chose in the form, per matching stage.
+
+    Rows are counted per (chosen barrio, address) first, so each distinct address is matched and joined once.
+    """
+    form = barrio_from_code(ingested(spark, base_dir), out="Barrio").filter(F.col("Barrio") != "Sin barrio")
+    counts = (form.select(fold("Barrio").alias("chosen"), fold("Direccion_Actividad").alias("a"))
+              .groupBy("chosen", "a").agg(F.count(F.lit(1)).alias("n")))
+    matches = matching.match_cascade(matching.distinct_addresses(counts), gazetteer(spark, base_dir))
+    found = matches.select("a", fold(title_case(F.col("key"))).alias("found"), "method")
+    return (counts.join(found, "a", "left").groupBy("chosen", "found", "method").agg(F.sum("n").alias("n"))
+            .withColumn("agree", F.coalesce(F.col("found") == F.col("chosen"), F.lit(False))))
+
+
 def backfilled(export: DataFrame, matches: DataFrame) -> DataFrame:
     """Export rows with their match and ``UPZ_Enriquecida`` / ``filled`` (blank UPZ from the barrio)."""
     df = export.join(matches, "row_no", "left")
@@ -167,11 +183,17 @@ def backfill_upz_from_barrio(spark: SparkSession, base_dir: str) -> DataFrame:
         "row_no", "UPZ_Enriquecida", "filled")
 
 
+def _resolved_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows that list several zones with the one resolved; only these rows are matched."""
+    several = _t(spark, base_dir, "activity_export").filter(F.col("Zona").contains(","))
+    matches = matching.barrio_matches(several, _t(spark, base_dir, "memberships")).select("row_no", "key")
+    return hierarchy.resolve_multi_zone(several.join(matches, "row_no", "left"), _t(spark, base_dir, "zone_rules"),
+                                        _t(spark, base_dir, "zone_overrides"), "key")
+
+
 def resolve_multi_zone(spark: SparkSession, base_dir: str) -> DataFrame:
     """One zone for rows listing several, from UPZ rules and the matched barrio."""
-    df = _t(spark, base_dir, "activity_export").join(cascade(spark, base_dir).select("row_no", "key"), "row_no", "left")
-    return hierarchy.resolve_multi_zone(df, _t(spark, base_dir, "zone_rules"), _t(spark, base_dir, "zone_overrides"),
-                                        "key").select("row_no", F.col("zona_resuelta").alias("zona"), "Observaciones")
+    return _resolved_zones(spark, base_dir).select("row_no", F.col("zona_resuelta").alias("zona"), "Observaciones")
 
 
 def location_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -305,10 +327,7 @@ def activities_per_zone_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated complete activities per canonical zone and activity month."""
     export = _t(spark, base_dir, "activity_export")
     survivors = complete_rows_dedup(export).filter(F.col("complete"))
-    with_key = survivors.join(cascade(spark, base_dir).select("row_no", "key"), "row_no", "left")
-    fixed = hierarchy.resolve_multi_zone(with_key, _t(spark, base_dir, "zone_rules"),
-                                         _t(spark, base_dir, "zone_overrides"), "key")
-    df = (with_key.join(fixed.select("row_no", "zona_resuelta"), "row_no", "left")
+    df = (survivors.join(_resolved_zones(spark, base_dir).select("row_no", "zona_resuelta"), "row_no", "left")
           .withColumn("fecha", parse_date("Fecha_Actividad")).filter(F.col("fecha").isNotNull()))
     return (df.select(F.coalesce(F.col("zona_resuelta"), canonical_zone_label("Zona")).alias("zone"),
                       F.trunc("fecha", "month").alias("month"))

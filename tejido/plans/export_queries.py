@@ -270,3 +270,10 @@ def title_case_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dictionary barrio names in title case."""
     m = read_table(spark, base_dir, "memberships")
     return m.select("kind", "parent", "pos", title_case("name").alias("title"))
+
+
+def late_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows submitted weeks before the rows that arrived around them, per source tab."""
+    rows = read_table(spark, base_dir, "activity_export").select(
+        "row_no", "Hoja_Origen", parse_timestamp("Marca_Temporal").alias("marca"))
+    return quality.late_rows(rows, "Hoja_Origen", "row_no", "marca")

@@ -15,13 +15,15 @@ the fact read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tejido.functions.dates import parse_date, parse_timestamp
 from tejido.functions.hashing import row_hash_id
 from tejido.functions.text import canonical_zone_label
-from tejido.operators import dedup, dimensions, hierarchy, imputation, matching, reshape
+from tejido.operators import dedup, dimensions, hierarchy, imputation, matching, quality, reshape
 from tejido.operators.ordering import add_ordinal, first_seen_keys
 from tejido.operators.schema import barrio_from_code
 from tejido.plans import enrichment_queries as enrich
@@ -129,8 +131,8 @@ def zone_dimension(memberships: DataFrame) -> DataFrame:
                         F.element_at(F.split("parent", " "), -1).cast("int").alias("Numero_Zona"))
 
 
-def export_enrich_and_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole enrichment job; returns the published enriched fact with ``ID_Barrio``."""
+def enriched_model(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Whole enrichment job; returns the fact, its link tables and their dimensions as written."""
     root = scratch_dir(spark, "model")
 
     def t(name: str) -> DataFrame:
@@ -164,14 +166,38 @@ def export_enrich_and_model(spark: SparkSession, base_dir: str) -> DataFrame:
     _publish(zone_dimension(memberships), root, "dim_zonas")
     _publish(hierarchy.upz_dimension(t("upz_catalog"), upz_zones), root, "dim_upz")
     barrios = _publish(dimensions.extend_barrio_dimension(memberships, fact), root, "dim_barrios")
-    _publish(spark.createDataFrame(STRATEGIES, "ID_Estrategia int, Estrategia string, Descripcion string"),
-             root, "dim_estrategias")
-    _publish(reshape.explode_strategies(fact).drop("row_no", "pos"), root, "fact_estrategias")
-    _publish(reshape.explode_lines(fact).drop("row_no", "pos"), root, "fact_lineas")
+    strategies = _publish(spark.createDataFrame(STRATEGIES, "ID_Estrategia int, Estrategia string, Descripcion string"),
+                          root, "dim_estrategias")
+    strategy_links = _publish(reshape.explode_strategies(fact).drop("row_no", "pos"), root, "fact_estrategias")
+    line_links = _publish(reshape.explode_lines(fact).drop("row_no", "pos"), root, "fact_lineas")
     _publish(hierarchy.upz_zone_bridge(upz_zones, t("upz_catalog")), root, "bridge_upz_zonas")
     _publish(dimensions.extend_barrio_zone_bridge(memberships, fact.withColumn("__zl", canonical_zone_label("Zona_Enriquecida")),
                                                   "Barrio_Extraido", "__zl"), root, "bridge_barrios_zonas")
-    return _publish(dimensions.attach_barrio_id(fact, barrios), root, "fact_actividades_modelo")
+    model = _publish(dimensions.attach_barrio_id(fact, barrios), root, "fact_actividades_modelo")
+    return {"fact_actividades": model, "fact_estrategias": strategy_links, "fact_lineas": line_links,
+            "dim_estrategias": strategies, "dim_barrios": barrios}
+
+
+def export_enrich_and_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole enrichment job; returns the published enriched fact with ``ID_Barrio``."""
+    return enriched_model(spark, base_dir)["fact_actividades"]
+
+
+# Relations of the enriched model: (child, parent, column, whether a null in the child is an orphan).
+MODEL_LINKS = [("fact_estrategias", "fact_actividades", "ID_Actividad", True),
+               ("fact_lineas", "fact_actividades", "ID_Actividad", True),
+               ("fact_estrategias", "dim_estrategias", "ID_Estrategia", False),
+               ("fact_lineas", "dim_estrategias", "ID_Estrategia", False),
+               ("fact_actividades", "dim_barrios", "ID_Barrio", False)]
+
+
+def check_model_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the enrichment job and counts, per relation of the written model, rows without a parent and repeated keys."""
+    tables = enriched_model(spark, base_dir)
+    checks = [quality.link_check(tables[child], tables[parent], column, null_is_orphan)
+              .select(F.lit(child).alias("child"), F.lit(parent).alias("parent"), F.lit(column).alias("column"), "*")
+              for child, parent, column, null_is_orphan in MODEL_LINKS]
+    return reduce(DataFrame.unionByName, checks)
 
 
 # --------------------------------------------------------------------------- reconciliation
