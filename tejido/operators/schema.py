@@ -232,7 +232,7 @@ def tabs_without_header(sheet_rows: DataFrame, layouts: list[TabLayout]) -> Data
     known = [lay.sheet for lay in layouts]
     rows = sheet_rows.filter(F.col("row_no") != 0)
     if known:
-        rows = rows.filter(~F.col("sheet").isin(known))
+        rows = rows.filter(~F.coalesce(F.col("sheet").isin(known), F.lit(False)))
     return rows.groupBy("sheet").agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -25,7 +25,7 @@ from tejido.functions.hashing import row_hash_id
 from tejido.functions.text import canonical_zone_label
 from tejido.operators import dedup, dimensions, hierarchy, imputation, matching, quality, reshape
 from tejido.operators.ordering import add_ordinal, first_seen_keys
-from tejido.operators.schema import barrio_from_code
+from tejido.operators.schema import barrio_from_code, tabs_without_header
 from tejido.plans import enrichment_queries as enrich
 from tejido.plans import tab_queries as tabs
 from tejido.sources.files import write_table
@@ -63,6 +63,8 @@ def star_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 def form_tabs_to_star(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole current job; returns the published fact with typed dates, a date key and seven surrogate keys."""
     root = scratch_dir(spark, "star")
+    _publish(tabs_without_header(read_table(spark, base_dir, "sheet_rows"), tabs.tab_layouts(spark, base_dir)),
+             root, "tabs_without_header")
     base = _publish(star_fact(spark, base_dir), root, "activities_enriched")
     # all simple dimensions come from one aggregate over the fact, then are published apart
     specs = [(name, col, exclude) for col, _, name, exclude in STAR_DIMENSIONS]

@@ -8,6 +8,7 @@ import pytest
 
 from tejido.operators import quality
 from tejido.plans import enrichment_queries, tab_queries
+from tejido.sources import files
 
 
 def test_link_check_counts_orphans_and_repeats(spark):
@@ -37,3 +38,13 @@ def test_matching_agreement_counts_every_chosen_barrio(spark, sf0001):
     assert len({(r["chosen"], r["found"], r["method"]) for r in rows}) == len(rows)
     assert all(r["agree"] == (r["found"] == r["chosen"]) for r in rows)
     assert any(r["agree"] for r in rows)
+
+
+def test_csv_records_are_counted_by_outcome(spark, tmp_path):
+    # deliberately damaged lines: one with a field too many, one with a field too few
+    (tmp_path / "in.csv").write_text("a;b\n1;2\n1;2;3\n1\n3;4\n")
+    read = files.read_csv_tolerant(spark, str(tmp_path / "in.csv")).cache()
+    counts = {r["status"]: r["n"] for r in files.status_counts(read, str(tmp_path / "counts")).collect()}
+    assert counts == {"ok": 2, "padded": 1, "rejected": 1}
+    counts = {r["status"]: r["n"] for r in files.status_counts(read.limit(0), str(tmp_path / "none")).collect()}
+    assert counts == {"ok": 0, "padded": 0, "rejected": 0}
