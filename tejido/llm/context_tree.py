@@ -3,16 +3,16 @@
 A text is scored as its words (ASCII capitals lower-cased, split at ASCII white space) joined by
 one space and closed by a line feed, so the model gives a probability to a sequence of words and
 its end.  Each byte is predicted from the ``DEPTH`` bytes before it.  The byte is split into eight
-binary decisions; at each decision every context node on the path (no context, one byte, two
+binary decisions; at each decision every context on the path (no context, one byte, two
 bytes, ...) gives a Krichevsky-Trofimov estimate, and the context-tree recursion weighs them by
-how well each node's split explained the training text.
+how well each context's split explained the training text.  A context that never met a decision in
+training takes over the estimate of the next shorter one.
 
-Training counts byte n-grams of all training texts on the executors and aggregates them in Spark.
-A context gets a node of its own when at least ``1 / max_nodes`` of the training bytes follow
-it; the rarer contexts below a node share one.  At most ``max_nodes`` contexts of each depth can
-pass, whatever the size of the corpus, so the tree that is sent to the tasks has a fixed bound
-(``(DEPTH + 1) * max_nodes`` rows of 256 numbers, far fewer in practice).  Scoring walks the tree
-for all bytes of a batch at once and looks the log-probabilities up.
+Every context of the training texts takes part, however rare, so the model grows with the corpus and stays a stored
+table: one row per distinct run of ``DEPTH + 1`` bytes in all texts, with its log-probability.  A run is written as a number with
+the latest context byte first and the predicted byte last, so contexts with the same latest bytes are neighbours.  Each
+task weighs whole subtrees below contexts of ``CUT`` bytes; what lies above has at most ``256 ** (CUT - 1)`` contexts and is
+weighed in one place.  ``FrequentRuns`` holds the commonest runs in memory, so that scoring looks up only the others by a join.
 
 Null texts count as empty; an empty text is its end alone.  Without any training text, every bit
 has probability one half.
@@ -24,15 +24,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tejido.llm.shared import stored
-
 DEPTH = 5
-MAX_NODES = 65536
-CHUNK = 4_000_000  # bytes counted or scored at once in a task
-FLUSH = 3_000_000  # distinct n-grams a task holds before it passes them on
+CUT = 3  # context bytes that name a subtree
+CHUNK = 4_000_000  # bytes counted at once in a task
+SCORED = 1_000_000  # bytes scored at once in a task
+FLUSH = 3_000_000  # distinct runs a task holds before it passes them on
+WEIGHED = 500_000  # runs weighed at once in a task, and the rest of the last subtree
+FREQUENT = 2_000_000  # runs held in memory while scoring
 END = b"\n"
 
 
@@ -42,11 +44,13 @@ def canonical(text: str | None) -> bytes:
 
 
 def _windows(data: bytes) -> np.ndarray:
-    """For each byte of the padded texts in ``data``, the last ``DEPTH`` bytes and itself as one number."""
+    """For each byte of the padded texts in ``data``, the ``DEPTH`` bytes before it, latest first, and itself as one number."""
     raw = np.frombuffer(data, np.uint8)
-    code = np.zeros(len(raw) - DEPTH, np.uint64)
-    for i in range(DEPTH + 1):
-        code = (code << np.uint64(8)) | raw[i:len(raw) - DEPTH + i]
+    size = len(raw) - DEPTH
+    code = np.zeros(size, np.int64)
+    for at in (*range(DEPTH - 1, -1, -1), DEPTH):
+        code <<= 8
+        code |= raw[at:at + size]
     return code
 
 
@@ -58,72 +62,58 @@ def _padded(texts: list[str | None]) -> tuple[bytes, np.ndarray]:
     return b"".join(parts), np.stack([starts, ends], 1)
 
 
-def _merge(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    code, where = np.unique(np.concatenate(codes), return_inverse=True)
-    return code, np.bincount(where, np.concatenate(counts), len(code)).astype(np.int64)
+def _runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The run that ends at each byte of ``texts``, and where each text's runs end."""
+    data, spans = _padded(texts)
+    own = np.ones(len(data), bool)
+    for i in range(DEPTH):
+        own[spans[:, 0] - 1 - i] = False  # the marks before a text are context only
+    return _windows(data)[own[DEPTH:]], np.cumsum(spans[:, 1] - spans[:, 0])
+
+
+def _merge(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    codes, *counts = map(np.concatenate, zip(*parts))
+    code, where = np.unique(codes, return_inverse=True)
+    return code, *(np.bincount(where, c, len(code)).astype(np.int64) for c in counts)
 
 
-def batches_of_texts(column: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
-    """Runs of texts of about ``CHUNK`` bytes, with the index of the first."""
+def batches_of_texts(column: pa.Array, chunk: int = CHUNK) -> Iterator[tuple[int, list[str | None]]]:
+    """Runs of texts of about ``chunk`` bytes, with the index of the first."""
     at, held, size = 0, [], 0
     for text in column.to_pylist():
         held.append(text)
         size += len(text or "")
-        if size >= CHUNK:
+        if size >= chunk:
             yield at, held
             at, held, size = at + len(held), [], 0
     if held:
         yield at, held
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes: list[np.ndarray] = []
-    counts: list[np.ndarray] = []
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts: list[tuple[np.ndarray, ...]] = []
 
     def out() -> pa.RecordBatch:
-        code, n = _merge(codes, counts)
-        return pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(n)], ["gram", "n"])
+        return pa.RecordBatch.from_arrays(list(map(pa.array, _merge(parts))), ["run", "n", "known"])
 
     for batch in batches:
-        for _, texts in batches_of_texts(batch.column(0)):
-            data, spans = _padded(texts)
-            own = np.ones(len(data), bool)
-            for i in range(DEPTH):
-                own[spans[:, 0] - 1 - i] = False  # the marks before a text are context only
-            code, n = np.unique(_windows(data)[own[DEPTH:]], return_counts=True)
-            codes.append(code)
-            counts.append(n)
-        if sum(map(len, codes)) > FLUSH:
-            code, n = _merge(codes, counts)
-            codes, counts = [code], [n]
-            if len(code) > FLUSH:
+        for train in (True, False):
+            for _, texts in batches_of_texts(batch.filter(pc.equal(batch.column(1), train)).column(0)):
+                code, n = np.unique(_runs(texts)[0], return_counts=True)
+                parts.append((code, n, n * train))
+        if sum(len(p[0]) for p in parts) > FLUSH:
+            parts = [_merge(parts)]
+            if len(parts[0][0]) > FLUSH:
                 yield out()
-                codes, counts = [], []
-    if codes:
+                parts = []
+    if parts:
         yield out()
 
 
-def count_grams(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(gram, n)``: how often each run of ``DEPTH + 1`` bytes occurs in all texts of ``docs``."""
-    counted = docs.select(F.col(text_col).cast("string")).mapInArrow(_count_grams, "gram long, n long")
-    return counted.groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def frequent_contexts(grams: DataFrame, max_nodes: int = MAX_NODES) -> DataFrame:
-    """``(depth, context, symbols, counts)`` of contexts that at least ``1 / max_nodes`` of all bytes follow."""
-    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    symbol = F.col("gram").bitwiseAND(255)
-    rows = None
-    for depth in range(DEPTH + 1):
-        context: Column = F.shiftright("gram", 8).bitwiseAND((1 << (8 * depth)) - 1)
-        level = (grams.groupBy(context.alias("context"), symbol.alias("symbol")).agg(F.sum("n").alias("n"))
-                 .groupBy("context").agg(F.sum("n").alias("total"),
-                                         F.collect_list(F.struct("symbol", "n")).alias("next"))
-                 .where(F.col("total") * max_nodes >= total)
-                 .select(F.lit(depth).alias("depth"), "context", F.col("next.symbol").alias("symbols"),
-                         F.col("next.n").alias("counts")))
-        rows = level if rows is None else rows.unionByName(level)
-    return rows
+def count_runs(docs: DataFrame) -> DataFrame:
+    """``(run, n, known)``: how often each run of ``DEPTH + 1`` bytes occurs in every ``text``, and where ``train`` is true."""
+    counted = docs.select("text", "train").mapInArrow(_count_runs, "run long, n long, known long")
+    return counted.groupBy("run").agg(F.sum("n").alias("n"), F.sum("known").alias("known"))
 
 
 def _lgamma(x: np.ndarray) -> np.ndarray:
@@ -133,102 +123,148 @@ def _lgamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - down
 
 
-def _splits(hist: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of 0 and 1 at the 255 binary decisions of a byte, first bit first."""
-    zeros, ones, level = [], [], hist
-    while level.shape[1] > 1:
-        zeros.insert(0, level[:, 0::2])
-        ones.insert(0, level[:, 1::2])
-        level = level[:, 0::2] + level[:, 1::2]
-    return np.concatenate(zeros, 1), np.concatenate(ones, 1)
+_FEW = _lgamma(np.arange(1, 8193) / 2)  # at 1/2, 1, 3/2, ...
+
+
+def _log_gamma_of(n: np.ndarray, plus: float) -> np.ndarray:
+    """log gamma of whole numbers ``n`` and ``plus`` (1/2 or 1)."""
+    at = (2 * (n + plus)).astype(np.int64) - 1
+    out = _FEW[np.minimum(at, len(_FEW) - 1)]
+    many = np.flatnonzero(at >= len(_FEW))
+    out[many] = _lgamma(n[many] + plus)
+    return out
 
 
 def _log_kt(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return _lgamma(a + 0.5) + _lgamma(b + 0.5) - _lgamma(a + b + 1.0) - 1.1447298858494002
+    return _log_gamma_of(a, 0.5) + _log_gamma_of(b, 0.5) - _log_gamma_of(a + b, 1.0) - 1.1447298858494002
 
 
-def _symbol_logs(p_one: np.ndarray) -> np.ndarray:
-    """log10 probability of each of the 256 bytes from the chance of a 1 at each decision."""
-    out, at = np.zeros((len(p_one), 1)), 0
-    for bit in range(8):
-        p = p_one[:, at:at + (1 << bit)]
-        at += 1 << bit
-        out = np.stack([out + np.log10(1 - p), out + np.log10(p)], 2).reshape(len(p_one), 2 << bit)
-    return out
+def _shorter(key: np.ndarray) -> np.ndarray:
+    """Keys (context, decision) without the oldest context byte."""
+    return key >> 16 << 8 | key & 255
 
 
-class ContextTree:
-    """The weighted tree as two tables: child node by (node, byte), log10 probability by (node, byte).
+def _weigh(key: np.ndarray, a: np.ndarray, b: np.ndarray, below: np.ndarray | None, up: int):
+    """Weighs contexts and the ``up`` levels of shorter ones above them.
 
-    Node 0 ends a walk, node 1 is the empty context; a node's number is above its parent's.
+    ``a`` and ``b`` count zeros and ones at each key, ``below`` is the log-probability that longer contexts give them.  Returns the keys,
+    counts and log-probabilities of the shortest level, and all levels for ``_predict``.
     """
-
-    def __init__(self, nodes: list[tuple[int, int, np.ndarray, np.ndarray]]):
-        """``nodes``: (depth, context, symbols, counts), as ``frequent_contexts`` gives them."""
-        nodes = sorted(nodes, key=lambda r: (r[0], r[1])) or [(0, 0, np.zeros(0, int), np.zeros(0, int))]
-        number = {(d, c): i + 1 for i, (d, c, _, _) in enumerate(nodes)}
-        n = len(nodes) + 1
-        self.child = np.zeros((n, 256), np.int32)
-        hist = np.zeros((n, 256), np.float32)
-        depth, parent = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        for i, (d, c, symbols, counts) in enumerate(nodes, 1):
-            hist[i, symbols] = counts
-            depth[i] = d
-            if d:
-                # a context's parent lacks its oldest byte, which stands highest
-                parent[i] = number[d - 1, c & ((1 << (8 * (d - 1))) - 1)]
-                self.child[parent[i], c >> (8 * (d - 1))] = i
-        rest = hist.copy()  # what followed contexts below a node that have no node of their own
-        np.subtract.at(rest, parent[1:][depth[1:] > 0], hist[1:][depth[1:] > 0])
-        inner = (self.child > 0).any(1)
-        below = np.zeros((n, 255), np.float32)  # log weighted probability of all that lies below
-        own = np.zeros((n, 255), np.float32)  # how far a node's own estimate is trusted
-        for d in range(DEPTH, -1, -1):
-            for at in np.array_split(np.flatnonzero(depth == d), 1 + (depth == d).sum() // 2048):
-                at = at[at > 0]
-                here = _log_kt(*_splits(hist[at].astype(float)))
-                split = below[at] + _log_kt(*_splits(np.maximum(rest[at], 0).astype(float)))
-                mixed = np.where(inner[at, None], np.logaddexp(here, split) - np.log(2), here)
-                own[at] = np.where(inner[at, None], np.exp(here - np.log(2) - mixed), 1.0)
-                if d:
-                    np.add.at(below, parent[at], mixed.astype(np.float32))
-        del below
-        self.log10 = np.zeros((n, 256), np.float32)
-        left, mean = np.ones((n, 255), np.float32), np.zeros((n, 255), np.float32)
-        for d in range(DEPTH + 1):
-            for at in np.array_split(np.flatnonzero(depth == d), 1 + (depth == d).sum() // 2048):
-                at = at[at > 0]
-                if d:
-                    left[at], mean[at] = left[parent[at]], mean[parent[at]]
-                a, b = _splits(hist[at].astype(float))
-                mean[at] += left[at] * own[at] * (b + 0.5) / (a + b + 1)
-                left[at] *= 1 - own[at]
-                a, b = _splits(np.maximum(rest[at], 0).astype(float))
-                p = np.clip(mean[at] + left[at] * (b + 0.5) / (a + b + 1), 1e-12, 1 - 1e-9)
-                self.log10[at] = _symbol_logs(p.astype(float))
-
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """log10 probability of each text."""
-        if not texts:
-            return np.zeros(0)
-        data, spans = _padded(texts)
-        raw = np.frombuffer(data, np.uint8)
-        size = len(raw) - DEPTH
-        child, walk = self.child.ravel(), np.ones(size, np.int32)
-        node = walk
-        for back in range(1, DEPTH + 1):
-            walk = child[walk * 256 + raw[DEPTH - back:DEPTH - back + size]]
-            node = np.maximum(node, walk)
-        logs = np.zeros(len(raw) + 1)
-        np.cumsum(self.log10.ravel()[node * 256 + raw[DEPTH:]], dtype=float, out=logs[DEPTH + 1:])
-        return logs[spans[:, 1]] - logs[spans[:, 0]]
-
-
-def train(docs: DataFrame, text_col: str = "text", max_nodes: int = MAX_NODES) -> ContextTree:
-    """Fit the tree on all texts of ``docs``; only its bounded set of nodes reaches the driver."""
-    rows = frequent_contexts(stored(count_grams(docs, text_col), "grams"), max_nodes).toArrow()
-    symbols, counts = rows["symbols"].combine_chunks(), rows["counts"].combine_chunks()
-    cut = symbols.offsets.to_numpy()
-    flat_symbols, flat_counts = symbols.values.to_numpy(), counts.values.to_numpy()
-    return ContextTree([(d, c, flat_symbols[a:b], flat_counts[a:b]) for d, c, a, b in zip(
-        rows["depth"].to_pylist(), rows["context"].to_pylist(), cut[:-1], cut[1:])])
+    levels = []
+    while True:
+        mixed = here = _log_kt(a, b)
+        own = np.ones(len(key))  # how far a context's own estimate is trusted
+        if below is not None:
+            mixed = np.logaddexp(here, below) - np.log(2)
+            own = np.exp(here - np.log(2) - mixed)
+        if len(levels) == up:
+            return (key, a, b, mixed), [*levels, (a, b, own, None)]
+        key, parent = np.unique(_shorter(key), return_inverse=True)
+        levels.append((a, b, own, parent))
+        a, b, below = (np.bincount(parent, x, len(key)) for x in (a, b, mixed))
+
+
+def _predict(levels: list, left: np.ndarray, mean: np.ndarray, guess: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Follows the weights down to the longest contexts: weight left, chance of a one so far, last estimate."""
+    for a, b, own, parent in reversed(levels):
+        if parent is not None:
+            left, mean, guess = left[parent], mean[parent], guess[parent]
+        guess = np.where(a + b > 0, (b + 0.5) / (a + b + 1), guess)
+        left, mean = left * (1 - own), mean + left * own * guess
+    return left, mean, guess
+
+
+def _decisions(code: np.ndarray, known: np.ndarray) -> Iterator[tuple[np.ndarray, tuple, list, np.ndarray]]:
+    """For each of the eight decisions: every run's bit and place among the longest contexts, and what ``_weigh`` gives up to ``CUT``."""
+    symbol = code & 255
+    for at in range(8):
+        bit = symbol >> (7 - at) & 1
+        key, place = np.unique(code >> 8 << 8 | 1 << at | symbol >> (8 - at), return_inverse=True)
+        a, b = np.bincount(place, known * (1 - bit), len(key)), np.bincount(place, known * bit, len(key))
+        top, levels = _weigh(key, a, b, None, DEPTH - CUT)
+        yield bit, top, levels, place
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted runs in pieces of about ``WEIGHED``, cut only between subtrees."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= WEIGHED:
+            table = pa.Table.from_batches(held)
+            tree = table["run"].to_numpy() >> 8 * (DEPTH + 1 - CUT)
+            cut = int(np.searchsorted(tree, tree[-1]))
+            if cut:
+                yield table.slice(0, cut)
+            held, size = table.slice(cut).combine_chunks().to_batches(), len(table) - cut
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def _weigh_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in _subtrees(batches):
+        for _, (key, a, b, mixed), *_ in _decisions(table["run"].to_numpy(), table["known"].to_numpy()):
+            above, place = np.unique(_shorter(key), return_inverse=True)
+            sums = (np.bincount(place, x, len(above)) for x in (a, b, mixed))
+            yield pa.RecordBatch.from_arrays([pa.array(above), *map(pa.array, sums)], ["key", "a", "b", "below"])
+
+
+def log_probabilities(runs: DataFrame) -> DataFrame:
+    """``(run, n, log10)``: the log-probability of each run's last byte after the others, learned from ``known``."""
+    dealt = runs.repartition(F.shiftright("run", 8 * (DEPTH + 1 - CUT))).sortWithinPartitions("run")
+    sums = (dealt.select("run", "known").mapInArrow(_weigh_subtrees, "key long, a double, b double, below double")
+            .groupBy("key").agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.sum("below").alias("below"))).toArrow()
+    order = np.argsort(sums["key"].to_numpy())
+    key, a, b, below = (sums[c].to_numpy()[order] for c in ("key", "a", "b", "below"))
+    (roots, *_), levels = _weigh(key, a, b, below, CUT - 1)
+    start = np.ones(len(roots))
+    upper = runs.sparkSession.sparkContext.broadcast((key, *_predict(levels, start, 0 * start, start / 2)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above, *state = upper.value
+        for table in _subtrees(batches):
+            code, logs = table["run"].to_numpy(), np.zeros(len(table))
+            for bit, (top, *_), own, place in _decisions(code, table["known"].to_numpy()):
+                at = np.searchsorted(above, _shorter(top))
+                one = np.clip(_predict(own, *(s[at] for s in state))[1][place], 1e-12, 1 - 1e-12)
+                logs += np.log10(np.where(bit, one, 1 - one))
+            yield from table.select(["run", "n"]).append_column("log10", pa.array(logs)).combine_chunks().to_batches()
+
+    return dealt.mapInArrow(run, "run long, n long, log10 double")
+
+
+class FrequentRuns:
+    """Log-probabilities of the commonest runs in a table with one place per hash; of runs that share one, the commonest stays."""
+
+    def __init__(self, code: np.ndarray, n: np.ndarray, log10: np.ndarray):
+        self.bits = max(1, (2 * len(code)).bit_length())
+        order = np.argsort(n, kind="stable")
+        at = self._place(code[order])
+        self.code, self.log10 = np.full(1 << self.bits, -1), np.zeros(1 << self.bits)
+        self.code[at], self.log10[at] = code[order], log10[order]
+
+    def _place(self, code: np.ndarray) -> np.ndarray:
+        return (code.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def score(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's log10 probability over the runs held here, all other runs, and how many of those each text has."""
+        code, ends = _runs(texts)
+        at = self._place(code)
+        held = self.code[at] == code
+        logs = np.concatenate([[0], np.cumsum(np.where(held, self.log10[at], 0))])[ends]
+        others = np.concatenate([[0], np.cumsum(~held)])[ends]
+        return np.diff(logs, prepend=0), code[~held], np.diff(others, prepend=0)
+
+
+def frequent_runs(logs: DataFrame, most: int = FREQUENT) -> FrequentRuns:
+    """At most ``most`` of the commonest runs of ``logs``."""
+    size = F.floor(4 * F.log2("n"))
+    least, room = float("inf"), most
+    for row in sorted(logs.groupBy(size.alias("size")).count().collect(), reverse=True):  # a few rows per doubling
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["size"]
+    found = logs.where(size >= least).toArrow()
+    return FrequentRuns(*(found[c].to_numpy() for c in ("run", "n", "log10")))

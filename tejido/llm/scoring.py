@@ -2,7 +2,7 @@
 
 The baseline needs each word's count in the training texts.  Words that make up at least ``1 / HOT_WORDS`` of all
 words are at most ``HOT_WORDS``, so their counts are sent to every task; only the rarer ones are joined
-through a shuffle.  So common words never move, and no join key is hot.
+through a shuffle.  So common words never move, and no join key is hot.  The model's table of byte runs is used in the same way.
 """
 
 from __future__ import annotations
@@ -48,16 +48,18 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("known").alias("known")))
 
 
-def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
+                    frequent: int = context_tree.FREQUENT) -> DataFrame:
     """Train on the rows where ``held_out`` is not true and score all rows.
 
     Returns ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)``.  Tokens are the words and one
     end per text; both scores are log10 probabilities.  Null texts are empty.  Repeated ids keep a row each.
+    ``frequent`` byte runs are looked up in memory and all others by a join; it does not change the scores.
     """
     plain = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
     split = plain.withColumn("train", ~F.col("held_out"))
-    tree = context_tree.train(split.where("train"))
+    runs = stored(context_tree.log_probabilities(stored(context_tree.count_runs(split), "runs")), "log-probabilities")
     words = stored(count_words(split), "words")
     total, known_words, all_words = words.agg(
         F.coalesce(F.sum("known"), F.lit(0)), F.count(F.when(F.col("known") > 0, 1)),
@@ -67,7 +69,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     hot = words.where(F.col("n") * HOT_WORDS >= all_words).select("word", "known").toArrow()
     scale = tokens + 0.5 * (distinct + 1)
     model = docs.sparkSession.sparkContext.broadcast(
-        (tree, dict(zip(hot["word"].to_pylist(), hot["known"].to_pylist(), strict=True))))
+        (context_tree.frequent_runs(runs, frequent), dict(zip(hot["word"].to_pylist(), hot["known"].to_pylist(), strict=True))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted, hot_counts = model.value
@@ -76,9 +78,10 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         end, row = float(np.log10((n_train + 0.5) / scale)), TaskContext.get().partitionId() << 33
         for batch in batches:
             out = []
-            score = np.zeros(len(batch))
-            for at, texts in context_tree.batches_of_texts(batch.column(1)):
-                score[at:at + len(texts)] = fitted.score(texts)
+            score, cuts, others = np.zeros(len(batch)), np.zeros(len(batch) + 1, np.int32), [np.zeros(0, np.int64)]
+            for at, texts in context_tree.batches_of_texts(batch.column(1), context_tree.SCORED):
+                score[at:at + len(texts)], more, cuts[at + 1:at + 1 + len(texts)] = fitted.score(texts)
+                others.append(more)
                 for text in texts:
                     own = (text or "").encode().lower().split()
                     found = list(map(logs.get, own))
@@ -89,18 +92,22 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(score),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum(cuts, dtype=np.int32)), pa.array(np.concatenate(others))),
                  *(pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, kinds))],
-                ["doc_id", "held_out", "score", "row", "n_tokens", "n_hot", "hot_score", "rare"])
+                ["doc_id", "held_out", "hot_runs", "runs", "row", "n_tokens", "n_hot", "hot_score", "rare"])
 
     kind = plain.schema["doc_id"].dataType.simpleString()
     scored = stored(plain.select("doc_id", "text", "held_out").mapInArrow(
-        run, f"doc_id {kind}, held_out boolean, score double, row long, n_tokens long, n_hot long, hot_score double, "
+        run, f"doc_id {kind}, held_out boolean, hot_runs double, runs array<long>, row long, n_tokens long, n_hot long, hot_score double, "
              "rare array<binary>"), "scored")
     rare = (scored.select("row", F.explode("rare").alias("own")).join(words, F.col("own") == F.col("word"))
             .groupBy(F.col("row").alias("of")).agg(
                 F.sum(F.log10((F.col("known") + 0.5) / F.lit(scale))).alias("rare_score"),
                 F.count(F.when(F.col("known") > 0, 1)).alias("n_rare")))
-    return scored.join(rare, scored["row"] == rare["of"], "left").select(
+    rest = (scored.select(F.col("row").alias("in"), F.explode("runs").alias("own")).join(runs, F.col("own") == F.col("run"))
+            .groupBy("in").agg(F.sum("log10").alias("rest")))
+    return scored.join(rare, scored["row"] == rare["of"], "left").join(rest, scored["row"] == rest["in"], "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_hot") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("hot_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("hot_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
+        (F.col("hot_runs") + F.coalesce("rest", F.lit(0.0))).alias("score"))

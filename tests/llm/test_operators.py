@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tejido.llm import (chat, context_tree, mixing, packing, quality, simhash, spots, surrogates, token_files, vector_forest)
+from tejido.llm import (chat, context_tree, mixing, packing, quality, scoring, simhash, spots, surrogates, token_files, vector_forest)
 from tejido.llm.shared import connected_components
 from tejido.llm.tokens import tokenizer_path
 from tejido.sources.tables import scratch_dir
@@ -107,12 +107,33 @@ def test_components_of_a_chain_and_a_hub(spark):
     assert {(r.node, r.component) for r in got} == {(i, 0) for i in range(61)} | {(i, 1000) for i in range(1000, 1200)}
 
 
-def test_context_tree_is_a_distribution_and_learns(docs, empty):
-    tree = context_tree.train(docs)
-    assert np.allclose((10.0 ** tree.log10[1:].astype(float)).sum(1), 1, atol=1e-4)
-    known, strange = tree.score([_text(99, 50), "zq xj qqk wvz " * 12])
-    assert known > strange and tree.score([None])[0] == tree.score([""])[0]
-    assert np.isclose(context_tree.train(empty).score([""])[0], 8 * np.log10(0.5), atol=1e-3)
+def _scores(spark, texts, frequent=context_tree.FREQUENT):
+    """Scores of (text, held out) rows in their order."""
+    table = spark.createDataFrame([(i, t, h) for i, (t, h) in enumerate(texts)], "doc_id long, text string, held boolean")
+    return [r.score for r in scoring.score_documents(table, F.col("held"), frequent=frequent).orderBy("doc_id").collect()]
+
+
+def test_context_tree_is_a_distribution_and_learns(spark, docs):
+    counts = context_tree.count_runs(docs.withColumn("train", F.lit(True)))
+    seen = {r.run: r.n for r in counts.collect()}
+    contexts = {c >> 8 for c in list(seen)[::40]} | {int.from_bytes(b"qzxjq", "big")}
+    runs = [(c << 8 | s, 1, 0) for c in contexts for s in range(256) if c << 8 | s not in seen]
+    logs = context_tree.log_probabilities(counts.union(spark.createDataFrame(runs, counts.schema))).toPandas()
+    sums = (10.0 ** logs.log10).groupby(logs.run // 256).sum()
+    assert np.allclose(sums[sorted(contexts)], 1, atol=1e-4)
+    train = [(r.text, False) for r in docs.collect()]
+    known, strange, null, blank = _scores(spark, [*train, (_text(99, 50), True), ("zq xj qqk wvz " * 12, True), (None, True), ("", True)])[-4:]
+    assert known > strange and null == blank
+    assert np.isclose(_scores(spark, [("", True)])[0], 8 * np.log10(0.5), atol=1e-3)
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    common = [(_text(i, 20000), False) for i in range(12)]  # over a million bytes
+    rare = "zyxwvut qponmlk " * 3
+    # about -19 when only contexts with a fixed share of all bytes count
+    assert _scores(spark, [*common, (rare * 4, False), (rare, True)])[-1] > -15
+    texts = [*common[:2], (rare, False), (rare, True), (None, True)]
+    assert np.allclose(_scores(spark, texts), _scores(spark, texts, frequent=5))
 
 
 def test_quality_separates_held_out_junk(spark, empty):
