@@ -4,7 +4,7 @@ Found are e-mail addresses, phone numbers, payment cards, national id and accoun
 passwords, and names after a title.  Each is put through a keyed permutation of the strings of its own format, so that
 
 - the same value gets the same surrogate in every document (references stay intact),
-- different values never share one (a permutation cannot merge them), and
+- different values never share one (a permutation cannot merge them), none is its own surrogate, and
 - lengths, letter cases, separators, scripts, check digits and name endings (which carry gender) stay as they were.
 
 A surrogate that happens to occur in the text already, or equals another found value, is permuted again.  Texts
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable
 
 import pandas as pd
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TITLES = {"Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Señor", "Señora", "Sr", "Sra", "Monsieur", "Madame", "Mme", "Г-н", "Г-жа"}
+#: Vowel signs and accents that stand as characters of their own within words.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0xFE30)) if unicodedata.category(c) in ("Mn", "Mc"))
 _KINDS = {
     "email": r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?<=password=)[^\s&;,]+|(?<=passwd=)[^\s&;,]+|(?<=secret=)[^\s&;,]+|(?<=token=)[^\s&;,]+|(?<=api_key=)[^\s&;,]+",
@@ -33,15 +36,31 @@ _KINDS = {
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
              r"|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?<=\b)(?:{'|'.join(sorted(TITLES, key=len, reverse=True))})\.? [^\W\d_a-z]\w+(?: [^\W\d_a-z]\w+)?",
+    "name": rf"(?<=\b)(?:{'|'.join(sorted(TITLES, key=len, reverse=True))})\.? [^\W\d_a-z][\w{_MARKS}]+(?: [^\W\d_a-z][\w{_MARKS}]+)?",
 }
 _FIND = re.compile("|".join(f"(?P<{k}>{p.replace(chr(92) + '1', '(?P=gap)').replace('([ -]?)', '(?P<gap>[ -]?)')})"
                             for k, p in _KINDS.items()))
 _WORTH_A_LOOK = re.compile(rf"[0-9@]|=\S|\b(?:{'|'.join(TITLES)})\b")
 #: Letters that stand for each other: vowels and consonants of a script, by case.
 _ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèêôöüä",
-              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
-_ALPHABET_OF = {c: a for a in _ALPHABETS for c in a}
+              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "ёйъьіїєґў", "ЁЙЪЫЬІЇЄҐЎ")
+
+
+def _alphabets() -> dict[str, str]:
+    """The alphabet of every letter and digit: one of ``_ALPHABETS``, or all others of its script, case and run of 256 characters."""
+    found = {c: a for a in _ALPHABETS for c in a}
+    groups: dict[tuple, list[str]] = {}
+    for c in map(chr, range(0x32400)):
+        kind = unicodedata.category(c)
+        if c not in found and (kind[0] == "L" or kind == "Nd"):
+            groups.setdefault((unicodedata.name(c, "").split(" ")[0], kind, ord(c) >> 8), []).append(c)
+    alone = [c for g in groups.values() if len(g) == 1 for c in g]
+    for group in ["".join(alone), *("".join(g) for g in groups.values() if len(g) > 1)]:
+        found.update(dict.fromkeys(group, group))
+    return found
+
+
+_ALPHABET_OF = _alphabets()
 
 
 def _number(key: bytes, *parts: object) -> int:
@@ -50,11 +69,19 @@ def _number(key: bytes, *parts: object) -> int:
 
 
 def _shuffle_number(value: int, low: int, high: int, key: bytes, tweak: str) -> int:
-    """A keyed permutation of ``0 .. low * high - 1`` by six Feistel steps on a quotient and a remainder."""
+    """A keyed permutation of ``0 .. low * high - 1`` that moves every number.
+
+    Six Feistel steps on a quotient and a remainder, a shift that is never zero, and the same steps back.
+    """
     a, b = divmod(value, low)
     for step in range(3):
         a = (a + _number(key, tweak, step, "a", b)) % high
         b = (b + _number(key, tweak, step, "b", a)) % low
+    size = low * high
+    a, b = divmod((a * low + b + 1 + _number(key, tweak, "shift") % (size - 1)) % size, low)
+    for step in (2, 1, 0):
+        b = (b - _number(key, tweak, step, "b", a)) % low
+        a = (a - _number(key, tweak, step, "a", b)) % high
     return a * low + b
 
 
@@ -113,9 +140,15 @@ def _phone(value: str, key: bytes) -> str:
     return country + permute(value[len(country):], key, "phone" + country)
 
 
+def _name_word(word: str, key: bytes) -> str:
+    # the last letter carries gender, but not in scripts that write syllables or whole words
+    end = word[-1] if len(word) > 2 and word[-1] < "\u3000" else ""
+    return permute(word[:len(word) - len(end)], key, "name" + end) + end
+
+
 def _name(value: str, key: bytes) -> str:
     title, _, own = value.partition(" ")
-    return " ".join([title, *(permute(part[:-1], key, "name" + part[-1]) + part[-1] for part in own.split(" "))])
+    return " ".join([title, *(_name_word(part, key) for part in own.split(" "))])
 
 
 _HEX = dict.fromkeys("0123456789abcdef", "0123456789abcdef")
@@ -139,11 +172,13 @@ def replace_private(text: str | None, key: bytes) -> tuple[str | None, list[str]
     values = {(kind, text[a:b]) for a, b, kind in found}
     new: dict[tuple[str, str], str] = {}
     for kind, value in sorted(values):
-        other = _SURROGATE[kind](value, key)
-        for _ in range(100):  # short strings may have no free surrogate
+        first = other = _SURROGATE[kind](value, key)
+        for _ in range(100):
             if other not in text and other not in new.values():
                 break
             other = _SURROGATE[kind](other, key)
+        else:
+            other = first  # short strings may have no free surrogate
         new[kind, value] = other
     parts, at = [], 0
     for a, b, kind in found:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 
 import numpy as np
@@ -197,6 +198,15 @@ def test_surrogates_keep_kind_identity_and_distinctness(docs):
     assert {r.doc_id: r.text for r in surrogates.with_surrogates(docs, "k").collect()} == plain
 
 
+@pytest.mark.parametrize("name", ["Παπαδόπουλος", "محمد", "王伟", "김민준", "Łukasz", "Ñu", "Դավիթ", "देवदत्त"])
+def test_names_of_every_script_change(name):
+    # made-up names
+    new, kinds = surrogates.replace_private(f"Mr {name}", b"k" * 32)
+    assert kinds == ["name"] and new != f"Mr {name}" and len(new) == len(name) + 3
+    assert all(unicodedata.name(a).split()[0] == unicodedata.name(b).split()[0] for a, b in zip(new[3:], name))
+    assert all(surrogates.permute(c, b"k" * 32, str(i)) != c for c in "7aé王" for i in range(200))
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((40, 16))
