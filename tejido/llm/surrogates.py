@@ -1,7 +1,7 @@
 """Replaces personal data and secrets with keyed surrogates of the same kind and format.
 
 Found are e-mail addresses, phone numbers, payment cards, national id and account numbers, IP addresses, access keys, tokens and
-passwords, and names after a title.  Each is put through a keyed permutation of the strings of its own format, so that
+passwords after their label, and names after a title with all other mentions of them in the text.  Each is put through a keyed permutation of the strings of its own format, so that
 
 - the same value gets the same surrogate in every document (references stay intact),
 - different values never share one (a permutation cannot merge them), none is its own surrogate, and
@@ -22,12 +22,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TITLES = {"Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Señor", "Señora", "Sr", "Sra", "Monsieur", "Madame", "Mme", "Г-н", "Г-жа"}
+TITLES = {"Mr", "Mrs", "Ms", "Miss", "Mx", "Dr", "Prof", "Professor", "Doctor", "Sir", "Lady", "Lord", "Rev",
+          "Herr", "Herrn", "Frau", "Doktor", "Señor", "Señora", "Señorita", "Sr", "Sra", "Srta", "Dra", "Don", "Doña", "Doctora",
+          "Profesor", "Profesora", "Monsieur", "Madame", "Mademoiselle", "Mme", "Mlle", "Docteur", "Professeur", "Signor", "Signora",
+          "Г-н", "Г-жа", "Господин", "Госпожа", "Доктор", "Профессор", "Κύριος", "Κυρία", "السيد", "السيدة", "الدكتور", "الدكتورة"}
 #: Vowel signs and accents that stand as characters of their own within words.
 _MARKS = "".join(c for c in map(chr, range(0x300, 0xFE30)) if unicodedata.category(c) in ("Mn", "Mc"))
+_PARTICLES = ("van", "von", "der", "den", "de", "del", "della", "di", "da", "du", "la", "el", "al", "bin", "ben")
+#: A word of a name: up to four characters where words are not set apart, else capitalised or of a script without cases.
+_NAME = rf"(?:[\u3400-\u9fff\uac00-\ud7a3]{{2,4}}|[^\W\d_a-z](?:['’][^\W\d_a-z])?[\w{_MARKS}]+(?:-[\w{_MARKS}]+)*)"
 _KINDS = {
     "email": r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?<=password=)[^\s&;,]+|(?<=passwd=)[^\s&;,]+|(?<=secret=)[^\s&;,]+|(?<=token=)[^\s&;,]+|(?<=api_key=)[^\s&;,]+",
+    "secret": r"""(?<=")[^"\n]*[^\W_][^"\n]*(?=")|(?<=')[^'\n]*[^\W_][^'\n]*(?=')|[^\s&;,"']*[^\W_][^\s&;,"']*""",
     "key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|\b(?:ghp|gho|sk|pk)[_-][A-Za-z0-9_-]{20,}",
     "hex": r"\b(?=[a-f]*[0-9])[0-9a-f]{32,}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
@@ -36,11 +42,17 @@ _KINDS = {
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
              r"|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?<=\b)(?:{'|'.join(sorted(TITLES, key=len, reverse=True))})\.? [^\W\d_a-z][\w{_MARKS}]+(?: [^\W\d_a-z][\w{_MARKS}]+)?",
+    "name": rf"{_NAME}(?:(?: [^\W\d_a-z]\.)?(?: (?:{'|'.join(_PARTICLES)}))* {_NAME})?",
 }
-_FIND = re.compile("|".join(f"(?P<{k}>{p.replace(chr(92) + '1', '(?P=gap)').replace('([ -]?)', '(?P<gap>[ -]?)')})"
+#: What stands before a value and is not part of it.
+_BEFORE = {
+    "secret": r"""(?i:password|passwd|passphrase|passcode|pwd|secret|token|(?:api|access|private|secret)[ _-]?key)["'`]?\s*(?:=>|:=|[:=])\s*["'`]?""",
+    "name": rf"\b(?:(?:{'|'.join(sorted(TITLES, key=len, reverse=True))})\.? )+",
+}
+_FIND = re.compile("|".join(f"{_BEFORE.get(k, '')}(?P<{k}>{p.replace(chr(92) + '1', '(?P=gap)').replace('([ -]?)', '(?P<gap>[ -]?)')})"
                             for k, p in _KINDS.items()))
-_WORTH_A_LOOK = re.compile(rf"[0-9@]|=\S|\b(?:{'|'.join(TITLES)})\b")
+_WORTH_A_LOOK = re.compile(rf"[0-9@:=]|\b(?:{'|'.join(TITLES)})\b")
+_WORD = re.compile(rf"[^\W\d_][\w{_MARKS}]+")
 #: Letters that stand for each other: vowels and consonants of a script, by case.
 _ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèêôöüä",
               "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "ёйъьіїєґў", "ЁЙЪЫЬІЇЄҐЎ")
@@ -140,36 +152,62 @@ def _phone(value: str, key: bytes) -> str:
     return country + permute(value[len(country):], key, "phone" + country)
 
 
-def _name_word(word: str, key: bytes) -> str:
+def _name(word: str, key: bytes) -> str:
     # the last letter carries gender, but not in scripts that write syllables or whole words
     end = word[-1] if len(word) > 2 and word[-1] < "\u3000" else ""
     return permute(word[:len(word) - len(end)], key, "name" + end) + end
 
 
-def _name(value: str, key: bytes) -> str:
-    title, _, own = value.partition(" ")
-    return " ".join([title, *(_name_word(part, key) for part in own.split(" "))])
-
-
 _HEX = dict.fromkeys("0123456789abcdef", "0123456789abcdef")
+_UPPER_HEX = dict.fromkeys("0123456789ABCDEF", "0123456789ABCDEF")
 _SURROGATE: dict[str, Callable[[str, bytes], str]] = {
     "email": _email, "ip": _ip, "card": _card, "phone": _phone, "name": _name,
     "hex": lambda v, key: permute(v, key, "hex", _HEX),
-    "secret": lambda v, key: permute(v, key, "secret", _HEX if set(v) <= set(_HEX) else _ALPHABET_OF),
+    "secret": lambda v, key: permute(v, key, "secret", next((h for h in (_HEX, _UPPER_HEX) if set(v) <= set(h)), _ALPHABET_OF)),
     "key": lambda v, key: v[:4] + permute(v[4:], key, "key" + v[:4]),
     "iban": lambda v, key: v[:2] + permute(v[2:], key, "iban" + v[:2]),
     "ssn": lambda v, key: permute(v, key, "ssn"),
 }
 
 
+def _kind(match: re.Match) -> str:
+    """The kind found; a labelled secret that has a format of its own is of that kind, as it is without its label."""
+    kind = "card" if match.lastgroup == "gap" else match.lastgroup
+    own = _FIND.fullmatch(match[kind]) if kind == "secret" else None
+    return _kind(own) if own and own.start(own.lastgroup) == 0 else kind
+
+
+def _words(name: str) -> list[str]:
+    return [w for w in _WORD.findall(name) if w not in _PARTICLES]
+
+
+def _found(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of all personal data and secrets, in order."""
+    found = [(*m.span("card" if m.lastgroup == "gap" else m.lastgroup), _kind(m)) for m in _FIND.finditer(text)]
+    again = {w for a, b, kind in found if kind == "name" for w in _words(text[a:b])}
+    # a secret that no ordinary word equals
+    again |= {text[a:b] for a, b, kind in found if kind == "secret" and b - a > 5 and re.search(r"\d", text[a:b])}
+    if not again:
+        return found
+    one = "|".join(re.escape(w) if w[0] >= "\u3000" else rf"(?<![\w{_MARKS}]){re.escape(w)}(?![\w{_MARKS}])"
+                   for w in sorted(again, key=lambda w: (-len(w), w)))
+    secrets = again - {w for a, b, kind in found if kind == "name" for w in _words(text[a:b])}
+    mention, out, at = re.compile(one), [], 0
+    for a, b, kind in [*found, (len(text), len(text), "")]:
+        out += [(*m.span(), "secret" if m[0] in secrets else "name") for m in mention.finditer(text, at, a)]
+        out.append((a, b, kind))
+        at = b
+    return out[:-1]
+
+
 def replace_private(text: str | None, key: bytes) -> tuple[str | None, list[str]]:
     """``text`` with surrogates, and the kind of each thing replaced, in order."""
     if not text or not _WORTH_A_LOOK.search(text):
         return text, []
-    found = [(m.start(), m.end(), m.lastgroup if m.lastgroup != "gap" else "card") for m in _FIND.finditer(text)]
+    found = _found(text)
     if not found:
         return text, []
-    values = {(kind, text[a:b]) for a, b, kind in found}
+    values = {(kind, v) for a, b, kind in found for v in (_words(text[a:b]) if kind == "name" else [text[a:b]])}
     new: dict[tuple[str, str], str] = {}
     for kind, value in sorted(values):
         first = other = _SURROGATE[kind](value, key)
@@ -182,7 +220,9 @@ def replace_private(text: str | None, key: bytes) -> tuple[str | None, list[str]
         new[kind, value] = other
     parts, at = [], 0
     for a, b, kind in found:
-        parts += (text[at:a], new[kind, text[a:b]])
+        own = text[a:b]
+        # each word of a name has its own surrogate, so that it can be mentioned alone
+        parts += (text[at:a], _WORD.sub(lambda m: new.get(("name", m[0]), m[0]), own) if kind == "name" else new[kind, own])
         at = b
     return "".join([*parts, text[at:]]), [kind for *_, kind in found]
 

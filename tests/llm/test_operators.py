@@ -207,6 +207,23 @@ def test_names_of_every_script_change(name):
     assert all(surrogates.permute(c, b"k" * 32, str(i)) != c for c in "7aé王" for i in range(200))
 
 
+@pytest.mark.parametrize("label", ["password: ", "Password=", 'TOKEN = "', "'api_key': '", "db_secret := "])
+def test_labelled_secrets_change(label):
+    # made-up secret
+    quote = label[-1] if label[-1] in "'\"" else ""
+    new, kinds = surrogates.replace_private(f"{label}Xk9fQz72Lm{quote} and Xk9fQz72Lm", b"k" * 32)
+    assert kinds == ["secret"] * 2 and "Xk9fQz72Lm" not in new and new.startswith(label)
+    assert new[len(label):len(label) + 10] == new[-10:]
+
+
+def test_all_mentions_of_a_name_change_alike():
+    # made-up names
+    new, kinds = surrogates.replace_private("Mrs Anna Miller met Prof. Dr. Otto Weber. Miller said: Weber, Millers", b"k" * 32)
+    words = new.replace(".", "").replace(",", "").replace(":", "").split()
+    assert kinds == ["name"] * 4 and words[2] == words[8] != "Miller" and words[7] == words[10] != "Weber"
+    assert words[0] == "Mrs" and words[4:6] == ["Prof", "Dr"] and words[11] == "Millers"
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((40, 16))
