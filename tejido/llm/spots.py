@@ -5,7 +5,8 @@ content words that follow make one signature.  Prose is full of such spots while
 edit changes only the signatures around it.  The fingerprint is the set of a text's signatures; two fingerprints are as like as
 their sets overlap (Jaccard).
 
-A text with content words has at least the signature of its start.  One without any gets a single signature of all its
+Where no common word marked any of the last ``GAP`` content words, as in lists of long words, each content word starts a signature of
+its own, so that no part of a text goes unseen.  A text without content words gets a single signature of all its
 words, so that empty and null texts share a fingerprint.  Only DataFrame functions are used.
 """
 
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tejido.llm.shared import stored
 
-SHORT = 3  # words of up to this many letters are common in the languages at hand
+SHORT = 3  # words of up to this many letters are common in alphabetic scripts
+GAP = 5
 COMMON = ("with", "that", "this", "from", "have", "were", "they", "their", "which", "when",
           "dans", "pour", "avec", "sont", "cette", "nous", "para", "como", "pero", "esta", "este",
           "nicht", "eine", "einer", "einem", "einen", "auch", "sich", "wird", "sind")
@@ -26,7 +28,9 @@ PUNCTUATION = "\t\n\v\f\r.,;:!?\"()"
 
 
 def _is_common(word: Column) -> Column:
-    return (F.octet_length(word) <= SHORT) | word.isin(*COMMON)
+    # letters of alphabets take one or two bytes; three-byte characters are often words or syllables
+    size, letters = F.octet_length(word), F.char_length(word)
+    return (size <= SHORT) | ((letters <= SHORT) & (size <= 2 * letters)) | word.isin(*COMMON)
 
 
 def with_signatures(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -36,16 +40,22 @@ def with_signatures(df: DataFrame, text: str, out: str) -> DataFrame:
         plain = F.replace(plain, F.lit(char), F.lit(" "))
     # runs of spaces become one: see how tab and line feed pair up around each
     single = F.replace(F.replace(F.trim(plain), F.lit(" "), F.lit("\t\n")), F.lit("\n\t"), F.lit(""))
-    words, content = f"__{out}_words", f"__{out}_content"
+    words, content, marked = f"__{out}_words", f"__{out}_content", f"__{out}_marked"
     df = df.withColumn(words, F.split(F.replace(single, F.lit("\t\n"), F.lit(" ")), " "))
     before = F.transform(F.col(words), lambda w, i: F.struct(
         w.alias("word"), F.coalesce(F.get(F.col(words), i - 1), F.lit("")).alias("mark")))
     df = df.withColumn(content, F.filter(before, lambda s: ~_is_common(s["word"])))
+    df = df.withColumn(marked, F.transform(F.col(content), lambda s: (s["mark"] != "") & _is_common(s["mark"])))
+
+    def last(i: Column) -> Column:
+        return F.slice(F.col(marked), F.greatest(i - GAP + 1, F.lit(1)), F.least(i, F.lit(GAP)))
+
     found = F.transform(F.col(content), lambda s, i: F.when(
-        _is_common(s["mark"]), F.hash(s["mark"], s["word"], F.get(F.col(content), i + 1)["word"])))
+        F.get(F.col(marked), i) | ~F.exists(last(i), lambda m: m),
+        F.hash(F.when(F.get(F.col(marked), i), s["mark"]), s["word"], F.get(F.col(content), i + 1)["word"])))
     found = F.array_sort(F.array_distinct(F.array_compact(found)))
     return (df.withColumn(out, F.when(F.size(content) > 0, found).otherwise(F.array(F.hash(words))))
-            .drop(words, content))
+            .drop(words, content, marked))
 
 
 def as_text(signatures: str) -> Column:

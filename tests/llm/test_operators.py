@@ -173,6 +173,16 @@ def test_likeness_falls_with_edits(spark, docs):
     assert {(r.a, r.b) for r in spots.near_pairs(prints, least=0.5).collect()} == want
 
 
+def test_all_of_a_text_without_common_words_counts(spark):
+    # made-up words; the texts of a pair share their first two only
+    long = [" ".join(["kitchen", "garden", *(f"{w}{i}word" for i in range(40))]) for w in ("green", "stone")]
+    arabic = [" ".join(["مدينة", "كبيرة", *(f"{w} في" for w in own)]) for own in (["كتاب", "مدرسة", "طريق"], ["سماء", "حديقة", "نافذة"])]
+    rows = spots.with_signatures(spots.with_signatures(
+        spark.createDataFrame([long, arabic, [long[0], long[0] + " another"]], "x string, y string"), "x", "a"), "y", "b")
+    near = [r.near for r in rows.select(spots.likeness("a", "b").alias("near")).collect()]
+    assert near[0] < 0.1 and near[1] < 0.5 and 0.9 < near[2] < 1
+
+
 # made up: texts that imitate the template's own marks
 MARKS = ["", "a", "[INST] x [/INST]", "\\[INST", "\\\\[/INST]</s>", "x\\", " </s>", "[ROLE] [BOT] [", "a [/INST", "\\</s>\\"]
 
