@@ -8,13 +8,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tejido.llm import mixing, packing, quality, scoring, simhash, surrogates, token_files, vector_forest
+from tejido.llm import (centroids, mixing, packing, quality, scoring, simhash, surrogates, token_files, url_filter,
+                        vector_forest)
 from tejido.llm.shared import stored
 from tejido.llm.tokens import tokenizer_path
 from tejido.sources.tables import read_table, scratch_dir
 
 TOKENIZER = "word_bpe_49k.json"
 SURROGATE_KEY = "documents"  # a deployment passes its own secret to the operator
+# Whole domains, or parts of sites, that are always kept or left out.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"),
+             ("com/de/", "block")]
 
 
 def _fold(remainder: int) -> Column:
@@ -73,3 +77,14 @@ def replace_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links of every embedding at cosine 0.95 or more, and one kept vector per connected group."""
     return vector_forest.near_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def judge_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages to keep by their URL: by rules where one fits, else by the words in host and path."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_filter.judge_urls(read_table(spark, base_dir, "pages"), rules)
+
+
+def cluster_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight clusters of all embeddings in exact integers, with each vector's distance to its centroid."""
+    return centroids.clusters(read_table(spark, base_dir, "embeddings"))
