@@ -25,8 +25,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return simhash.one_per_group(docs, simhash.simhash_groups(docs, shingle=3, max_bits=3))
+    """Keeps one document of each group of near copies; rows are numbered first, as ids may be null or repeated."""
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.simhash_groups(rows, shingle=3, max_bits=3, id_col="__row")
+    return simhash.one_per_group(rows, groups, "__row").drop("__row")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

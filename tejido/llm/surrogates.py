@@ -32,15 +32,17 @@ _PARTICLES = ("van", "von", "der", "den", "de", "del", "della", "di", "da", "du"
 #: A word of a name: up to four characters where words are not set apart, else capitalised or of a script without cases.
 _NAME = rf"(?:[\u3400-\u9fff\uac00-\ud7a3]{{2,4}}|[^\W\d_a-z](?:['’][^\W\d_a-z])?[\w{_MARKS}]+(?:-[\w{_MARKS}]+)*)"
 _KINDS = {
-    "email": r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"""(?<=")[^"\n]*[^\W_][^"\n]*(?=")|(?<=')[^'\n]*[^\W_][^'\n]*(?=')|[^\s&;,"']*[^\W_][^\s&;,"']*""",
+    "email": r"(?<![\w.+%-])[\w.+%-]++@[\w-]+(?:\.[\w-]+)+",
+    # between quotes anything, else what no word or piece of code looks like: six characters or more, with a digit
+    "secret": r"""(?<=")(?:[^\w"\n]|_)*+[^\W_][^"\n]*+(?=")|(?<=')(?:[^\w'\n]|_)*+[^\W_][^'\n]*+(?=')"""
+              r"""|(?<!["'])(?=[^\s\d&;,"'()\[\]{}]*+\d)[^\s&;,"'()\[\]{}]{6,}+(?![(\[])""",
     "key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|\b(?:ghp|gho|sk|pk)[_-][A-Za-z0-9_-]{20,}",
     "hex": r"\b(?=[a-f]*[0-9])[0-9a-f]{32,}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\d-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\d-])",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
-             r"|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
+             r"|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])|(?<![\d.-])0\d(?:[ .]\d\d){4}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "name": rf"{_NAME}(?:(?: [^\W\d_a-z]\.)?(?: (?:{'|'.join(_PARTICLES)}))* {_NAME})?",
 }
@@ -97,25 +99,46 @@ def _shuffle_number(value: int, low: int, high: int, key: bytes, tweak: str) ->
     return a * low + b
 
 
+def _moved(own: list[int], sign: int, base: int, key: bytes, tweak: str, *parts: object) -> list[int]:
+    """``own`` with a keyed number added to each of its numbers, or taken off, modulo ``base``."""
+    data = "\x1f".join([tweak, *map(str, parts)]).encode("utf-8", "surrogatepass")
+    stream = memoryview(hashlib.shake_256(key + data).digest(4 * len(own))).cast("I")
+    return [(x + sign * y) % base for x, y in zip(own, stream)]
+
+
+def _shuffle_places(value: list[int], base: int, key: bytes, tweak: str) -> list[int]:
+    """A keyed permutation of all lists of ``len(value)`` numbers below ``base`` that moves every list.
+
+    Four Feistel steps between two halves, a shift that always moves the first place, and the same steps back.
+    """
+    half = len(value) // 2
+    a, b = value[:half], value[half:]
+    for step in range(2):
+        a = _moved(a, 1, base, key, tweak, step, "a", b)
+        b = _moved(b, 1, base, key, tweak, step, "b", a)
+    first, *others = a + b
+    (shift,) = _moved([0], 1, base - 1, key, tweak, "first")
+    value = [(first + 1 + shift) % base, *_moved(others, 1, base, key, tweak, "others")]
+    a, b = value[:half], value[half:]
+    for step in (1, 0):
+        b = _moved(b, -1, base, key, tweak, step, "b", a)
+        a = _moved(a, -1, base, key, tweak, step, "a", b)
+    return a + b
+
+
 def permute(text: str, key: bytes, tweak: str, alphabets: dict[str, str] = _ALPHABET_OF) -> str:
     """``text`` with the letters and digits of each alphabet replaced; everything else and all places stay."""
-    chars = list(text)
-    places: dict[str, list[int]] = {}
-    for i, c in enumerate(chars):
-        if c in alphabets:
-            places.setdefault(alphabets[c], []).append(i)
-    form = "".join(str(list(places).index(alphabets[c])) if c in alphabets else c for c in chars)
-    for alphabet, at in places.items():
-        base, n = len(alphabet), len(at)
-        others = "".join(c for c in chars if alphabets.get(c) != alphabet)
-        value = 0
-        for i in at:
-            value = value * base + alphabet.index(chars[i])
-        value = _shuffle_number(value, base ** (n // 2), base ** (n - n // 2), key, f"{tweak}{form}{others}")
-        for i in reversed(at):
-            value, digit = divmod(value, base)
-            chars[i] = alphabet[digit]
-    return "".join(chars)
+    own = [alphabets.get(c) for c in text]
+    parts = {a: "".join(c for c, of in zip(text, own) if of == a) for a in dict.fromkeys(own) if a}
+    number = {a: chr(i) for i, a in enumerate(parts)}
+    form = "".join(number[a] if a else c for c, a in zip(text, own))
+    for alphabet, part in parts.items():
+        place = {c: i for i, c in enumerate(alphabet)}
+        others = "\x1f".join(p for a, p in parts.items() if a != alphabet)
+        value = _shuffle_places([place[c] for c in part], len(alphabet), key, f"{tweak}\x1f{form}\x1f{others}")
+        parts[alphabet] = "".join(map(alphabet.__getitem__, value))
+    rest = {a: iter(part) for a, part in parts.items()}
+    return "".join(next(rest[a]) if a else c for c, a in zip(text, own))
 
 
 def _luhn(digits: str) -> int:
@@ -148,7 +171,7 @@ def _ip(value: str, key: bytes) -> str:
 
 
 def _phone(value: str, key: bytes) -> str:
-    country = re.match(r"(?:\+\d{1,3}(?=[ .(-]))?\D*", value)[0]
+    country = re.match(r"(?:\+\d{1,3}(?=[ .(-])|0(?=\d[ .]))?\D*", value)[0]
     return country + permute(value[len(country):], key, "phone" + country)
 
 
@@ -163,7 +186,7 @@ _UPPER_HEX = dict.fromkeys("0123456789ABCDEF", "0123456789ABCDEF")
 _SURROGATE: dict[str, Callable[[str, bytes], str]] = {
     "email": _email, "ip": _ip, "card": _card, "phone": _phone, "name": _name,
     "hex": lambda v, key: permute(v, key, "hex", _HEX),
-    "secret": lambda v, key: permute(v, key, "secret", next((h for h in (_HEX, _UPPER_HEX) if set(v) <= set(h)), _ALPHABET_OF)),
+    "secret": lambda v, key: permute(v, key, "secret", next((h for h in (_HEX, _UPPER_HEX) if not v.isdigit() and set(v) <= set(h)), _ALPHABET_OF)),
     "key": lambda v, key: v[:4] + permute(v[4:], key, "key" + v[:4]),
     "iban": lambda v, key: v[:2] + permute(v[2:], key, "iban" + v[:2]),
     "ssn": lambda v, key: permute(v, key, "ssn"),
