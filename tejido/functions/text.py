@@ -43,20 +43,15 @@ def is_blank_or_space(c) -> Column:
     return c.isNull() | (strip(c) == "")
 
 
-def blank_to_null(c) -> Column:
-    c = _col(c)
-    return F.when(c != "", c)
-
-
 @lru_cache(maxsize=1)
-def _fold_table() -> tuple[str, str]:
-    """Characters whose canonical decomposition is one base letter plus combining marks.
+def _fold_table() -> tuple[str, str, dict[str, str]]:
+    """What is left of each character after decomposition and removal of its marks.
 
-    Generated from the Unicode database over all code points, so the table follows the
-    standard instead of a hand list.  Marks that arrive already
-    decomposed are removed separately by the \\p{Mn} pass in :func:`fold`.
+    Characters that become one letter come as two texts for a translation, the few that become several as a map.
+    Generated from the Unicode database over all code points, so the table follows the standard instead of a hand list.
+    Korean syllables follow a rule of their own, see :func:`_letters_of_syllable`.
     """
-    src, dst = [], []
+    src, dst, several = [], [], {}
     for ch in map(chr, range(0x00C0, 0x110000)):
         if unicodedata.decomposition(ch)[:1] in ("", "<"):  # none, or a compatibility form, which NFD leaves alone
             continue
@@ -64,7 +59,18 @@ def _fold_table() -> tuple[str, str]:
         if len(base) == 1 and base != ch:
             src.append(ch)
             dst.append(base)
-    return "".join(src), "".join(dst)
+        elif len(base) > 1:
+            several[ch] = base
+    return "".join(src), "".join(dst), several
+
+
+def _letters_of_syllable(syllable: Column) -> Column:
+    """The two or three letters of a Korean syllable: 19 initials, 21 vowels and 27 endings in the standard's order."""
+    number = F.ascii(syllable) - 0xAC00
+    initials, vowels, endings = ("".join(chr(start + i) for i in range(n)) for start, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
+    return F.concat(F.substring(F.lit(initials), F.floor(number / 588).cast("int") + 1, 1),
+                    F.substring(F.lit(vowels), F.floor(number % 588 / 28).cast("int") + 1, 1),
+                    F.when(number % 28 > 0, F.substring(F.lit(endings), number % 28, 1)).otherwise(""))
 
 
 def fold(c) -> Column:
@@ -72,9 +78,13 @@ def fold(c) -> Column:
 
     Null gives ''.  Folding is idempotent.
     """
-    src, dst = _fold_table()
-    no_marks = F.regexp_replace(F.translate(_col(c), src, dst), r"\p{Mn}", "")
-    return F.coalesce(strip(F.lower(no_marks)), F.lit(""))
+    src, dst, several = _fold_table()
+    text = F.translate(_col(c), src, dst)
+    letters = F.create_map(*[F.lit(x) for pair in several.items() for x in pair])
+    spelled = F.array_join(F.transform(F.split(text, ""), lambda x: F.when(x.between("\uac00", "\ud7a3"), _letters_of_syllable(x))
+                                       .otherwise(F.coalesce(F.try_element_at(letters, x), x))), "")
+    text = F.when(text.rlike(f"[\uac00-\ud7a3{''.join(several)}]"), spelled).otherwise(text)
+    return F.coalesce(strip(F.lower(F.regexp_replace(text, r"\p{Mn}", ""))), F.lit(""))
 
 
 def title_case(c) -> Column:

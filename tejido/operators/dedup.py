@@ -32,17 +32,18 @@ def blank_equal_key(cols) -> list[Column]:
 
 
 def keep_first(df: DataFrame, keys, order_col: str = "row_no") -> DataFrame:
-    """One row per key (null equal to ''): the row with the smallest ``order_col``.
+    """One row per key (null equal to ''): the row with the smallest ``order_col``, which is unique.
 
+    Only keys held by several rows meet the table again, so whole rows are never sorted or grouped.
     Keys absent from the frame are ignored; with none present the frame is returned as is.
     """
     keys = [k for k in keys if k in df.columns]
     if not keys:
         return df
-    cols = [c for c in df.columns if c != order_col]
-    best = F.min(F.struct(F.col(order_col), *[F.col(c) for c in cols])).alias("__best")
-    return (df.groupBy(*blank_equal_key(keys)).agg(best)
-            .select(*[F.col(f"__best.{c}").alias(c) for c in [order_col] + cols])
+    repeated = (df.groupBy(*blank_equal_key(keys)).agg(F.min(order_col).alias("__first"), F.count(F.lit(1)).alias("__n"))
+                .filter("__n > 1").drop("__n"))
+    same = [F.coalesce(F.col(k), F.lit("")) == F.col(f"__k{i}") for i, k in enumerate(keys)]
+    return (df.join(repeated, same, "left").filter(F.col("__first").isNull() | (F.col("__first") == F.col(order_col)))
             .select(*df.columns))
 
 

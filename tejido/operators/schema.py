@@ -95,6 +95,20 @@ def canonical_order(layouts: list[TabLayout], sheet_order: list[str] | None = No
     return names
 
 
+# Rows of a tab are ordered after all rows of the tabs before it, in one long key.
+_TAB_SHIFT = 1 << 42
+
+
+def tab_order(tabs: list[str], first: tuple[str, ...] | list[str] = (), tab_col: str = "sheet", row_col: str = "row_no") -> Column:
+    """One long ordering key: each tab's own rank in the high bits, the row number below.
+
+    Tabs go as in ``first``, all others of ``tabs`` after them by name.
+    """
+    ranked = [*first, *sorted(set(tabs) - set(first))]
+    rank = F.array_position(F.array(*map(F.lit, ranked)), F.col(tab_col)) - 1
+    return rank * F.lit(_TAB_SHIFT) + F.col(row_col)
+
+
 def _ordered_layouts(layouts: list[TabLayout], sheet_order: list[str] | None) -> list[TabLayout]:
     if not sheet_order:
         return layouts
@@ -150,10 +164,8 @@ def ingest_form_tabs(sheet_rows: DataFrame, aliases: DataFrame, sheet_order: lis
 
     cols = [per_sheet(lambda lay, n=n: _merged(lay.columns[n], skip_empty, pad_missing)
                       if n in lay.columns else None).alias(n) for n in names]
-    # a row is empty when every header-positioned cell is '' or null
-    nonempty = per_sheet(lambda lay: F.greatest(*[F.coalesce(F.nullif(_cell(p, False), F.lit("")).isNotNull(),
-                                                             F.lit(False))
-                                                  for ps in lay.columns.values() for p in ps], F.lit(False)))
+    # content counts wherever it stands, also under a blank header or past its end
+    nonempty = F.exists("cells", lambda cell: cell.isNotNull() & (cell != ""))
     return (data.filter(nonempty)
             .select("sheet", "row_no", *cols, F.col("sheet").alias(SOURCE_COL)))
 
@@ -212,14 +224,6 @@ def conform_columns(df: DataFrame, expected: list[str], required: list[str]) ->
     return df.sparkSession.createDataFrame(rows, "column string, present boolean, required boolean")
 
 
-def split_complete(df: DataFrame, required: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows whose required columns are all non-blank, and the rest."""
-    cond = F.lit(True)
-    for c in required:
-        cond = cond & ~is_blank(c)
-    return df.filter(cond), df.filter(~cond)
-
-
 def complete_flag(required: list[str]) -> Column:
     cond = F.lit(True)
     for c in required:

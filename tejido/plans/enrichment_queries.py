@@ -16,7 +16,8 @@ from tejido.operators.dedup import complete_rows_dedup
 from tejido.functions.hashing import content_hash_id
 from tejido.operators.schema import barrio_from_code
 from tejido.plans.tab_queries import ingested
-from tejido.sources.tables import published, read_table
+from tejido.sources.dictionaries import publish_dictionary, read_dictionary
+from tejido.sources.tables import published, read_table, scratch_dir
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -395,3 +396,10 @@ def dictionary_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(*[F.col(c).cast("long").alias(c) for c in
                         ["n_upz_entries", "n_zone_entries", "n_upz", "n_zones", "n_names", "n_multi_upz",
                          "n_multi_zone", "n_keys"]])
+
+
+def publish_barrio_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saves the barrio dictionary as one JSON document and returns what a reader finds in it."""
+    path = f"{scratch_dir(spark, 'dictionary')}/barrios.json"
+    publish_dictionary(read_table(spark, base_dir, "memberships"), path)
+    return read_dictionary(spark, path)

@@ -20,15 +20,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tejido.functions.dates import parse_date, parse_timestamp
-from tejido.functions.hashing import row_hash_id
 from tejido.functions.text import canonical_zone_label
 from tejido.operators import dedup, dimensions, hierarchy, imputation, matching, quality, reshape
-from tejido.operators.ordering import add_ordinal, first_seen_keys
-from tejido.operators.schema import barrio_from_code, tabs_without_header
+from tejido.operators.schema import tabs_without_header
 from tejido.plans import enrichment_queries as enrich
+from tejido.plans import star
 from tejido.plans import tab_queries as tabs
 from tejido.sources.files import write_table
+from tejido.sources.releases import read_release
 from tejido.sources.tables import read_table, scratch_dir
 
 # Strategy dimension: code, name and description.
@@ -36,14 +35,6 @@ STRATEGIES = [(1, "Seguridad", "Prevención del delito y cuidado del espacio pú
               (2, "Convivencia", "Trato entre vecinos y manejo de conflictos"),
               (3, "Justicia", "Orientación jurídica y rutas de atención")]
 
-# Simple dimensions of the star job: (source column, key column, dimension name, excluded values).
-STAR_DIMENSIONS = [("UPZ_Enriquecida", "upz_id", "dim_upz", ()),
-                   ("Zona_Enriquecida", "zona_id", "dim_zonas", ()),
-                   ("Estrategia", "estrategia_id", "dim_estrategias", ()),
-                   ("Enfoque_Actividad", "enfoque_id", "dim_enfoques", ()),
-                   ("Estado", "estado_id", "dim_estados", ()),
-                   ("Responsable_Principal", "area_id", "dim_areas", ("No especificado",))]
-
 
 def _publish(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` under ``root/name`` (overwrite) and return it read back."""
@@ -53,38 +44,32 @@ def _publish(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> DataF
 # --------------------------------------------------------------------------- current job
 def star_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated, enriched activity rows with ``ID_Actividad`` and an ``__ord`` column."""
-    df = tabs.filled_form(spark, base_dir).withColumn("__ord", tabs.tab_order())
-    df = dedup.keep_first(df, dedup.FIRST_SUBMISSION_KEY, order_col="__ord")
-    df = barrio_from_code(df, out="Barrio_Extraido")
-    positioned = add_ordinal(df, "__ord", "__p", start=0)
-    return positioned.withColumn("ID_Actividad", row_hash_id(F.col("__p"), df.columns)).drop("__p")
+    return star.activity_rows(read_table(spark, base_dir, "sheet_rows"), read_table(spark, base_dir, "header_aliases"))
+
+
+def _published_star(spark: SparkSession, base_dir: str) -> str:
+    """Publishes the star of all tabs, with a report of tabs without a header beside it; returns its folder."""
+    root = scratch_dir(spark, "star")
+    rows, aliases = read_table(spark, base_dir, "sheet_rows"), read_table(spark, base_dir, "header_aliases")
+    _publish(tabs_without_header(rows, tabs.tab_layouts(spark, base_dir)), root, "tabs_without_header")
+    star.publish_star(spark, rows, aliases, root, run=1)
+    return root
 
 
 def form_tabs_to_star(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole current job; returns the published fact with typed dates, a date key and seven surrogate keys."""
-    root = scratch_dir(spark, "star")
-    _publish(tabs_without_header(read_table(spark, base_dir, "sheet_rows"), tabs.tab_layouts(spark, base_dir)),
-             root, "tabs_without_header")
-    base = _publish(star_fact(spark, base_dir), root, "activities_enriched")
-    # all simple dimensions come from one aggregate over the fact, then are published apart
-    specs = [(name, col, exclude) for col, _, name, exclude in STAR_DIMENSIONS]
-    all_dims = _publish(dimensions.simple_dimensions(base, specs, order_col="__ord"), root, "dimension_values")
-    fact = base
-    for col, id_col, name, _ in STAR_DIMENSIONS:
-        dim = _publish(all_dims.filter(F.col("dimension") == name)
-                       .select(F.col("id").alias(id_col), F.col("value").alias(col)), root, name)
-        fact = dimensions.attach_key(fact, dim, col, col, id_col)
-    pairs = base.select(F.col("Barrio_Extraido"), F.col("UPZ_Enriquecida"), "__ord").filter(
-        ~F.col("Barrio_Extraido").isin("", "Sin barrio"))
-    barrios = _publish(first_seen_keys(pairs, ["Barrio_Extraido", "UPZ_Enriquecida"], "__ord", "barrio_id")
-                       .select("barrio_id", "Barrio_Extraido", "UPZ_Enriquecida"), root, "dim_barrios")
-    fact = fact.join(barrios, ["Barrio_Extraido", "UPZ_Enriquecida"], "left")
-    _publish(reshape.unpivot_lines(base, order_col="__ord"), root, "Dim_Lineas_Estrategicas")
-    _publish(dimensions.date_dimension(base), root, "dim_fecha")
-    fact = (fact.withColumn("Marca_Temporal", parse_timestamp("Marca_Temporal"))
-            .withColumn("Fecha_Actividad", parse_date("Fecha_Actividad"))
-            .withColumn("ID_Fecha", F.date_format("Fecha_Actividad", "yyyyMMdd").cast("int")))
-    return _publish(fact.drop("__ord"), root, "fact_actividades")
+    return read_release(spark, _published_star(spark, base_dir), "fact")
+
+
+def star_fact_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates and keys of the published fact, after a check that every key has one row in its dimension."""
+    root = _published_star(spark, base_dir)
+    broken = star.orphan_keys(spark, root).where("n_orphans > 0 or n_repeated > 0").collect()
+    if broken:
+        raise ValueError(f"keys without their dimension row: {broken}")
+    return read_release(spark, root, "fact").select(
+        "sheet", "row_no", "Marca_Temporal", "Fecha_Actividad", "Fecha_Cancelacion", "ID_Fecha",
+        *[id_col for _, id_col, _ in star.DIMENSIONS.values()])
 
 
 def activities_per_upz_strategy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,7 +191,7 @@ def check_model_links(spark: SparkSession, base_dir: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts per stage from raw tabs and export through dedup to the audit outputs."""
     rows = read_table(spark, base_dir, "sheet_rows")
-    ingested = tabs.ingested(spark, base_dir).withColumn("__ord", tabs.tab_order())
+    ingested = tabs.numbered(spark, base_dir)
     deduped = dedup.keep_first(ingested, dedup.FIRST_SUBMISSION_KEY, order_col="__ord")
     export = read_table(spark, base_dir, "activity_export")
     stages = [("sheet_rows", rows.filter(F.col("row_no") != 0)), ("ingested", ingested), ("dedup_first", deduped),

@@ -6,7 +6,7 @@ cmap AS (SELECT hdr.sheet, hdr.pos, coalesce(al.canonical, hdr.h) AS canonical F
   WHERE coalesce(al.canonical, hdr.h) <> ''),
 data AS (SELECT sheet, row_no, cells FROM sheet_rows WHERE row_no <> 0 AND sheet IN (SELECT sheet FROM hdr)),
 cellv AS (SELECT d.sheet, d.row_no, m.canonical, m.pos, d.cells[m.pos] AS cell FROM data d JOIN cmap m ON d.sheet = m.sheet),
-kept AS (SELECT sheet, row_no FROM cellv GROUP BY 1, 2 HAVING count_if(cell IS NOT NULL AND cell <> '') > 0),
+kept AS (SELECT sheet, row_no FROM data WHERE len(list_filter(cells, lambda c: c <> '')) > 0),
 padded AS (
   SELECT c.sheet, c.row_no, c.canonical, coalesce(arg_min(c.cell, c.pos) FILTER (WHERE c.cell <> ''), '') AS v
   FROM cellv c JOIN kept k ON c.sheet = k.sheet AND c.row_no = k.row_no GROUP BY 1, 2, 3),

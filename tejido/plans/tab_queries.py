@@ -7,25 +7,17 @@ from pyspark.sql import functions as F
 
 from tejido.functions.text import strip
 from tejido.operators.ordering import first_seen_keys
-from tejido.operators.schema import barrio_from_code, derive_stripped, fill_defaults, ingest_form_tabs, read_layouts
+from tejido.operators.schema import (barrio_from_code, derive_stripped, fill_defaults, ingest_form_tabs, read_layouts,
+                                     tab_order)
+from tejido.plans.star import FORM_ORDER
 from tejido.sources.tables import read_table
 
-SHEET_ORDER = ["Formulario 1", "Formulario 2"]
-# Rows of tab 2 are ordered after all of tab 1 in a single long key.
-_SHEET_SHIFT = 1 << 42
+SHEET_ORDER = list(FORM_ORDER)
 
-
-def sheet_rank(col: str = "sheet"):
-    """0 for the first tab, 1 for the second, 2 for any other tab name."""
-    expr = None
-    for i, s in enumerate(SHEET_ORDER):
-        expr = F.when(F.col(col) == s, F.lit(i)) if expr is None else expr.when(F.col(col) == s, F.lit(i))
-    return expr.otherwise(F.lit(len(SHEET_ORDER)))
-
-
-def tab_order(col_sheet: str = "sheet", col_row: str = "row_no"):
-    """One long ordering key: tab rank in the high bits, row number below."""
-    return sheet_rank(col_sheet).cast("long") * F.lit(_SHEET_SHIFT) + F.col(col_row)
+def numbered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ingested rows with ``__ord``, their place over all tabs."""
+    tabs = [layout.sheet for layout in tab_layouts(spark, base_dir)]
+    return ingested(spark, base_dir).withColumn("__ord", tab_order(tabs, SHEET_ORDER))
 
 
 def ingested(spark: SparkSession, base_dir: str, **kwargs) -> DataFrame:
@@ -63,9 +55,8 @@ def barrio_from_upz_column(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def barrio_upz_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct (barrio, UPZ) pairs chosen in the form, keyed by first appearance."""
-    df = barrio_from_code(ingested(spark, base_dir), out="__b")
-    pairs = (df.select(strip("__b").alias("Barrio_Extraido"), strip("UPZ").alias("UPZ_Enriquecida"),
-                       tab_order().alias("__ord"))
+    df = barrio_from_code(numbered(spark, base_dir), out="__b")
+    pairs = (df.select(strip("__b").alias("Barrio_Extraido"), strip("UPZ").alias("UPZ_Enriquecida"), "__ord")
              .filter(~F.col("Barrio_Extraido").isin("", "Sin barrio")))
     return first_seen_keys(pairs, ["Barrio_Extraido", "UPZ_Enriquecida"], "__ord", "barrio_id").select(
         "barrio_id", "Barrio_Extraido", "UPZ_Enriquecida")

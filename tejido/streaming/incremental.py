@@ -8,14 +8,20 @@ checkpoint records which files were consumed.  Together this gives exactly-once
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tejido.functions.dates import parse_timestamp
 from tejido.functions.hashing import content_hash_id
 from tejido.operators import dedup, matching
-from tejido.operators.lookups import collect_rules
-from tejido.operators.schema import TabLayout, canonical_order, ingest_form_tabs
+from tejido.operators.schema import ingest_form_tabs, read_layouts, tab_order
+from tejido.sources.tables import published
+
+PARTS = 64  # of the upserted table
+_DONE = "COMPLETE"
+VERSION = "id string, v struct<has: boolean, ts: timestamp_ntz, row_no: bigint, Marca_Temporal: string>, n_versions bigint"
 
 SHEET_ROWS_SCHEMA = "row_id bigint, sheet string, row_no bigint, cells array<string>"
 
@@ -24,18 +30,7 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def _read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(root)
-
-
 # --------------------------------------------------------------------------- tab ingest
-def _layouts_from_rows(rows) -> list[TabLayout]:
-    return [TabLayout(r["sheet"], {c: list(p) for c, p in r["columns"].items()}) for r in rows]
-
-
 def run_form_ingest(spark: SparkSession, landing: str, state_dir: str, aliases: DataFrame,
                     sheet_order: list[str], files_per_batch: int = 1) -> None:
     """Process every file landed so far, then stop; a later call resumes where it left off.
@@ -44,23 +39,12 @@ def run_form_ingest(spark: SparkSession, landing: str, state_dir: str, aliases:
     mapped with every header seen so far and written to ``state_dir/rows``.  A data row
     whose tab header has not arrived yet fails the batch rather than being dropped.
     """
-    rules = collect_rules(aliases.select("header", "canonical"), ["header"])
-    alias_map = {r["header"].strip(): r["canonical"] for r in rules}
-
     def process(batch: DataFrame, batch_id: int) -> None:
         batch_spark = batch.sparkSession
         headers = batch.filter(F.col("row_no") == 0).select("sheet", "cells")
         headers.write.mode("overwrite").parquet(_batch_path(f"{state_dir}/headers", batch_id))
-        known = batch_spark.read.parquet(f"{state_dir}/headers").select("sheet", "cells").collect()
-        layouts = []
-        for h in known:
-            columns: dict[str, list[int]] = {}
-            for pos, text in enumerate(h["cells"] or [], start=1):
-                name = (text or "").strip()
-                canonical = alias_map.get(name, name)
-                if canonical:
-                    columns.setdefault(canonical, []).append(pos)
-            layouts.append(TabLayout(h["sheet"], columns))
+        known = batch_spark.read.parquet(f"{state_dir}/headers").withColumn("row_no", F.lit(0))
+        layouts = read_layouts(known, aliases)
         data = batch.filter(F.col("row_no") != 0)
         sheets = {lay.sheet for lay in layouts}
         orphans = data.filter(~F.col("sheet").isin(*sheets)).limit(1).count() if sheets else data.limit(1).count()
@@ -82,11 +66,8 @@ def run_form_ingest(spark: SparkSession, landing: str, state_dir: str, aliases:
 def read_form_table(spark: SparkSession, state_dir: str, sheet_order: list[str]) -> DataFrame:
     """The ingested rows so far, first submission per (timestamp, submitter, activity)."""
     rows = spark.read.option("mergeSchema", "true").parquet(f"{state_dir}/rows").drop("batch_id")
-    rank = None
-    for i, s in enumerate(sheet_order):
-        rank = F.when(F.col("sheet") == s, F.lit(i)) if rank is None else rank.when(F.col("sheet") == s, F.lit(i))
-    rank = rank.otherwise(F.lit(len(sheet_order))) if rank is not None else F.lit(0)
-    ordered = rows.withColumn("__ord", rank.cast("long") * F.lit(1 << 42) + F.col("row_no"))
+    tabs = [row["sheet"] for row in rows.select("sheet").distinct().collect()]
+    ordered = rows.withColumn("__ord", tab_order(tabs, sheet_order))
     return dedup.keep_first(ordered, dedup.FIRST_SUBMISSION_KEY, order_col="__ord").drop("__ord")
 
 
@@ -127,33 +108,55 @@ def upsert_versions(batch: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.max(version).alias("v"), F.count(F.lit(1)).alias("n_versions")))
 
 
-def merge_into(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch into the target: new ids are inserted, known ids keep the later version."""
-    incoming = upsert_versions(batch)
-    if target is None:
-        return incoming
-    both = target.unionByName(incoming)
-    return both.groupBy("id").agg(F.max("v").alias("v"), F.sum("n_versions").alias("n_versions"))
+def _versions(spark: SparkSession, target: str) -> dict[int, dict[int, str]]:
+    """Numbers of the completed batches of ``target``, each with the folder of every part it wrote."""
+    files, path = _hadoop(spark, target)
+    found = {}
+    for batch in files.listStatus(path(target)) if files.exists(path(target)) else []:
+        name = batch.getPath().getName()
+        if name.startswith("batch=") and files.exists(path(f"{target}/{name}/{_DONE}")):
+            parts = [part.getPath().getName() for part in files.listStatus(batch.getPath())]
+            found[int(name[6:].split(".")[0])] = {int(part[5:]): f"{target}/{name}/{part}" for part in parts if part.startswith("part=")}
+    return found
+
+
+def _hadoop(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    return path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def read_target(spark: SparkSession, target: str, parts: list[int] | None = None) -> DataFrame:
+    """The merged table, or some of its parts: each part as the last completed batch that touched it left it."""
+    latest = {part: folder for _, written in sorted(_versions(spark, target).items()) for part, folder in written.items()
+              if parts is None or part in parts}
+    return spark.read.schema(VERSION).parquet(*latest.values()) if latest else spark.createDataFrame([], VERSION)
 
 
-def apply_batches(spark: SparkSession, batch_paths: list[str], target_root: str) -> DataFrame:
-    """Apply export batches in order as merges; each merged version is written to its own folder.
+def merge_batch(spark: SparkSession, rows: DataFrame, target: str, batch: int, n_parts: int = PARTS) -> list[int]:
+    """Merges export ``rows`` into ``target`` as number ``batch``: new ids are added, known ones keep the later version.
 
-    A rerun skips versions already written (they hold a success marker), so a restart
-    resumes after the last completed merge.  Returns the final table.
+    The table is split into ``n_parts`` by a hash of the id.  Only parts that the batch touches are read and written, into a
+    folder of the batch, which counts once it is complete.  A batch merged before is skipped, so a restart
+    repeats at most the one that broke off.  Returns the parts written.  ``n_parts`` must stay the same for a table.
     """
-    jvm = spark._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = None
-    for i, path in enumerate(batch_paths):
-        out = f"{target_root}/version={i}"
-        marker = jvm.org.apache.hadoop.fs.Path(f"{out}/_SUCCESS")
-        if not marker.getFileSystem(conf).exists(marker):
-            merge_into(target, spark.read.parquet(path)).write.mode("overwrite").parquet(out)
-        target = spark.read.parquet(out)
-    return target.select("id", F.col("v.row_no").alias("row_no"), F.col("v.Marca_Temporal").alias("Marca_Temporal"),
-                         F.col("n_versions").cast("long").alias("n_versions"))
-
-
-def canonical_columns(layouts: list[TabLayout], sheet_order: list[str]) -> list[str]:
-    return canonical_order(layouts, sheet_order)
+    if batch in _versions(spark, target):
+        return []
+    folder = f"{target}/batch={batch}.{uuid.uuid4().hex}"
+    part = F.pmod(F.crc32("id"), F.lit(n_parts)).cast("int")
+    incoming = published(upsert_versions(rows).withColumn("part", part), "incoming")
+    touched = [row["part"] for row in incoming.select("part").distinct().collect()]  # at most n_parts
+    if touched:
+        known = read_target(spark, target, touched)
+        merged = (known.unionByName(incoming.drop("part")).groupBy("id")
+                  .agg(F.max("v").alias("v"), F.sum("n_versions").alias("n_versions")))
+        merged.withColumn("part", part).repartition("part").write.partitionBy("part").parquet(folder)
+    files, path = _hadoop(spark, target)
+    files.create(path(f"{folder}/{_DONE}")).close()
+    return sorted(touched)
+
+
+def apply_batches(spark: SparkSession, batch_paths: list[str], target: str, n_parts: int = PARTS) -> DataFrame:
+    """Merges export batches in order and returns the final table."""
+    for i, folder in enumerate(batch_paths):
+        merge_batch(spark, spark.read.parquet(folder), target, i, n_parts)
+    return read_target(spark, target).select("id", "v.row_no", "v.Marca_Temporal", "n_versions")

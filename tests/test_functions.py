@@ -113,3 +113,10 @@ def test_parse_timestamp_known_values(spark):
     assert _eval(spark, values, parse_timestamp) == [
         dt.datetime(2025, 1, 6, 0, 0, 0), dt.datetime(2025, 1, 6, 13, 5, 9), dt.datetime(2025, 12, 31, 23, 59, 59),
         None, None, None, None, None]
+
+
+def test_fold_equals_the_standard_decomposition_for_every_script(spark):
+    texts = ["한국어 서울 각", "가", "ÁÑü", "ொ கோ", "ёжик Й", "が が", "ﬁ", "é", " x　", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    expected = ["".join(c for c in unicodedata.normalize("NFD", t or "") if unicodedata.category(c) != "Mn").lower().strip() for t in texts]
+    assert [r["f"] for r in rows.orderBy("i").select(fold("t").alias("f")).collect()] == expected

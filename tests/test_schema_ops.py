@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from tejido.operators.schema import (TabLayout, filter_placeholders, ingest_form_tabs, merge_suffixed,
-                                     tabs_without_header)
+                                     tab_order, tabs_without_header)
 from tejido.sources.files import read_first_csv, write_csv
 
 
@@ -66,8 +66,22 @@ def test_first_column_only_keeps_leftmost(spark):
                                  "row_id long, sheet string, row_no long, cells array<string>")
     layouts = first_column_only([TabLayout("A", {"Nombre": [1, 2]})])
     got = sorted((r["row_no"], r["Nombre"]) for r in ingest_form_tabs(rows, None, layouts=layouts).collect())
-    # only the first column is kept: row 1 keeps just its empty first cell and so is a blank row
-    assert got == [(2, "y")]
+    # only the first column is kept, but row 1 has content and stays
+    assert got == [(1, ""), (2, "y")]
+
+
+def test_rows_are_blank_only_without_any_content(spark):
+    rows = spark.createDataFrame([(1, "A", 1, ["", "x"]), (2, "A", 2, ["", "", "y"]), (3, "A", 3, ["", None]), (4, "A", 4, []),
+                                  (5, "A", 5, [" "])], "row_id long, sheet string, row_no long, cells array<string>")
+    # the second header is blank and the third cell stands past the header's end
+    got = ingest_form_tabs(rows, None, layouts=[TabLayout("A", {"Nombre": [1]})]).collect()
+    assert sorted((r["row_no"], r["Nombre"]) for r in got) == [(1, ""), (2, ""), (5, " ")]
+
+
+def test_every_tab_has_its_own_place_in_the_order(spark):
+    rows = spark.createDataFrame([("C", 1), ("A", 9), ("B", 5), ("A", 1), ("C", 0), ("D", 3)], "sheet string, row_no long")
+    got = rows.orderBy(tab_order(["D", "C", "B", "A"], ("C",))).collect()
+    assert [tuple(r) for r in got] == [("C", 0), ("C", 1), ("A", 1), ("A", 9), ("B", 5), ("D", 3)]
 
 
 def test_json_dictionary_keeps_document_order(spark):
