@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tejido.functions.text import fold, is_blank, strip
-from tejido.operators.lookups import bounded_broadcast, collect_rules
+from tejido.operators.lookups import bounded_broadcast, collect_rules, first_containing
 
 NO_ZONE = "SIN ZONA"
 
@@ -118,7 +118,13 @@ def consistency_flag(df: DataFrame, catalog: DataFrame, upz_zones: DataFrame,
 
 def resolve_multi_zone(df: DataFrame, rules: DataFrame, overrides: DataFrame, barrio_key: str = "key",
                        upz_col: str = "Nombre_UPZ", zone_col: str = "Zona", out: str = "zona_resuelta") -> DataFrame:
-    """For rows listing several zones (a comma), pick one zone and leave a note.
+    """The rows that list several zones (a comma), with the one that :func:`with_one_zone` picks."""
+    return with_one_zone(df.filter(F.col(zone_col).contains(",")), rules, overrides, barrio_key, upz_col, zone_col, out)
+
+
+def with_one_zone(df: DataFrame, rules: DataFrame, overrides: DataFrame, barrio_key: str = "key",
+                  upz_col: str = "Nombre_UPZ", zone_col: str = "Zona", out: str = "zona_resuelta") -> DataFrame:
+    """For rows listing several zones (a comma), pick one zone and leave a note; other rows get nulls.
 
     The first rule (by rank) with a needle inside the folded UPZ decides: the barrio's
     override zone under that rule, else the rule's default.  Without a rule, the first
@@ -139,28 +145,24 @@ def resolve_multi_zone(df: DataFrame, rules: DataFrame, overrides: DataFrame, ba
     over = (overrides.select(F.col("rule_rank").alias("__rr"), fold("name").alias("__name"),
                              F.col("zone").alias("__ozone"))
             .groupBy("__rr", "__name").agg(F.min("__ozone").alias("__ozone")))
-    multi = df.filter(F.col(zone_col).contains(",")).withColumn("__rule", rule_rank).withColumn("__default", default)
-    joined = multi.join(bounded_broadcast(over),
+    several = F.col(zone_col).contains(",")
+    ruled = df.withColumn("__rule", F.when(several, rule_rank)).withColumn("__default", default)
+    joined = ruled.join(bounded_broadcast(over),
                         (F.col("__rr") == F.col("__rule")) & (F.col("__name") == F.col(barrio_key)), "left")
     first_listed = F.upper(strip(F.element_at(F.split(F.col(zone_col), ","), 1)))
     zona = F.when(F.col("__rule").isNull(), first_listed).otherwise(F.coalesce("__ozone", "__default"))
     via = F.when(F.col(barrio_key).isNotNull(), F.lit("barrio")).otherwise(F.lit("UPZ"))
-    return (joined.withColumn(out, zona)
-            .withColumn("Observaciones", F.format_string("Zona duplicada corregida con %s: %s → %s",
-                                                         via, F.col(zone_col), F.col(out)))
+    note = F.format_string("Zona duplicada corregida con %s: %s → %s", via, F.col(zone_col), F.col(out))
+    return (joined.withColumn(out, F.when(several, zona)).withColumn("Observaciones", F.when(several, note))
             .drop("__rule", "__default", "__rr", "__name", "__ozone"))
 
 
 def partial_upz(df: DataFrame, upz_zones: DataFrame, col: str = "Nombre_UPZ", out: str = "upz_key") -> DataFrame:
     """Resolve a partly typed UPZ to the shortest dictionary key containing it (case ignored)."""
-    v = F.when(~is_blank(strip(col)), strip(col))
-    keys = upz_zones.select(F.col("upz_key").alias("__key")).distinct()
-    values = df.select(v.alias("__v")).filter(F.col("__v").isNotNull()).distinct()
-    resolved = (values.join(bounded_broadcast(keys), F.upper("__key").contains(F.upper("__v")))
-                .groupBy("__v").agg(F.min(F.struct(F.length("__key").alias("l"), F.col("__key").alias("k")))
-                                    .alias("__best"))
-                .select("__v", F.col("__best.k").alias(out)))
-    return df.withColumn("__v", v).join(resolved, "__v", "left").drop("__v")
+    keys = upz_zones.select(F.col("upz_key").alias("__key"), F.upper("upz_key").alias("__text")).distinct()
+    index = first_containing(keys, "__text", F.struct(F.length("__key"), "__key"), F.col("__key"))
+    index = index.select(F.col("part").alias("__part"), F.col("found").alias(out))
+    return df.join(index, F.upper(strip(col)) == F.col("__part"), "left").drop("__part")
 
 
 def upz_dimension(catalog: DataFrame, upz_zones: DataFrame) -> DataFrame:

@@ -46,12 +46,13 @@ def _single_member(memberships: DataFrame, kind: str) -> DataFrame:
             .filter(F.col("n") == 1).select("parent", "name"))
 
 
-def imputation_inputs(unmatched: DataFrame, memberships: DataFrame, upz_zones: DataFrame) -> DataFrame:
+def imputation_inputs(unmatched: DataFrame, memberships: DataFrame, upz_zones: DataFrame, upz_col: str = "Nombre_UPZ",
+                      zone_col: str = "Zona") -> DataFrame:
     """Add ``p`` (membership UPZ parent of the resolved UPZ) and ``z`` (canonical zone label)."""
-    resolved = partial_upz(unmatched, upz_zones, "Nombre_UPZ", "__upz_key")
+    resolved = partial_upz(unmatched, upz_zones, upz_col, "__upz_key")
     aliases = upz_parent_aliases(memberships).withColumnRenamed("parent", "p")
     return (resolved.join(bounded_broadcast(aliases), fold("__upz_key") == F.col("alias"), "left")
-            .withColumn("z", canonical_zone_label("Zona"))
+            .withColumn("z", canonical_zone_label(zone_col))
             .drop("alias", "__upz_key"))
 
 

@@ -9,7 +9,7 @@ list must be compiled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
@@ -27,3 +27,16 @@ def collect_rules(df: DataFrame, order_by: list[str], max_rows: int = MAX_RULES)
     if n > max_rows:
         raise ValueError(f"rule table has {n} rows; at most {max_rows} can be compiled")
     return df.orderBy(*order_by).collect()
+
+
+def first_containing(keys: DataFrame, text_col: str, order: Column, values: Column) -> DataFrame:
+    """``(part, found)``: for every text inside ``text_col`` of a dictionary, the ``values`` of its first row by ``order``.
+
+    A typed answer finds the entry that contains it by equality with ``part``, so no dictionary of any size meets the answers
+    pair by pair.
+    """
+    length = F.length(text_col)
+    parts = F.flatten(F.transform(F.sequence(F.lit(1), length), lambda i: F.transform(
+        F.sequence(F.lit(1), length - i + 1), lambda n: F.substring(text_col, i, n))))
+    return (keys.filter(length > 0).select(F.explode(F.array_distinct(parts)).alias("part"), order.alias("order"), values.alias("found"))
+            .groupBy("part").agg(F.min_by("found", "order").alias("found")))

@@ -23,6 +23,7 @@ from tejido.functions.similarity import char_counts, gestalt_ratio, length_bound
 from tejido.functions.text import BARRIO_MARKERS, PHRASE_TAIL, fold, long_words, strip, title_case
 from tejido.operators.lookups import bounded_broadcast
 from tejido.operators.ordering import add_ordinal
+from tejido.sources.tables import published
 
 MAX_BROADCAST_KEYS = 50_000
 PATTERN_CUTOFF = 0.80
@@ -110,7 +111,7 @@ def _key_lengths(keys: DataFrame, col: str) -> list[int]:
 def exact_pairs(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MAX_BROADCAST_KEYS,
                 fits: bool | None = None) -> DataFrame:
     """``a, key, rank``: every gazetteer key contained in the address (plain substring)."""
-    g = gazetteer.select(F.col("name").alias("key"), "rank")
+    g = gazetteer.filter("name <> ''").select(F.col("name").alias("key"), "rank")  # a blank name says nothing
     if _gazetteer_fits(gazetteer, max_keys, fits):
         return addresses.join(F.broadcast(g), F.instr(F.col("a"), F.col("key")) > 0)
     index = _substring_index(addresses, _key_lengths(g, "key"))
@@ -303,9 +304,11 @@ def match_cascade(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MA
             .select("a", F.col("h.key").alias("key"), F.element_at(methods, F.col("h.stage") + 1).alias("method")))
 
 
+MATCH_COLUMNS = ("key", "Barrio_Extraido", "Metodo_Extraccion", "UPZ_Gazetteer", "Zonas_Posibles")
+
+
 def attach_matches(rows: DataFrame, matches: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Join address matches back to rows: ``row_no, key, Barrio_Extraido, Metodo_Extraccion,
-    UPZ_Gazetteer, Zonas_Posibles``; unmatched rows carry nulls.
+    """``rows`` with ``MATCH_COLUMNS`` in place of their folded address ``a``; unmatched rows carry nulls.
 
     Blank addresses (null, '' or spaces fold to '') never match and are often the most
     frequent value, so they bypass the join instead of landing in one task.  Any other
@@ -314,20 +317,23 @@ def attach_matches(rows: DataFrame, matches: DataFrame, gazetteer: DataFrame) ->
     """
     g = gazetteer.select(F.col("name").alias("key"), F.col("upz").alias("UPZ_Gazetteer"),
                          F.array_join("zones", ", ").alias("Zonas_Posibles"))
-    enriched = matches.join(bounded_broadcast(g, MAX_BROADCAST_KEYS), "key", "left").select(
-        "a", "key", "method", "UPZ_Gazetteer", "Zonas_Posibles")
-    blank = rows.filter(F.col("a") == "").select(
-        "row_no", *[F.lit(None).cast(enriched.schema[c].dataType).alias(c) for c in enriched.columns if c != "a"])
-    joined = rows.filter(F.col("a") != "").join(enriched, "a", "left").drop("a")
-    return (joined.unionByName(blank)
-            .select("row_no", "key", title_case(F.col("key")).alias("Barrio_Extraido"),
-                    F.col("method").alias("Metodo_Extraccion"), "UPZ_Gazetteer", "Zonas_Posibles"))
+    found = matches.join(bounded_broadcast(g, MAX_BROADCAST_KEYS), "key", "left").select(
+        "a", "key", title_case(F.col("key")).alias("Barrio_Extraido"), F.col("method").alias("Metodo_Extraccion"),
+        "UPZ_Gazetteer", "Zonas_Posibles")
+    blank = rows.filter(F.col("a") == "").withColumns({c: F.lit(None).cast("string") for c in MATCH_COLUMNS})
+    joined = rows.filter(F.col("a") != "").join(found, "a", "left")
+    return joined.unionByName(blank).drop("a")
+
+
+def with_matches(df: DataFrame, memberships: DataFrame, address_col: str = "Direccion_Actividad",
+                 max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """``df`` with the ``MATCH_COLUMNS`` of its addresses: each distinct address is matched once and joined once."""
+    gaz = published(build_gazetteer(memberships), "gazetteer")
+    rows = df.withColumn("a", fold(address_col))
+    return attach_matches(rows, match_cascade(distinct_addresses(rows), gaz, max_keys), gaz)
 
 
 def barrio_matches(df: DataFrame, memberships: DataFrame, address_col: str = "Direccion_Actividad",
                    max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Whole cascade from activity rows and membership lists to one match row per row_no."""
-    gaz = build_gazetteer(memberships).cache()
-    rows = folded_addresses(df, address_col)
-    matches = match_cascade(distinct_addresses(rows), gaz, max_keys)
-    return attach_matches(rows, matches, gaz)
+    return with_matches(df.select("row_no", address_col), memberships, address_col, max_keys).drop(address_col)

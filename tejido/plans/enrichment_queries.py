@@ -13,6 +13,7 @@ from tejido.functions.dates import parse_date
 from tejido.functions.text import canonical_zone_label, fold, is_blank_or_space, strip, title_case
 from tejido.operators import dimensions, hierarchy, imputation, matching, quality, reshape
 from tejido.operators.dedup import complete_rows_dedup
+from tejido.operators.lookups import first_containing
 from tejido.functions.hashing import content_hash_id
 from tejido.operators.schema import barrio_from_code
 from tejido.plans.tab_queries import ingested
@@ -49,14 +50,16 @@ def validate_upz_zone(spark: SparkSession, base_dir: str) -> DataFrame:
     Writes the checked table and the conflict and error reports.
     """
     checked = published(validated(spark, base_dir), "hierarchy-checked")
-    upz_conflict_report(spark, base_dir)
-    upz_error_report(spark, base_dir)
+    survivors = published(_survivors(spark, base_dir, checked), "hierarchy-survivors")
+    published(hierarchy.conflict_report(survivors), "upz-conflicts")
+    published(hierarchy.error_report(survivors), "upz-errors")
     return checked.select("row_no", "status", F.col("Zona_out").alias("Zona"))
 
 
-def _validated_survivors(spark: SparkSession, base_dir: str) -> DataFrame:
-    survivors = complete_rows_dedup(_t(spark, base_dir, "activity_export")).select("row_no", "Fila")
-    return validated(spark, base_dir).join(survivors, "row_no")
+def _survivors(spark: SparkSession, base_dir: str, checked: DataFrame) -> DataFrame:
+    """The checked rows that deduplication keeps, numbered."""
+    kept = complete_rows_dedup(_t(spark, base_dir, "activity_export")).select("row_no", "Fila")
+    return checked.join(kept, "row_no")
 
 
 def hierarchy_status_per_upz(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,12 +75,12 @@ def hierarchy_status_per_upz(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upz_conflict_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated rows whose zone contradicted the UPZ, with original and corrected values."""
-    return published(hierarchy.conflict_report(_validated_survivors(spark, base_dir)), "upz-conflicts")
+    return published(hierarchy.conflict_report(_survivors(spark, base_dir, validated(spark, base_dir))), "upz-conflicts")
 
 
 def upz_error_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated rows with a blank or unknown UPZ."""
-    return published(hierarchy.error_report(_validated_survivors(spark, base_dir)), "upz-errors")
+    return published(hierarchy.error_report(_survivors(spark, base_dir, validated(spark, base_dir))), "upz-errors")
 
 
 def flag_upz_zone_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,26 +173,28 @@ def evaluate_barrio_matching(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("agree", F.coalesce(F.col("found") == F.col("chosen"), F.lit(False))))
 
 
-def backfilled(export: DataFrame, matches: DataFrame) -> DataFrame:
-    """Export rows with their match and ``UPZ_Enriquecida`` / ``filled`` (blank UPZ from the barrio)."""
-    df = export.join(matches, "row_no", "left")
+def matched_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export rows with what the cascade found in their address."""
+    return matching.with_matches(_t(spark, base_dir, "activity_export"), _t(spark, base_dir, "memberships"))
+
+
+def backfilled(matched: DataFrame) -> DataFrame:
+    """Matched rows with ``UPZ_Enriquecida`` / ``filled`` (blank UPZ from the barrio)."""
     blank = is_blank_or_space("Nombre_UPZ")
-    return (df.withColumn("UPZ_Enriquecida", F.when(blank, F.col("UPZ_Gazetteer")).otherwise(F.col("Nombre_UPZ")))
+    return (matched.withColumn("UPZ_Enriquecida", F.when(blank, F.col("UPZ_Gazetteer")).otherwise(F.col("Nombre_UPZ")))
             .withColumn("filled", blank & F.col("UPZ_Gazetteer").isNotNull()))
 
 
 def backfill_upz_from_barrio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing UPZ filled from the matched barrio, never overriding an answer."""
-    return backfilled(_t(spark, base_dir, "activity_export"), cascade(spark, base_dir)).select(
-        "row_no", "UPZ_Enriquecida", "filled")
+    return backfilled(matched_export(spark, base_dir)).select("row_no", "UPZ_Enriquecida", "filled")
 
 
 def _resolved_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows that list several zones with the one resolved; only these rows are matched."""
     several = _t(spark, base_dir, "activity_export").filter(F.col("Zona").contains(","))
-    matches = matching.barrio_matches(several, _t(spark, base_dir, "memberships")).select("row_no", "key")
-    return hierarchy.resolve_multi_zone(several.join(matches, "row_no", "left"), _t(spark, base_dir, "zone_rules"),
-                                        _t(spark, base_dir, "zone_overrides"), "key")
+    matched = matching.with_matches(several, _t(spark, base_dir, "memberships"))
+    return hierarchy.resolve_multi_zone(matched, _t(spark, base_dir, "zone_rules"), _t(spark, base_dir, "zone_overrides"))
 
 
 def resolve_multi_zone(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -199,29 +204,24 @@ def resolve_multi_zone(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def location_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct (address, UPZ, zone, barrio) tuples keyed from 0 by first appearance."""
-    df = backfilled(_t(spark, base_dir, "activity_export"), cascade(spark, base_dir))
-    return dimensions.tuple_dimension(df, ["Direccion_Actividad", "UPZ_Enriquecida", "Zona", "Barrio_Extraido"],
-                                      "id_ubicacion")
-
-
-def _matched_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _t(spark, base_dir, "activity_export").join(cascade(spark, base_dir), "row_no", "left")
+    return dimensions.tuple_dimension(backfilled(matched_export(spark, base_dir)),
+                                      ["Direccion_Actividad", "UPZ_Enriquecida", "Zona", "Barrio_Extraido"], "id_ubicacion")
 
 
 def extend_barrio_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """Official barrio list extended with names observed in activities."""
-    return dimensions.extend_barrio_dimension(_t(spark, base_dir, "memberships"), _matched_export(spark, base_dir))
+    return dimensions.extend_barrio_dimension(_t(spark, base_dir, "memberships"), matched_export(spark, base_dir))
 
 
 def extend_barrio_zone_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Official barrio-zone pairs extended with unseen observed pairs."""
-    df = _matched_export(spark, base_dir).withColumn("__zone", canonical_zone_label("Zona"))
+    df = matched_export(spark, base_dir).withColumn("__zone", canonical_zone_label("Zona"))
     return dimensions.extend_barrio_zone_bridge(_t(spark, base_dir, "memberships"), df, "Barrio_Extraido", "__zone")
 
 
 def attach_barrio_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Barrio key of each activity from the extended barrio dimension."""
-    df = _matched_export(spark, base_dir)
+    df = matched_export(spark, base_dir)
     dim = dimensions.extend_barrio_dimension(_t(spark, base_dir, "memberships"), df)
     return dimensions.attach_barrio_id(df.select("row_no", "Barrio_Extraido"), dim).select("row_no", "ID_Barrio")
 
@@ -232,13 +232,11 @@ def intersect_memberships(spark: SparkSession, base_dir: str) -> DataFrame:
     return imputation.intersect_memberships(_t(spark, base_dir, "memberships"))
 
 
-def imputed(spark: SparkSession, base_dir: str, matches: DataFrame | None = None) -> DataFrame:
+def imputed(spark: SparkSession, base_dir: str, matched: DataFrame | None = None) -> DataFrame:
     """Unmatched export rows with their candidates and the cascade result."""
-    export = _t(spark, base_dir, "activity_export")
-    matches = matches if matches is not None else cascade(spark, base_dir)
-    unmatched = export.join(matches.filter(F.col("key").isNotNull()).select("row_no"), "row_no", "left_anti")
+    matched = matched if matched is not None else matched_export(spark, base_dir)
     memberships = _t(spark, base_dir, "memberships")
-    rows = imputation.imputation_inputs(unmatched, memberships, _t(spark, base_dir, "upz_zones"))
+    rows = imputation.imputation_inputs(matched.filter(F.col("key").isNull()), memberships, _t(spark, base_dir, "upz_zones"))
     return imputation.impute_cascade(imputation.impute_candidates(rows, memberships))
 
 
@@ -253,16 +251,13 @@ def impute_barrio_by_upz(spark: SparkSession, base_dir: str) -> DataFrame:
     The answer may be any part of the UPZ's label (``44``, or its name); the first listed UPZ that contains it counts.
     Each distinct answer is looked up once.
     """
-    matched = cascade(spark, base_dir).filter(F.col("key").isNotNull()).select("row_no")
-    answers = (_t(spark, base_dir, "activity_export").join(matched, "row_no", "left_anti")
-               .select("row_no", strip(F.col("Nombre_UPZ")).alias("answer")).filter("answer <> ''"))
-    parents = (_t(spark, base_dir, "memberships").filter(F.col("kind") == "upz").groupBy("parent", "parent_rank")
+    answers = matched_export(spark, base_dir).filter("key is null").select("row_no", F.lower(strip("Nombre_UPZ")).alias("answer"))
+    parents = (_t(spark, base_dir, "memberships").filter(F.col("kind") == "upz")
+               .groupBy("parent_rank", F.lower("parent").alias("label"))
                .agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("name")))
-    first = (answers.select("answer").distinct()
-             .join(parents, F.contains(F.lower("parent"), F.lower("answer")))
-             .groupBy("answer").agg(F.min(F.struct("parent_rank", "n", "name")).alias("upz")))
-    return (answers.join(first.filter(F.col("upz.n") == 1), "answer")
-            .select("row_no", F.col("upz.name").alias("Barrio")))
+    first = first_containing(parents, "label", F.struct("parent_rank", "n", "name"), F.struct("n", "name"))
+    return (answers.join(first.filter("found.n = 1"), F.col("answer") == F.col("part"))
+            .select("row_no", F.col("found.name").alias("Barrio")))
 
 
 def impute_barrio_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -290,26 +285,22 @@ def value_shares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enrichment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows matched, UPZ filled, zones corrected and inconsistencies, in one row."""
-    export = _t(spark, base_dir, "activity_export")
-    m = cascade(spark, base_dir).cache()
-    df = backfilled(export, m)
-    fixed = hierarchy.resolve_multi_zone(df, _t(spark, base_dir, "zone_rules"), _t(spark, base_dir, "zone_overrides"),
-                                         "key").select("row_no", F.lit(True).alias("__fixed"))
-    flagged = hierarchy.consistency_flag(df, _t(spark, base_dir, "upz_catalog"), _t(spark, base_dir, "upz_zones"))
-    all_rows = flagged.join(fixed, "row_no", "left")
+    df = backfilled(matched_export(spark, base_dir))
+    df = hierarchy.with_one_zone(df, _t(spark, base_dir, "zone_rules"), _t(spark, base_dir, "zone_overrides"))
+    all_rows = hierarchy.consistency_flag(df, _t(spark, base_dir, "upz_catalog"), _t(spark, base_dir, "upz_zones"))
     return (all_rows.agg(F.count(F.lit(1)).alias("n_rows"),
                          F.count_if(F.col("key").isNotNull()).alias("n_matched"),
                          F.count_if(F.col("filled")).alias("n_upz_filled"),
-                         F.count_if(F.col("__fixed").isNotNull()).alias("n_zone_fixed"),
+                         F.count_if(F.col("Zona").contains(",")).alias("n_zone_fixed"),
                          F.count_if(F.col("Validacion_Zona_UPZ") == "Inconsistente").alias("n_inconsistent"))
             .withColumn("pct_matched", F.try_divide(F.col("n_matched") * 100.0, F.col("n_rows"))))
 
 
 def imputation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per imputation strategy, still unassigned and matched, with shares of all rows."""
-    m = cascade(spark, base_dir).cache()
-    imp = imputed(spark, base_dir, m).select("row_no", "Metodo")
-    per_row = m.select("row_no", "key").join(imp, "row_no", "left")
+    matched = published(matched_export(spark, base_dir).select("row_no", "key", "Nombre_UPZ", "Zona"), "matched")
+    per_row = (imputed(spark, base_dir, matched).select("key", "Metodo")
+               .unionByName(matched.filter("key is not null").select("key"), allowMissingColumns=True))
     label = (F.when(F.col("key").isNotNull(), F.lit("Extraído"))
              .when(F.col("Metodo") == imputation.ZONE_UPZ_MULTI, F.lit(imputation.ZONE_UPZ))
              .when(F.col("Metodo").isNotNull(), F.col("Metodo"))
@@ -337,15 +328,12 @@ def activities_per_zone_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def activities_per_barrio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activities per barrio and UPZ, matched and imputed counted apart."""
-    export = _t(spark, base_dir, "activity_export")
-    m = cascade(spark, base_dir).cache()
-    imp = imputed(spark, base_dir, m).select("row_no", F.col("Barrio").alias("__imp"))
-    df = backfilled(export, m).join(imp, "row_no", "left")
-    barrio = F.coalesce(F.col("Barrio_Extraido"), title_case(F.col("__imp")))
-    return (df.select(barrio.alias("barrio"), F.col("UPZ_Enriquecida").alias("upz"),
-                      F.col("Barrio_Extraido").isNotNull().alias("__m"),
-                      (F.col("Barrio_Extraido").isNull() & F.col("__imp").isNotNull()).alias("__i"))
-            .groupBy("barrio", "upz").agg(F.count_if("__m").alias("n_matched"), F.count_if("__i").alias("n_imputed")))
+    matched = published(backfilled(matched_export(spark, base_dir)).select(
+        "key", "Barrio_Extraido", "UPZ_Enriquecida", "Nombre_UPZ", "Zona"), "matched")
+    df = imputed(spark, base_dir, matched).select("UPZ_Enriquecida", "Barrio_Extraido", title_case(F.col("Barrio")).alias("filled"))
+    df = df.unionByName(matched.filter("key is not null").select("UPZ_Enriquecida", "Barrio_Extraido"), allowMissingColumns=True)
+    return (df.groupBy(F.coalesce("Barrio_Extraido", "filled").alias("barrio"), F.col("UPZ_Enriquecida").alias("upz"))
+            .agg(F.count("Barrio_Extraido").alias("n_matched"), F.count("filled").alias("n_imputed")))
 
 
 def strategy_mix_per_upz(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -126,28 +126,19 @@ def enriched_model(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
         return read_table(spark, base_dir, name)
 
     export, memberships, upz_zones = t("activity_export"), t("memberships"), t("upz_zones")
-    matches = _publish(matching.barrio_matches(export, memberships), root, "barrio_matches")
-    df = enrich.backfilled(export, matches)
-    fixed = hierarchy.resolve_multi_zone(df, t("zone_rules"), t("zone_overrides"), "key").select(
-        "row_no", F.col("zona_resuelta").alias("__zona"), F.col("Observaciones").alias("__obs"))
-    df = (df.join(fixed, "row_no", "left")
-          .withColumn("Zona_Enriquecida", F.coalesce("__zona", "Zona"))
-          .withColumn("Observaciones", F.col("__obs")).drop("__zona", "__obs"))
+    # ids first: they read the rows twice.  All that follows is looked up in place and written once.
+    df = enrich.backfilled(matching.with_matches(dedup.sequence_per_source(export), memberships))
+    df = hierarchy.with_one_zone(df, t("zone_rules"), t("zone_overrides"))
+    df = df.withColumn("Zona_Enriquecida", F.coalesce("zona_resuelta", "Zona")).drop("zona_resuelta")
     df = hierarchy.consistency_flag(df, t("upz_catalog"), upz_zones, "UPZ_Enriquecida", "Zona_Enriquecida")
-    df = (df.withColumn("Observaciones", F.coalesce("Observaciones", "note")).drop("note"))
-    # imputation reads the repaired rows twice, so they are written first
-    df = _publish(dedup.sequence_per_source(df), root, "activities_repaired")
-    unmatched = df.filter(F.col("key").isNull())
-    repaired = unmatched.select("row_no", F.col("UPZ_Enriquecida").alias("Nombre_UPZ"),
-                                F.col("Zona_Enriquecida").alias("Zona"))
-    rows = imputation.imputation_inputs(repaired, memberships, upz_zones)
-    filled = imputation.impute_cascade(imputation.impute_candidates(rows, memberships)).select(
-        "row_no", F.col("Barrio").alias("__ib"), F.col("Metodo").alias("__im"), F.col("Observaciones").alias("__io"))
-    df = (df.join(filled, "row_no", "left")
-          .withColumn("Barrio_Extraido", F.coalesce("Barrio_Extraido", "__ib"))
-          .withColumn("Metodo_Extraccion", F.coalesce("Metodo_Extraccion", "__im"))
-          .withColumn("Observaciones", F.coalesce("__io", "Observaciones"))
-          .drop("__ib", "__im", "__io"))
+    df = df.withColumn("__note", F.coalesce("Observaciones", "note")).drop("note", "Observaciones")
+    df = imputation.imputation_inputs(df, memberships, upz_zones, "UPZ_Enriquecida", "Zona_Enriquecida")
+    df = imputation.impute_cascade(imputation.impute_candidates(df, memberships))
+    missing = F.col("key").isNull()
+    df = (df.withColumn("Barrio_Extraido", F.when(missing, F.col("Barrio")).otherwise(F.col("Barrio_Extraido")))
+          .withColumn("Metodo_Extraccion", F.when(missing, F.col("Metodo")).otherwise(F.col("Metodo_Extraccion")))
+          .withColumn("Observaciones", F.coalesce(F.when(missing, F.col("Observaciones")), "__note"))
+          .drop("__note", "Barrio", "Metodo", "p", "z", "upz_single", "inter", "zone_single"))
     fact = _publish(df, root, "fact_actividades_enriquecido")
 
     _publish(zone_dimension(memberships), root, "dim_zonas")
