@@ -51,6 +51,18 @@ def parse_timestamp(c) -> Column:
     )
 
 
+def parse_start(date, time) -> Column:
+    """When an activity starts: its date at ``H:MM:SS`` or ``h:MM a. m.`` / ``p. m.`` as TIMESTAMP_NTZ; null without either."""
+    day = parse_date(date)
+    clock = strip(F.col(time) if isinstance(time, str) else time)
+    full, half = r"^([01]?\d|2[0-3]):([0-5]\d):([0-5]\d)$", r"^(0?[1-9]|1[0-2]):([0-5]\d) ([ap])\. m\.$"
+    afternoon = F.when(F.regexp_extract(clock, half, 3) == "p", 12).otherwise(0)
+    hour = F.when(clock.rlike(full), _part(clock, full, 1)).when(clock.rlike(half), _part(clock, half, 1) % 12 + afternoon)
+    minute = F.when(clock.rlike(full), _part(clock, full, 2)).when(clock.rlike(half), _part(clock, half, 2))
+    second = F.when(clock.rlike(full), _part(clock, full, 3)).otherwise(0)
+    return F.try_make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, second)
+
+
 def calendar_columns(date_col: str) -> dict[str, Column]:
     """Calendar attributes of a date: yyyymmdd key, year, month, Spanish names, day."""
     d = F.col(date_col)
