@@ -1,10 +1,8 @@
-"""Barrio matching checked on addresses worked out by hand, and its fuzzy stages against ``difflib`` row by row."""
+"""Barrio matching and each of its stages on addresses worked out by hand."""
 
 from __future__ import annotations
 
-import difflib
 import os
-import re
 import unicodedata
 
 import pandas as pd
@@ -13,9 +11,6 @@ import pytest
 from tejido.plans import enrichment_queries as enrich
 from tests.frames import rows_of, spark_rows
 
-MARKERS = (r"barrio", r"brr\.?", r"b\.?")
-TAIL = r"\s+([a-z\s]+?)(?:\s+calle|\s+carrera|\s+diagonal|\s+transversal|$)"
-
 
 def fold(text) -> str:
     if text is None or (isinstance(text, float) and pd.isna(text)):
@@ -100,38 +95,57 @@ def test_keys_at_the_exact_cutoff_are_found_on_both_paths(spark, length):
         assert (matching.best_keys(probes, keys, 0.80, fits=fits).count() == 1) == expected
 
 
-def test_token_stage_alone(spark, base):
-    export, memberships = _load(base)
-    keys, _, _, _ = gazetteer(memberships)
-    expected = []
-    for _, r in export.iterrows():
-        for word in re.findall(r"\b[a-z]{4,}\b", fold(r["Direccion_Actividad"])):
-            hit = difflib.get_close_matches(word, keys, n=1, cutoff=0.85)
-            if hit:
-                score = difflib.SequenceMatcher(None, hit[0], word).ratio()
-                expected.append((int(r["row_no"]), hit[0], word, score))
-                break
-    assert spark_rows(enrich.match_barrio_token(spark, base)) == rows_of(expected)
-
-
-def test_pattern_stage_alone(spark, base):
-    export, memberships = _load(base)
-    keys, _, _, _ = gazetteer(memberships)
-    expected = []
-    for _, r in export.iterrows():
-        a = fold(r["Direccion_Actividad"])
-        if not a:
-            continue
-        for marker in MARKERS:
-            m = re.search(marker + TAIL, a)
-            if m:
-                phrase = m.group(1).strip()
-                hit = difflib.get_close_matches(phrase, keys, n=1, cutoff=0.80)
-                if hit:
-                    score = difflib.SequenceMatcher(None, hit[0], phrase).ratio()
-                    expected.append((int(r["row_no"]), hit[0], score))
-                    break
-    assert spark_rows(enrich.match_barrio_pattern(spark, base)) == rows_of(expected)
+# made-up addresses with the key found in them and its score: twice the letters in common over all letters of both
+WORDS = [
+    ("Parque Cedritó 22", "cedritos", "cedrito", 14 / 15),
+    ("villarosa", "villa rosa", "villarosa", 18 / 19),
+    ("los cedros, no cedritos", "cedritos", "cedros", 12 / 14),  # the first word that is near enough
+    ("cedro 12", None, None, None),  # 10 / 13
+    ("sanmartin2", None, None, None),  # digits end no word
+]
+PHRASES = [
+    ("barrio cedrittos calle 4", "cedritos", 16 / 17),
+    ("Brr. Sam Martín", "san martin", 18 / 20),
+    ("b vila rossa carrera 9", "villa rosa", 18 / 20),
+    ("barrio altos del pino", "altos del pinar", 26 / 29),
+    ("barrio lejano calle 2 brr cedritos", "cedritos", 1.0),  # the next marker has its turn
+    ("club san martin", "san martin", 1.0),  # any word that ends like a marker is one
+    ("barrio rosales", None, None),
+    ("cedritos", None, None),
+]
+
+
+def _stage(spark, stage, addresses: list[str], *columns: str) -> list[tuple]:
+    from tejido.operators import matching
+
+    members = spark.createDataFrame([("upz", "41 - NORTE", 0, name, i) for i, name in enumerate(PLACES)],
+                                    "kind string, parent string, parent_rank int, name string, pos int")
+    rows = matching.folded_addresses(spark.createDataFrame(list(enumerate(addresses)), "row_no long, Direccion_Actividad string"))
+    found = stage(matching.distinct_addresses(rows), matching.build_gazetteer(members))
+    return [tuple(r) for r in rows.join(found, "a", "left").orderBy("row_no").select(*columns).collect()]
+
+
+def test_single_words_on_worked_addresses(spark):
+    from tejido.operators.matching import match_token
+
+    found = _stage(spark, match_token, [w[0] for w in WORDS], "key", "probe", "score")
+    assert found == [(key, word, score and pytest.approx(score)) for _, key, word, score in WORDS]
+
+
+def test_phrases_on_worked_addresses(spark):
+    from tejido.operators.matching import match_pattern
+
+    found = _stage(spark, match_pattern, [p[0] for p in PHRASES], "key", "score")
+    assert found == [(key, score and pytest.approx(score)) for _, key, score in PHRASES]
+
+
+def test_blank_names_match_nothing(spark):
+    from tejido.operators import matching
+
+    gaz = spark.createDataFrame([("", 1), ("pinar", 2)], "name string, rank int")
+    addresses = spark.createDataFrame([("calle 1",), ("el pinar",)], "a string")
+    for fits in (True, False):
+        assert [tuple(r) for r in matching.match_exact(addresses, gaz, fits=fits).collect()] == [("el pinar", "pinar", 2)]
 
 
 def test_paths_past_the_broadcast_bound_agree(spark, base):

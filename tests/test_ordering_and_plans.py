@@ -113,3 +113,11 @@ def test_scan_prunes_columns(spark, sf0001):
     plan = _plan(export_queries.fold_text(spark, sf0001))
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "Direccion_Actividad" in read_schema and "Descripcion_Actividad" not in read_schema
+
+
+def test_ordinals_of_sparse_keys(spark):
+    """Every key has a bucket of its own, and the buckets fall in several ranges."""
+    keys = [i * i * 1_000_003 for i in range(200)]
+    rows = spark.createDataFrame([(k, g) for g in ("a", None) for k in keys], "k long, g string")
+    got = add_ordinal(rows, "k", "n", start=1, bucket_bits=8, partition_by=("g",)).collect()
+    assert sorted((r["g"] or "", r["k"], r["n"]) for r in got) == sorted((g, k, i + 1) for g in ("", "a") for i, k in enumerate(keys))
