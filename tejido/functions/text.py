@@ -79,12 +79,13 @@ def fold(c) -> Column:
     Null gives ''.  Folding is idempotent.
     """
     src, dst, several = _fold_table()
-    text = F.translate(_col(c), src, dst)
+    text = _col(c)
     letters = F.create_map(*[F.lit(x) for pair in several.items() for x in pair])
     spelled = F.array_join(F.transform(F.split(text, ""), lambda x: F.when(x.between("\uac00", "\ud7a3"), _letters_of_syllable(x))
                                        .otherwise(F.coalesce(F.try_element_at(letters, x), x))), "")
-    text = F.when(text.rlike(f"[\uac00-\ud7a3{''.join(several)}]"), spelled).otherwise(text)
-    return F.coalesce(strip(F.lower(F.regexp_replace(text, r"\p{Mn}", ""))), F.lit(""))
+    # no character before U+0370, where Greek begins, becomes several letters
+    text = F.when(text.rlike(r"[^\x00-\x{36f}]"), spelled).otherwise(text)
+    return F.coalesce(strip(F.lower(F.regexp_replace(F.translate(text, src, dst), r"\p{Mn}", ""))), F.lit(""))
 
 
 def title_case(c) -> Column:
