@@ -123,28 +123,28 @@ def _addresses(spark: SparkSession, base_dir: str):
 def match_barrio_exact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Earliest gazetteer key contained in each folded address."""
     rows, addrs = _addresses(spark, base_dir)
-    m = matching.match_exact(addrs, gazetteer(spark, base_dir).cache())
+    m = matching.match_exact(addrs, build_gazetteer(spark, base_dir))
     return rows.join(m, "a").select("row_no", "key", "rank")
 
 
 def match_barrio_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
     """Phrase after a barrio marker matched to the most similar key (cutoff 0.80)."""
     rows, addrs = _addresses(spark, base_dir)
-    m = matching.match_pattern(addrs, gazetteer(spark, base_dir).cache())
+    m = matching.match_pattern(addrs, build_gazetteer(spark, base_dir))
     return rows.join(m, "a").select("row_no", "key", "score")
 
 
 def match_barrio_token(spark: SparkSession, base_dir: str) -> DataFrame:
     """First long word of the address similar to a key (cutoff 0.85)."""
     rows, addrs = _addresses(spark, base_dir)
-    m = matching.match_token(addrs, gazetteer(spark, base_dir).cache())
+    m = matching.match_token(addrs, build_gazetteer(spark, base_dir))
     return rows.join(m, "a").select("row_no", "key", F.col("probe").alias("word"), "score")
 
 
 def match_barrio_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Multi-word keys with two of their words inside the address."""
     rows, addrs = _addresses(spark, base_dir)
-    m = matching.match_overlap(addrs, gazetteer(spark, base_dir).cache())
+    m = matching.match_overlap(addrs, build_gazetteer(spark, base_dir))
     return rows.join(m, "a").select("row_no", "key")
 
 

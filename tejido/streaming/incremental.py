@@ -75,7 +75,7 @@ def read_form_table(spark: SparkSession, state_dir: str, sheet_order: list[str])
 def run_barrio_matching(spark: SparkSession, landing: str, state_dir: str, memberships: DataFrame,
                         export_schema, files_per_batch: int = 1) -> None:
     """Match the barrio of every landed export row, batch by batch, then stop."""
-    gazetteer = matching.build_gazetteer(memberships).cache()
+    gazetteer = published(matching.build_gazetteer(memberships), "gazetteer")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = matching.folded_addresses(batch)
