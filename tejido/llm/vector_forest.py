@@ -1,8 +1,11 @@
 """Near-duplicate embeddings through a forest of random-projection trees.
 
-Each tree halves the vectors again and again by their projection on a random direction.  Vectors close to a split go to
+Each tree splits the vectors again and again by their projection on a random direction.  Vectors close to a split go to
 both sides, so near vectors rarely part, and several trees make it rarer still.  All vectors of a leaf are compared by exact
-cosine in double precision.  The splits are medians of a sample of at most ``SAMPLE`` vectors; every vector is placed and compared.
+cosine in double precision.  The splits are fitted on a sample of at most ``SAMPLE`` vectors; every vector is placed and compared.
+
+A dense group has no good split: most of its vectors would go to both sides, be copied at every level, and part all the same.
+So a node is split only where that leaves at most ``WORTH`` of its comparisons, and is compared whole otherwise.
 
 Equal vectors are one class with a count, so copies are never compared.  A leaf above ``BLOCK`` vectors is compared in pairs of
 blocks, each a task of its own.  A pair that meets in several leaves counts in the first; each comparison passes on one row
@@ -17,57 +20,78 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tejido.llm.shared import connected_components, local_forest, stored
 
 LEAST = 0.95
-TREES = 5
+TREES = 4
 LEAF = 500  # vectors that a leaf should hold
 SAMPLE = 20_000
 BLOCK = 2_000
-SPILL = 0.5  # half-width of the overlap, in typical projected distances of a pair at the threshold
+SPILL = 0.6  # half-width of the overlap, in typical projected distances of a pair at the threshold
+WORTH = 0.85
+CHOICES = 4  # random directions that each node tries
+FEW = 250  # sampled vectors that a split needs
 
 
 class Forest:
-    """Directions and split values of all trees, fitted on ``sample`` (unit vectors, one per row) for ``n`` vectors."""
+    """Splits of all trees, fitted on ``sample`` (unit vectors, one per row) for ``n`` vectors.
+
+    Nodes are numbered over all trees; -1 stands for a leaf.  Where a side would keep fewer than ``FEW`` sampled vectors, both
+    sides share one node, fitted on the vectors of their parent along new directions.
+    """
 
     def __init__(self, sample: np.ndarray, n: int, least: float = LEAST, trees: int = TREES, leaf: int = LEAF):
-        self.levels = max(0, math.ceil(math.log2(max(n, 1) / leaf)))
-        width = sample.shape[1]
-        draw = np.random.default_rng(7).standard_normal((trees, self.levels, width))
+        self.leaf, width = leaf, sample.shape[1]
+        self.levels = 2 * max(0, math.ceil(math.log2(max(n, 1) / leaf)))
+        draw = np.random.default_rng(7).standard_normal((trees, self.levels, width, CHOICES))
         self.directions = draw / np.linalg.norm(draw, axis=2, keepdims=True)
         self.margin = SPILL * math.sqrt(max(0.0, 2 - 2 * least) / max(width, 1))
-        self.splits: list[list[dict[int, float]]] = []
-        for t in range(trees):
-            node, splits = np.zeros(len(sample), np.int64), []
-            for level in range(self.levels):
-                along = sample @ self.directions[t, level]
-                own = pd.Series(along).groupby(node).agg(["median", "size"])
-                # a node that few sampled vectors reach splits where all of them would
-                splits.append({-1: float(np.median(along))} | own["median"][own["size"] >= 30].to_dict())
-                node = 2 * node + (along > self._cut(splits[-1], node))
-            self.splits.append(splits)
-
-    @staticmethod
-    def _cut(splits: dict[int, float], node: np.ndarray) -> np.ndarray:
-        found, where = np.unique(node, return_inverse=True)
-        return np.array([splits.get(int(i), splits[-1]) for i in found])[where] if len(node) else np.zeros(0)
+        nodes: list[tuple[int, float, int, int]] = []
+        self.roots = [self._grow(nodes, t, 0, sample, n) for t in range(trees)]
+        self.choice, self.cut, self.low, self.high = (np.array(c) for c in zip(*nodes)) if nodes else [np.zeros(0, int)] * 4
+
+    def _grow(self, nodes: list, tree: int, level: int, own: np.ndarray, size: float) -> int:
+        """Adds the node of the sampled vectors ``own``, which stand for ``size`` vectors, and all below it."""
+        if size <= self.leaf or level == self.levels:
+            return -1
+        along = own @ self.directions[tree, level]
+        cuts = np.quantile(along, np.linspace(0.3, 0.7, 9), axis=0)[:, None]
+        low, high = along <= cuts + self.margin, along > cuts - self.margin
+        shares = low.mean(1), high.mean(1)
+        work = shares[0] ** 2 + shares[1] ** 2
+        cut, choice = np.unravel_index(work.argmin(), work.shape)
+        if work[cut, choice] > WORTH:
+            return -1
+        sides = [own[side[cut, :, choice]] for side in (low, high)]
+        sizes = [size * share[cut, choice] for share in shares]
+        if min(map(len, sides)) < FEW:
+            below = [self._grow(nodes, tree, level + 1, own, max(sizes))] * 2
+        else:
+            below = [self._grow(nodes, tree, level + 1, *side) for side in zip(sides, sizes)]
+        nodes.append((choice, cuts[cut, 0, choice], *below))
+        return len(nodes) - 1
 
     def leaves(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, leaf) pairs; a leaf's number also tells its tree."""
+        """(row, leaf) pairs; a leaf's number tells its tree and the sides taken."""
         rows, leaves = [], []
-        for t, splits in enumerate(self.splits):
-            row, node = np.arange(len(unit)), np.zeros(len(unit), np.int64)
-            for level, cuts in enumerate(splits):
-                gap = (unit @ self.directions[t, level])[row] - self._cut(cuts, node)
+        for tree, root in enumerate(self.roots):
+            row, node, path = np.arange(len(unit)), np.full(len(unit), root), np.ones(len(unit), np.int64)
+            for level in range(self.levels + 1):
+                inner = node >= 0
+                rows.append(row[~inner])
+                leaves.append(path[~inner] * len(self.roots) + tree)
+                row, node, path = row[inner], node[inner], path[inner]
+                if not len(row):
+                    break
+                gap = (unit @ self.directions[tree, level])[row, self.choice[node]] - self.cut[node]
                 low, high = gap <= self.margin, gap > -self.margin
-                row, node = np.concatenate([row[low], row[high]]), np.concatenate([2 * node[low], 2 * node[high] + 1])
-            rows.append(row)
-            leaves.append(node + (t << self.levels))
+                row, path = np.concatenate([row[low], row[high]]), np.concatenate([2 * path[low], 2 * path[high] + 1])
+                node = np.concatenate([self.low[node[low]], self.high[node[high]]])
         return np.concatenate(rows), np.concatenate(leaves)
 
 
@@ -77,9 +101,16 @@ def _unit(vectors: list | np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _share_earlier(cells: list[set[int]], left: np.ndarray, right: np.ndarray, leaf: int) -> np.ndarray:
-    """Which pairs already met in a leaf before ``leaf``."""
-    return np.fromiter((min(cells[i] & cells[j]) < leaf for i, j in zip(left, right)), bool, len(left))
+def _earlier(leaves: pa.ListArray, leaf: int) -> np.ndarray:
+    """One row of bits per vector: the leaves before ``leaf`` that it shares with others here."""
+    row, cell = pc.list_parent_indices(leaves).to_numpy(), pc.list_flatten(leaves).to_numpy()
+    row, cell = row[cell < leaf], cell[cell < leaf]
+    _, cell, shared = np.unique(cell, return_inverse=True, return_counts=True)
+    column = np.cumsum(shared > 1) - 1
+    row, cell = row[shared[cell] > 1], column[cell[shared[cell] > 1]]
+    bits = np.zeros((len(leaves), (shared > 1).sum() // 8 + 1), np.uint8)
+    np.bitwise_or.at(bits, (row, cell // 8), np.uint8(1) << (cell % 8).astype(np.uint8))
+    return bits
 
 
 def _compare(least: float):
@@ -88,18 +119,21 @@ def _compare(least: float):
         table = table.take(pa.array(order))
         cls, copies, side = (table[c].to_numpy() for c in ("cls", "copies", "side"))
         unit, leaf = _unit(table["vector"].to_pylist()), table["leaf"][0].as_py()
-        cells = [set(c) for c in table["leaves"].to_pylist()]
+        met = _earlier(table["leaves"].combine_chunks(), leaf)
         left, right = [], []
         for at in range(0, len(unit), 500):
             i, j = np.nonzero(unit[at:at + 500] @ unit.T >= least)
             i += at
             # within one block all pairs, between two blocks only those across
             ok = (i < j) & ((side[i] != side[j]) | (table["b0"][0].as_py() == table["b1"][0].as_py()))
-            left.append(i[ok])
-            right.append(j[ok])
+            i, j = i[ok], j[ok]
+            new = np.ones(len(i), bool)
+            for k in range(0, len(i), 100_000):
+                part = slice(k, k + 100_000)
+                new[part] = ~(met[i[part]] & met[j[part]]).any(1)
+            left.append(i[new])
+            right.append(j[new])
         left, right = np.concatenate(left), np.concatenate(right)
-        new = ~_share_earlier(cells, left, right, leaf)
-        left, right = left[new], right[new]
         links = np.bincount(left, copies[right], len(cls)) + np.bincount(right, copies[left], len(cls))
         reached = local_forest(len(cls), left, right)
         own = np.flatnonzero(links)
@@ -107,7 +141,8 @@ def _compare(least: float):
     return run
 
 
-def near_vectors(vectors: DataFrame, least: float = LEAST, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = LEAST, id_col: str = "vec_id", vector_col: str = "embedding",
+                 leaf: int = LEAF) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` per row: links at cosine ``least`` or more, and the smallest id reachable."""
     vector = F.col(vector_col).cast("array<double>")
     fine = F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
@@ -121,7 +156,7 @@ def near_vectors(vectors: DataFrame, least: float = LEAST, id_col: str = "vec_id
     for width, n in classes.groupBy("width").count().collect():  # one row per length of vectors
         own = classes.where(F.col("width") == width)
         sample = own.orderBy("cls").limit(SAMPLE).select("vector").toArrow()["vector"].to_pylist()
-        part = _links(own, Forest(_unit(sample), n, least), least)
+        part = _links(own, Forest(_unit(sample), n, least, leaf=leaf), least)
         found = part if found is None else found.union(part)
     if found is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
