@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tejido.functions.text import fold, is_blank, strip
-from tejido.operators.lookups import bounded_broadcast, collect_rules, first_containing
+from tejido.operators.lookups import bounded_broadcast, first_containing
+from tejido.sources.tables import published
 
 NO_ZONE = "SIN ZONA"
 
@@ -116,6 +117,24 @@ def consistency_flag(df: DataFrame, catalog: DataFrame, upz_zones: DataFrame,
             .drop("__label", "__zones"))
 
 
+def first_rules(answers: DataFrame, rules: DataFrame) -> DataFrame:
+    """``__answer, __rule, __default``: the first rule (by rank) with a needle inside each distinct answer; others are left out.
+
+    Needles join the parts of the answers that are as long as some needle, so rules may be as many as they like.
+    """
+    needles = (rules.select(F.explode("needles").alias("__part"), F.struct("rank", "default_zone").alias("rule"))
+               .filter(F.col("__part").isNotNull()).groupBy("__part").agg(F.min("rule").alias("rule")))
+    lengths = [r["n"] for r in needles.select(F.length("__part").alias("n")).distinct().collect()]  # a number per length
+    answer = F.col("__answer")
+    fitting = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length(answer))
+    parts = F.flatten(F.transform(fitting, lambda n: F.transform(
+        F.sequence(F.lit(1), F.length(answer) - n + 1), lambda i: F.substring(answer, i, n))))
+    found = (answers.filter(answer.isNotNull()).distinct().select(answer, F.explode(F.array_distinct(parts)).alias("__part"))
+             .join(needles, "__part").groupBy("__answer").agg(F.min("rule").alias("rule"))
+             .select("__answer", F.col("rule.rank").alias("__rule"), F.col("rule.default_zone").alias("__default")))
+    return published(found, "zone-rules")  # its true size is known, so few answers are broadcast
+
+
 def resolve_multi_zone(df: DataFrame, rules: DataFrame, overrides: DataFrame, barrio_key: str = "key",
                        upz_col: str = "Nombre_UPZ", zone_col: str = "Zona", out: str = "zona_resuelta") -> DataFrame:
     """The rows that list several zones (a comma), with the one that :func:`with_one_zone` picks."""
@@ -131,22 +150,12 @@ def with_one_zone(df: DataFrame, rules: DataFrame, overrides: DataFrame, barrio_
     listed zone, stripped and upper-cased.  Adds ``out`` and ``Observaciones`` (column names
     are case-insensitive, so ``out`` must differ from the zone column's name).
     """
-    rule_rows = collect_rules(rules.select("rank", "needles", "default_zone"), ["rank"])
-    upz_fold = fold(upz_col)
-    rule_rank, default = None, None
-    for r in rule_rows:
-        hit = F.lit(False)
-        for needle in r["needles"] or []:
-            hit = hit | upz_fold.contains(needle)
-        rule_rank = F.when(hit, F.lit(r["rank"])) if rule_rank is None else rule_rank.when(hit, F.lit(r["rank"]))
-        default = F.when(hit, F.lit(r["default_zone"])) if default is None else default.when(hit, F.lit(r["default_zone"]))
-    rule_rank = rule_rank if rule_rank is not None else F.lit(None).cast("int")
-    default = default if default is not None else F.lit(None).cast("string")
     over = (overrides.select(F.col("rule_rank").alias("__rr"), fold("name").alias("__name"),
                              F.col("zone").alias("__ozone"))
             .groupBy("__rr", "__name").agg(F.min("__ozone").alias("__ozone")))
     several = F.col(zone_col).contains(",")
-    ruled = df.withColumn("__rule", F.when(several, rule_rank)).withColumn("__default", default)
+    answer = F.when(several, fold(upz_col))
+    ruled = df.join(first_rules(df.select(answer.alias("__answer")), rules), answer == F.col("__answer"), "left").drop("__answer")
     joined = ruled.join(bounded_broadcast(over),
                         (F.col("__rr") == F.col("__rule")) & (F.col("__name") == F.col(barrio_key)), "left")
     first_listed = F.upper(strip(F.element_at(F.split(F.col(zone_col), ","), 1)))

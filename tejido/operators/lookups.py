@@ -2,9 +2,8 @@
 
 Dictionaries (aliases, hierarchies, rules, corrections) are inputs, not code.  They are
 small by nature but nothing in the data guarantees it, so each use checks the row count
-first: within the bound a dictionary is broadcast (or compiled into an expression); past
-it the caller's plan falls back to an ordinary shuffle join, or fails loudly where a rule
-list must be compiled.
+first: within the bound a dictionary is broadcast; past it the caller's plan falls back to an
+ordinary shuffle join.  Only the headers of form tabs and their names are collected.
 """
 
 from __future__ import annotations
@@ -22,10 +21,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 
 
 def collect_rules(df: DataFrame, order_by: list[str], max_rows: int = MAX_RULES) -> list:
-    """Collect a rule table that is compiled into expressions; refuse oversized ones."""
+    """Collect rows that name or place columns, and so shape the plan; refuse oversized tables."""
     n = df.count()
     if n > max_rows:
-        raise ValueError(f"rule table has {n} rows; at most {max_rows} can be compiled")
+        raise ValueError(f"{n} rows would shape the plan; at most {max_rows} can")
     return df.orderBy(*order_by).collect()
 
 

@@ -57,15 +57,22 @@ class TabLayout:
     columns: dict[str, list[int]]
 
 
+def used_aliases(aliases: DataFrame, header_rows: DataFrame) -> dict[str, str]:
+    """Canonical names of the stripped texts in ``header_rows``; all other aliases, however many, stay where they are."""
+    texts = header_rows.select(F.explode("cells").alias("text")).select(strip("text").alias("name")).distinct()
+    used = aliases.select("header", strip("header").alias("name"), "canonical").join(texts, "name", "left_semi")
+    return {row["name"]: row["canonical"] for row in collect_rules(used, ["header"])}
+
+
 def read_layouts(sheet_rows: DataFrame, aliases: DataFrame, header_row_no: int = 0) -> list[TabLayout]:
     """Read each tab's header row and map its stripped header texts to canonical names.
 
     Headers without an alias keep their stripped text.  The result is a few dozen names
     per tab, so it is collected; data rows never reach the driver.
     """
-    rules = collect_rules(aliases.select("header", "canonical"), ["header"])
-    alias_map = {r["header"].strip(): r["canonical"] for r in rules}
-    headers = collect_rules(sheet_rows.filter(F.col("row_no") == header_row_no).select("sheet", "cells"), ["sheet"])
+    header_rows = sheet_rows.filter(F.col("row_no") == header_row_no).select("sheet", "cells")
+    alias_map = used_aliases(aliases, header_rows)
+    headers = collect_rules(header_rows, ["sheet"])
     layouts = []
     for row in headers:
         columns: dict[str, list[int]] = {}

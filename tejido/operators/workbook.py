@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tejido.operators.lookups import collect_rules
-from tejido.operators.schema import TabLayout, ingest_form_tabs
+from tejido.operators.schema import TabLayout, ingest_form_tabs, used_aliases
 
 TAB_COLUMNS = "tab string, place int, has_header boolean, repeated_headers long"
 
@@ -44,9 +44,9 @@ def import_workbook(cells: DataFrame, aliases: DataFrame, tabs: list[str]) -> tu
     ``empty`` without data rows, or ``no_header``), ``rows_read``, ``rows_imported`` (those with any content),
     ``repeated_headers`` and ``cells_filled``.  Raises an error if no tab can be imported.
     """
-    headers = {row["sheet"]: header_columns(row["cells"] or []) for row in collect_rules(
-        cells.filter((F.col("row_no") == 0) & F.col("sheet").isin(tabs)).select("sheet", "cells"), ["sheet"])}
-    canonical = {row["header"].strip(): row["canonical"] for row in collect_rules(aliases.select("header", "canonical"), ["header"])}
+    header_rows = cells.filter((F.col("row_no") == 0) & F.col("sheet").isin(tabs)).select("sheet", "cells")
+    headers = {row["sheet"]: header_columns(row["cells"] or []) for row in collect_rules(header_rows, ["sheet"])}
+    canonical = used_aliases(aliases, header_rows)
 
     data = cells.filter((F.col("row_no") != 0) & F.col("sheet").isin(tabs))
     filled = F.lit(0)
