@@ -84,8 +84,10 @@ def fold(c) -> Column:
     spelled = F.array_join(F.transform(F.split(text, ""), lambda x: F.when(x.between("\uac00", "\ud7a3"), _letters_of_syllable(x))
                                        .otherwise(F.coalesce(F.try_element_at(letters, x), x))), "")
     # no character before U+0370, where Greek begins, becomes several letters
-    text = F.when(text.rlike(r"[^\x00-\x{36f}]"), spelled).otherwise(text)
-    return F.coalesce(strip(F.lower(F.regexp_replace(F.translate(text, src, dst), r"\p{Mn}", ""))), F.lit(""))
+    letters_only = F.when(text.rlike(r"[^\x00-\x{36f}]"), spelled).otherwise(text)
+    unmarked = F.regexp_replace(F.translate(letters_only, src, dst), r"\p{Mn}", "")
+    # most texts are plain ASCII, a byte per character, and have no marks to remove
+    return F.coalesce(strip(F.lower(F.when(F.octet_length(text) == F.length(text), text).otherwise(unmarked))), F.lit(""))
 
 
 def title_case(c) -> Column:

@@ -5,8 +5,8 @@ Every stage works on *distinct* folded addresses, so an address repeated on a th
 the rows is matched once, and results are joined back to rows at the end.
 
 Join strategy.  The gazetteer is a dictionary input.  Its size is counted before it is
-broadcast; within ``max_broadcast_keys`` the containment stages are a broadcast nested
-loop join (each distinct address against every key, JVM-side).  Beyond it, the same
+broadcast; within ``max_broadcast_keys`` the containment stages search each batch of distinct
+addresses for every word of the keys at once (:func:`contained_keys`).  Beyond it, the same
 stages run as equi-joins on an index of address substrings whose lengths equal some key
 length, so no side needs to fit in memory.  The fuzzy stages score distinct probe words
 only, after JVM-side length and shared-character bounds remove pairs that cannot reach
@@ -16,6 +16,11 @@ character tokens (prefix filtering), which keeps every pair the bounds admit.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +31,7 @@ from tejido.operators.ordering import add_ordinal
 from tejido.sources.tables import published
 
 MAX_BROADCAST_KEYS = 50_000
+SEARCH_CELLS = 20_000_000  # words times addresses that a task searches at once; a byte each
 PATTERN_CUTOFF = 0.80
 TOKEN_CUTOFF = 0.85
 METHOD_EXACT, METHOD_PATTERN, METHOD_TOKEN, METHOD_OVERLAP = "Exacto", "Patron", "Aproximado", "Compuesto"
@@ -107,29 +113,57 @@ def _key_lengths(keys: DataFrame, col: str) -> list[int]:
     return [r[0] for r in keys.select(F.length(col)).distinct().collect()]
 
 
-# --------------------------------------------------------------------------- stage 1
-def exact_pairs(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MAX_BROADCAST_KEYS,
-                fits: bool | None = None) -> DataFrame:
-    """``a, key, rank``: every gazetteer key contained in the address (plain substring)."""
+# --------------------------------------------------------------------------- stages 1 and 4
+def contained_keys(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2) -> DataFrame:
+    """``a, exact, exact_rank, overlap, overlap_rank``: the smallest-rank keys of both containment stages, for addresses with any.
+
+    Keys share most of their words, so each distinct word is searched for once per batch of addresses.  Only addresses
+    that hold all words of a key are searched for the key itself.  The gazetteer goes to every task, as in a broadcast join.
+    """
+    words = F.filter(F.split("name", r"\s+"), lambda w: w != "")
+    keys = gazetteer.filter("name <> ''").select("name", "rank", words.alias("words")).orderBy(F.desc("rank")).collect()
+    numbers = {w: i for i, w in enumerate(dict.fromkeys(w for key in keys for w in key["words"]))}
+    names, ranks = [key["name"] for key in keys], np.array([key["rank"] for key in keys], np.int64)
+    parts = [[numbers[w] for w in key["words"]] for key in keys]
+    distinct = list(numbers)
+
+    def search(a: pa.Array) -> pa.RecordBatch:
+        held = [pc.match_substring(a, w).to_numpy(zero_copy_only=False).view(np.uint8) for w in distinct]
+        exact, overlap = np.full(len(a), -1), np.full(len(a), -1)
+        for i, own in enumerate(parts):  # the smallest rank comes last and stays
+            hits = np.zeros(len(a), np.int32)
+            for word in own:
+                hits += held[word]
+            if len(own) > 1:
+                overlap[hits >= min_hits] = i
+            whole = np.flatnonzero(hits == len(own))
+            if len(whole):
+                exact[whole[pc.match_substring(a.take(pa.array(whole)), names[i]).to_numpy(zero_copy_only=False)]] = i
+        found = np.flatnonzero((exact >= 0) | (overlap >= 0))
+        columns = [a.take(pa.array(found))]
+        for best in (exact[found], overlap[found]):
+            at = pa.array(best, mask=best < 0)
+            columns += [pa.array(names, pa.string()).take(at), pa.array(ranks).take(at)]
+        return pa.RecordBatch.from_arrays(columns, ["a", "exact", "exact_rank", "overlap", "overlap_rank"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = max(1, SEARCH_CELLS // max(1, len(distinct)))
+        for batch in batches:
+            for start in range(0, batch.num_rows, size):
+                yield search(batch.column(0).slice(start, size))
+
+    return addresses.select("a").mapInArrow(run, "a string, exact string, exact_rank long, overlap string, overlap_rank long")
+
+
+def exact_pairs(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """``a, key, rank``: every gazetteer key contained in the address (plain substring), for gazetteers of any size."""
     g = gazetteer.filter("name <> ''").select(F.col("name").alias("key"), "rank")  # a blank name says nothing
-    if _gazetteer_fits(gazetteer, max_keys, fits):
-        return addresses.join(F.broadcast(g), F.instr(F.col("a"), F.col("key")) > 0)
     index = _substring_index(addresses, _key_lengths(g, "key"))
     return index.join(g, index["sub"] == g["key"]).select("a", "key", "rank")
 
 
-def match_exact(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MAX_BROADCAST_KEYS,
-                fits: bool | None = None) -> DataFrame:
-    """``a, key, rank``: the smallest-rank key contained in the address (plain substring)."""
-    return (exact_pairs(addresses, gazetteer, max_keys, fits)
-            .groupBy("a").agg(F.min(F.struct("rank", "key")).alias("m"))
-            .select("a", F.col("m.key").alias("key"), F.col("m.rank").alias("rank")))
-
-
-# --------------------------------------------------------------------------- stage 4
-def overlap_pairs(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2,
-                  max_keys: int = MAX_BROADCAST_KEYS, fits: bool | None = None) -> DataFrame:
-    """``a, key, rank``: multi-word keys with ``min_hits`` of their words inside the address.
+def overlap_pairs(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2) -> DataFrame:
+    """``a, key, rank``: multi-word keys with ``min_hits`` of their words inside the address, for gazetteers of any size.
 
     Words are the key split on whitespace; a repeated word counts each time.
     """
@@ -137,10 +171,6 @@ def overlap_pairs(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2,
     multi = (gazetteer.select(F.col("name").alias("key"), "rank",
                               F.filter(words, lambda w: w != "").alias("words"))
              .filter(F.size("words") >= 2))
-    if _gazetteer_fits(gazetteer, max_keys, fits):
-        # hits are counted within the row, so only keys that match leave the join
-        hits = F.size(F.filter("words", lambda w: F.instr(F.col("a"), w) > 0))
-        return addresses.join(F.broadcast(multi), hits >= min_hits).select("a", "key", "rank")
     # one row per distinct word of a key, with how often the key repeats it
     kw = (multi.select("key", "rank", F.explode("words").alias("word"))
           .groupBy("key", "rank", "word").agg(F.count(F.lit(1)).alias("times")))
@@ -150,10 +180,24 @@ def overlap_pairs(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2,
             .filter(F.col("hits") >= min_hits).select("a", "key", "rank"))
 
 
+def match_exact(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MAX_BROADCAST_KEYS,
+                fits: bool | None = None) -> DataFrame:
+    """``a, key, rank``: the smallest-rank key contained in the address (plain substring)."""
+    if _gazetteer_fits(gazetteer, max_keys, fits):
+        return (contained_keys(spread(addresses, "a"), gazetteer).filter("exact is not null")
+                .select("a", F.col("exact").alias("key"), F.col("exact_rank").cast(gazetteer.schema["rank"].dataType).alias("rank")))
+    return (exact_pairs(addresses, gazetteer)
+            .groupBy("a").agg(F.min(F.struct("rank", "key")).alias("m"))
+            .select("a", F.col("m.key").alias("key"), F.col("m.rank").alias("rank")))
+
+
 def match_overlap(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2,
                   max_keys: int = MAX_BROADCAST_KEYS, fits: bool | None = None) -> DataFrame:
     """``a, key``: the smallest-rank multi-word key with ``min_hits`` of its words in the address."""
-    return (overlap_pairs(addresses, gazetteer, min_hits, max_keys, fits)
+    if _gazetteer_fits(gazetteer, max_keys, fits):
+        return (contained_keys(spread(addresses, "a"), gazetteer, min_hits).filter("overlap is not null")
+                .select("a", F.col("overlap").alias("key")))
+    return (overlap_pairs(addresses, gazetteer, min_hits)
             .groupBy("a").agg(F.min(F.struct("rank", "key")).alias("m"))
             .select("a", F.col("m.key").alias("key")))
 
@@ -294,11 +338,17 @@ def match_cascade(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MA
     cutoff = F.when(F.col("stage") == 1, F.lit(PATTERN_CUTOFF)).otherwise(F.lit(TOKEN_CUTOFF))
     fuzzy = (probes.join(best, "probe").filter(F.col("score") >= cutoff)
              .select("a", F.struct("stage", F.col("ord").cast("long").alias("ord"), "key").alias("h")))
-    exact = exact_pairs(addresses, gazetteer, max_keys, fits).select(
-        "a", F.struct(F.lit(0).alias("stage"), F.col("rank").cast("long").alias("ord"), "key").alias("h"))
-    overlap = overlap_pairs(addresses, gazetteer, max_keys=max_keys, fits=fits).select(
-        "a", F.struct(F.lit(3).alias("stage"), F.col("rank").cast("long").alias("ord"), "key").alias("h"))
-    hits = exact.unionByName(fuzzy).unionByName(overlap)
+
+    def hit(stage: int, rank: str, key: str) -> Column:
+        return F.struct(F.lit(stage).alias("stage"), F.col(rank).cast("long").alias("ord"), F.col(key).alias("key")).alias("h")
+
+    if fits:  # exact hits are the earlier stage
+        contained = contained_keys(addresses, gazetteer).select("a", F.when(
+            F.col("exact").isNotNull(), hit(0, "exact_rank", "exact")).otherwise(hit(3, "overlap_rank", "overlap")).alias("h"))
+    else:
+        contained = (exact_pairs(addresses, gazetteer).select("a", hit(0, "rank", "key"))
+                     .unionByName(overlap_pairs(addresses, gazetteer).select("a", hit(3, "rank", "key"))))
+    hits = contained.unionByName(fuzzy)
     methods = F.array(*[F.lit(m) for m in STAGES])
     return (hits.groupBy("a").agg(F.min("h").alias("h"))
             .select("a", F.col("h.key").alias("key"), F.element_at(methods, F.col("h.stage") + 1).alias("method")))
@@ -327,10 +377,13 @@ def attach_matches(rows: DataFrame, matches: DataFrame, gazetteer: DataFrame) ->
 
 def with_matches(df: DataFrame, memberships: DataFrame, address_col: str = "Direccion_Actividad",
                  max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """``df`` with the ``MATCH_COLUMNS`` of its addresses: each distinct address is matched once and joined once."""
+    """``df`` with the ``MATCH_COLUMNS`` of its addresses: each distinct address is matched once and joined once.
+
+    Matches are stored before they are joined, so a caller that reads the result several times does not match again.
+    """
     gaz = published(build_gazetteer(memberships), "gazetteer")
     rows = df.withColumn("a", fold(address_col))
-    return attach_matches(rows, match_cascade(distinct_addresses(rows), gaz, max_keys), gaz)
+    return attach_matches(rows, published(match_cascade(distinct_addresses(rows), gaz, max_keys), "matches"), gaz)
 
 
 def barrio_matches(df: DataFrame, memberships: DataFrame, address_col: str = "Direccion_Actividad",

@@ -163,3 +163,25 @@ def test_paths_past_the_broadcast_bound_agree(spark, base):
         assert small == large and small
     for stage in (matching.match_exact, matching.match_overlap):
         assert spark_rows(stage(addresses, gaz, fits=True)) == spark_rows(stage(addresses, gaz, fits=False))
+
+
+def test_containment_of_shared_and_repeated_words(spark):
+    from tejido.operators import matching
+
+    gaz = spark.createDataFrame([("san san", 1), ("los pinos altos", 2), ("pinos", 3), ("altos  de los pinos", 4), (" ", 5)],
+                                "name string, rank int")
+    addresses = spark.createDataFrame([("sanatorio",), ("altos los pinos",), ("pinos",), ("calle 1",), ("los pinos altos 3",)], "a string")
+    found = {r["a"]: tuple(r)[1:] for r in matching.contained_keys(addresses, gaz).collect()}
+    assert found == {"sanatorio": (None, None, "san san", 1), "altos los pinos": ("pinos", 3, "los pinos altos", 2),
+                     "pinos": ("pinos", 3, None, None), "calle 1": (" ", 5, None, None),
+                     "los pinos altos 3": ("los pinos altos", 2, "los pinos altos", 2)}
+
+
+def test_matches_are_stored_before_rows_read_them(spark):
+    from tejido.operators import matching
+
+    rows = spark.createDataFrame([(1, "barrio el pinar")], "row_no long, Direccion_Actividad string")
+    lists = spark.createDataFrame([("upz", "1 - NORTE", 0, "El Pinar", 0)], "kind string, parent string, parent_rank int, name string, pos int")
+    matched = matching.with_matches(rows, lists)
+    assert [r["key"] for r in matched.collect()] == ["el pinar"]
+    assert "NestedLoopJoin" not in matched._jdf.queryExecution().toString()
