@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tejido.llm.shared import offsets_by_part, stored
-from tejido.llm.tokens import word_encoder
+from tejido.llm.tokens import in_slices, word_encoder
 
 SIZE = 4096
 WIDTH = 16
@@ -138,7 +138,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SIZE, w
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
         seen = np.zeros(-(-size // width), np.int64)
-        for batch in batches:
+        for batch in in_slices(batches, 1):
             ids, tokens = encoder.encode(batch.column(1), end_id)
             data = memoryview(ids.tobytes())
             per_doc = -(-tokens // size)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tejido.llm.shared import in_order, offsets_by_part
-from tejido.llm.tokens import vocabulary_size, word_encoder
+from tejido.llm.tokens import in_slices, vocabulary_size, word_encoder
 
 BLOCK_IDS = 65_536
 BLOCKS = ("part int, start long, n_ids long, bits int, doc_ids array<long>, doc_tokens array<long>, "
@@ -71,7 +71,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, at = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in in_slices(batches, 1):
             ids, lengths = encoder.encode(batch.column(1), end_id)
             ends = np.cumsum(lengths)
             cuts = [0, *(np.flatnonzero(np.diff(ends // BLOCK_IDS)) + 1).tolist(), len(ends)]

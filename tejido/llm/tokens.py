@@ -8,6 +8,7 @@ the library only for new ones.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MAX_KNOWN_WORDS = 500_000  # words a process remembers before it starts anew; bounds its memory
+NEW_WORDS = 10_000  # given to the library at once; it needs about a kilobyte for each
 SLICE = 4_000_000  # characters encoded at once
 
 
@@ -35,6 +37,14 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts of about ``SLICE`` characters of ``column``, so that a task never holds the ids of more."""
+    for batch in batches:
+        edges = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // SLICE
+        bounds = [0, *(np.flatnonzero(np.diff(edges)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(bounds, bounds[1:]) if b > a)
+
+
 class WordEncoder:
     """Ids of texts for tokenizers that split at white space, such as ``word_bpe_49k.json``."""
 
@@ -66,7 +76,9 @@ class WordEncoder:
         if len(self.known) > MAX_KNOWN_WORDS:
             self.known.clear()
         known = self.known
-        self._learn([w for w in distinct if w not in known])
+        new = [w for w in distinct if w not in known]
+        for start in range(0, len(new), NEW_WORDS):
+            self._learn(new[start:start + NEW_WORDS])
         parts = [known[w] for w in distinct]
         table = np.frombuffer(b"".join(parts), "<u4")
         lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4

@@ -247,3 +247,29 @@ def test_near_vectors_equal_all_pairs(spark):
     assert [got[i].n_links for i in range(301)] == list(near.sum(1) - 1)
     assert all(got[i].component_id == got[j].component_id for i, j in zip(*np.nonzero(near)))
     assert all(got[i].n_links == 0 and got[i].kept for i in range(301, 306))
+
+
+def test_batches_are_encoded_in_parts_of_bounded_size(monkeypatch):
+    import pyarrow as pa
+
+    from tejido.llm import tokens
+
+    monkeypatch.setattr(tokens, "SLICE", 10)
+    texts = ["a" * 4, None, "b" * 4, "", "c" * 25, "d" * 3, "é" * 9]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(7)), pa.array(texts)], ["doc_id", "text"])
+    parts = list(tokens.in_slices(iter([batch, batch.slice(0, 0)]), 1))
+    assert [text for part in parts for text in part.column(1).to_pylist()] == texts
+    assert len(parts) == 3 and all(sum(len(x or "") for x in part.column(1).to_pylist()[1:]) < 10 for part in parts)
+
+
+def test_new_words_are_encoded_in_parts_of_bounded_size(monkeypatch):
+    import pyarrow as pa
+
+    from tejido.llm import tokens
+
+    monkeypatch.setattr(tokens, "NEW_WORDS", 3)
+    encoder = tokens.WordEncoder(tokenizer_path("word_bpe_49k.json"))
+    texts = [_text(3, 40), "Stones, <|endoftext|> é"]
+    ids, lengths = encoder.encode(pa.array(texts), 2)
+    wanted = [encoder.library.encode(text, add_special_tokens=False).ids + [2] for text in texts]
+    assert ids.tolist() == sum(wanted, []) and lengths.tolist() == list(map(len, wanted))
