@@ -2,22 +2,24 @@
 
 The tokenizers in use split at white space and never merge across it, so a text's ids are the ids
 of its words in a row.  Words repeat heavily; each process keeps the ids of words it has met and asks
-the library only for new ones.
+the library only for new ones.  Many new words are known ones with a capital or a full stop, so where the
+tokenizer ignores case and parts letters from punctuation, it is asked for the bare word only.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_KNOWN_WORDS = 500_000  # words a process remembers before it starts anew; bounds its memory
+MAX_KNOWN_WORDS = 300_000  # words a process meets before it forgets those not met since as many before; bounds its memory
 NEW_WORDS = 10_000  # given to the library at once; it needs about a kilobyte for each
 SLICE = 4_000_000  # characters encoded at once
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # without the apostrophe, which may belong to letters
 
 
 def tokenizer_path(name: str) -> str:
@@ -55,7 +57,11 @@ class WordEncoder:
         self.library = Tokenizer.from_file(path)
         special = [(i, t.content) for i, t in self.library.get_added_tokens_decoder().items()]
         self.mark_id, self.mark = special[0]  # parts the words of one call; words that hold it go alone
+        self.special = [content.lower() for _, content in special]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        bare, stop, both = (self.library.encode(x, add_special_tokens=False).ids for x in ("casa", ".", "Casa."))
+        self.parts_words = bare + stop == both
 
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if self.mark not in w]
@@ -69,20 +75,47 @@ class WordEncoder:
         for word in set(words).difference(plain):
             self.known[word] = np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lists = pc.ascii_split_whitespace(texts)
-        words = lists.flatten().dictionary_encode()
-        which, distinct = words.indices.to_numpy(), words.dictionary.to_pylist()
+    def _pieces(self, words: pa.Array) -> pa.Array:
+        """Two pieces per word, whose ids in a row are the word's: the word without capitals, and the punctuation after it."""
+        low, cut = words, pc.binary_length(words)
+        if self.parts_words:
+            low = pc.ascii_lower(words)
+            special = reduce(pc.or_, [pc.match_substring(low, s) for s in self.special])
+            # letters of other words keep their case: some join an accent after them in one case only
+            low = pc.if_else(pc.and_not(pc.string_is_ascii(words), special), low, words)
+            bare = pc.ascii_rtrim(low, PUNCTUATION)
+            last = pc.utf8_slice_codeunits(bare, -1)
+            # from U+0130 on, a small letter may be a letter and a loose accent
+            letter = pc.and_(pc.utf8_is_alpha(last), pc.less(last, pa.scalar("\u0130", last.type)))
+            cut = pc.if_else(pc.and_not(letter, special), pc.binary_length(bare), cut)
+        _, offsets, text = low.buffers()
+        starts = np.frombuffer(offsets, np.int64)[low.offset:low.offset + len(low) + 1]
+        bounds = np.append(np.stack([starts[:-1], starts[:-1] + cut.to_numpy(zero_copy_only=False)], 1).ravel(), starts[-1:])
+        return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), text)
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words`` in a row and their number per word."""
+        pieces = self._pieces(words).dictionary_encode()
+        which, distinct = pieces.indices.to_numpy(), pieces.dictionary.to_pylist()
         if len(self.known) > MAX_KNOWN_WORDS:
-            self.known.clear()
-        known = self.known
-        new = [w for w in distinct if w not in known]
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        missing = [w for w in distinct if w not in known]
+        known.update((w, older[w]) for w in missing if w in older)
+        new = [w for w in missing if w not in older]
         for start in range(0, len(new), NEW_WORDS):
             self._learn(new[start:start + NEW_WORDS])
         parts = [known[w] for w in distinct]
-        table = np.frombuffer(b"".join(parts), "<u4")
         lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         starts = np.cumsum(lengths) - lengths
+        return np.frombuffer(b"".join(parts), "<u4")[ragged(starts[which], lengths[which])], lengths[which].reshape(-1, 2).sum(1)
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lists = pc.ascii_split_whitespace(texts)
+        words = lists.flatten().dictionary_encode()
+        which = words.indices.to_numpy()
+        table, lengths = self._word_ids(words.dictionary)
+        starts = np.cumsum(lengths) - lengths
         per_word = lengths[which]
         ids = table[ragged(starts[which], per_word)]
         ends = np.concatenate([[0], np.cumsum(per_word)])

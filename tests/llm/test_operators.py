@@ -273,3 +273,19 @@ def test_new_words_are_encoded_in_parts_of_bounded_size(monkeypatch):
     ids, lengths = encoder.encode(pa.array(texts), 2)
     wanted = [encoder.library.encode(text, add_special_tokens=False).ids + [2] for text in texts]
     assert ids.tolist() == sum(wanted, []) and lengths.tolist() == list(map(len, wanted))
+
+
+def test_words_are_learned_once_whatever_their_case_and_punctuation(monkeypatch):
+    import pyarrow as pa
+
+    from tejido.llm import tokens
+
+    monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 5)
+    encoder, asked = tokens.WordEncoder(tokenizer_path("word_bpe_49k.json")), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (asked.extend(words), learn(words)))
+    texts = ["Casa, casa. CASA!? casa", "niño niño; (casa) calle", "casa <|STARTOFTEXT|> a<|startoftext|>. it's. IT'S,", "İ. H\u0331. É. e\u0301. 12. ... \u01f0."]
+    for text in texts:
+        ids, _ = encoder.encode(pa.array([text]), 2)
+        assert ids.tolist() == encoder.library.encode(text, add_special_tokens=False).ids + [2]
+    assert asked.count("casa") == 1 and "casa." not in asked and "niño;" not in asked
