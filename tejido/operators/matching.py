@@ -9,7 +9,7 @@ broadcast; within ``max_broadcast_keys`` the containment stages search each batc
 addresses for every word of the keys at once (:func:`contained_keys`).  Beyond it, the same
 stages run as equi-joins on an index of address substrings whose lengths equal some key
 length, so no side needs to fit in memory.  The fuzzy stages score distinct probe words
-only, after JVM-side length and shared-character bounds remove pairs that cannot reach
+only, after length and shared-character bounds remove pairs that cannot reach
 the cutoff; past the broadcast bound their candidate pairs come from an equi-join on rare
 character tokens (prefix filtering), which keeps every pair the bounds admit.
 """
@@ -17,6 +17,7 @@ character tokens (prefix filtering), which keeps every pair the bounds admit.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tejido.functions.similarity import char_counts, gestalt_ratio, length_bound, shared_char_bound
+from tejido.functions.similarity import COUNTED_CHARS, char_counts, gestalt_ratio, length_bound, shared_char_bound
 from tejido.functions.text import BARRIO_MARKERS, PHRASE_TAIL, fold, long_words, strip, title_case
 from tejido.operators.lookups import bounded_broadcast
 from tejido.operators.ordering import add_ordinal
@@ -32,6 +33,7 @@ from tejido.sources.tables import published
 
 MAX_BROADCAST_KEYS = 50_000
 SEARCH_CELLS = 20_000_000  # words times addresses that a task searches at once; a byte each
+COMPARED_CELLS = 500_000  # probes times keys whose characters a task compares at once
 PATTERN_CUTOFF = 0.80
 TOKEN_CUTOFF = 0.85
 METHOD_EXACT, METHOD_PATTERN, METHOD_TOKEN, METHOD_OVERLAP = "Exacto", "Patron", "Aproximado", "Compuesto"
@@ -203,22 +205,65 @@ def match_overlap(addresses: DataFrame, gazetteer: DataFrame, min_hits: int = 2,
 
 
 # --------------------------------------------------------------------------- stages 2 and 3
+def similar_keys(probes: DataFrame, gazetteer: DataFrame, cutoff: float) -> DataFrame:
+    """``probe, key, score``: the most similar key per row of ``probes``, if it reaches ``cutoff``.
+
+    The characters that a probe shares with each key are counted for a batch of probes and all keys at once.  Only pairs that
+    can reach ``cutoff`` by this count are compared in full.  The gazetteer goes to every task, as in a broadcast join.
+    """
+    names = [row["name"] for row in gazetteer.select("name").distinct().collect()]
+    slots = np.full(128, len(COUNTED_CHARS))  # all other characters share the last one
+    slots[[ord(c) for c in COUNTED_CHARS]] = range(len(COUNTED_CHARS))
+    width = len(COUNTED_CHARS) + 1
+
+    def counts(texts: list[str]) -> np.ndarray:
+        codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
+        text = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
+        slot = np.where(codes < 128, slots[np.minimum(codes, 127)], width - 1)
+        return np.bincount(text * width + slot, minlength=len(texts) * width).reshape(-1, width).astype(np.int32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher, of_keys = SequenceMatcher(autojunk=False), np.ascontiguousarray(counts(names).T)
+        key_lengths, size = of_keys.sum(0), max(1, COMPARED_CELLS // max(1, len(names)))
+        for batch in batches:
+            found = []
+            for start in range(0, batch.num_rows, size):
+                texts = batch.column(0).slice(start, size).to_pylist()
+                own = counts(texts)
+                shared = np.zeros((len(texts), len(names)), np.int32)
+                for i in np.flatnonzero(own.any(0)):
+                    shared += np.minimum(own[:, i, None], of_keys[i])
+                near = shared * 2.0 / np.maximum(own.sum(1)[:, None] + key_lengths, 1) >= cutoff
+                for at in np.flatnonzero(near.any(1)):
+                    matcher.set_seq2(texts[at])
+                    best = (0.0, "")
+                    for i in np.flatnonzero(near[at]):
+                        matcher.set_seq1(names[i])
+                        if matcher.quick_ratio() >= cutoff:
+                            best = max(best, (matcher.ratio(), names[i]))
+                    if best[0] >= cutoff:
+                        found.append((texts[at], best[1], best[0]))
+            columns = zip(*found) if found else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.float64()))],
+                                             ["probe", "key", "score"])
+
+    return probes.select("probe").mapInArrow(run, "probe string, key string, score double")
+
+
 def best_keys(probes: DataFrame, gazetteer: DataFrame, cutoff: float,
               max_keys: int = MAX_BROADCAST_KEYS, fits: bool | None = None) -> DataFrame:
     """``probe, key, score``: the most similar key per distinct probe, if it reaches ``cutoff``.
 
     The key is the first sequence of the score.  Ties go to the greatest key.
     """
+    distinct = spread(probes.select("probe").distinct(), "probe")
+    if _gazetteer_fits(gazetteer, max_keys, fits):
+        return similar_keys(distinct, gazetteer, cutoff)
     g = gazetteer.select(F.col("name").alias("key"), char_counts(F.col("name")).alias("kc"))
-    distinct = spread(probes.select("probe").distinct(), "probe").withColumn("pc", char_counts(F.col("probe")))
     # the length bound is checked first; the shared-character bound only for pairs it admits
     bound = F.when(length_bound(F.col("key"), F.col("probe")) >= cutoff,
                    shared_char_bound(F.col("kc"), F.col("pc"), F.col("key"), F.col("probe"))) >= cutoff
-    if _gazetteer_fits(gazetteer, max_keys, fits):
-        pairs = distinct.join(F.broadcast(g), bound)
-    else:
-        pairs = _prefix_candidates(distinct, g, cutoff).filter(bound)
-    pairs = pairs.select("probe", "key")
+    pairs = _prefix_candidates(distinct.withColumn("pc", char_counts(F.col("probe"))), g, cutoff).filter(bound).select("probe", "key")
     scored = pairs.withColumn("score", gestalt_ratio(F.col("key"), F.col("probe"), cutoff))
     return (scored.filter(F.col("score") >= cutoff)
             .groupBy("probe").agg(F.max(F.struct("score", "key")).alias("b"))

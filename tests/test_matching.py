@@ -185,3 +185,16 @@ def test_matches_are_stored_before_rows_read_them(spark):
     matched = matching.with_matches(rows, lists)
     assert [r["key"] for r in matched.collect()] == ["el pinar"]
     assert "NestedLoopJoin" not in matched._jdf.queryExecution().toString()
+
+
+def test_probes_meet_a_small_gazetteer_in_batches(spark, monkeypatch):
+    from tejido.operators import matching
+
+    monkeypatch.setattr(matching, "COMPARED_CELLS", 7)
+    keys = spark.createDataFrame([("cedritos", 0), ("san jose", 1), ("san jos", 2), ("ñañá", 3), ("", 4)], "name string, rank int")
+    probes = spark.createDataFrame([("cedrito",), ("san josé",), ("ñaña",), ("usme",), ("cedrito",), ("cedros",)], "probe string")
+    best = matching.best_keys(probes, keys, 0.75, fits=True)
+    assert {(r["probe"], r["key"], round(r["score"], 3)) for r in best.collect()} == {
+        ("cedrito", "cedritos", 0.933), ("san josé", "san jos", 0.933), ("ñaña", "ñañá", 0.75), ("cedros", "cedritos", 0.857)}
+    # not pair by pair
+    assert "NestedLoopJoin" not in best._jdf.queryExecution().toString()
