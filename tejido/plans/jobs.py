@@ -28,7 +28,7 @@ from tejido.plans import star
 from tejido.plans import tab_queries as tabs
 from tejido.sources.files import write_table
 from tejido.sources.releases import read_release
-from tejido.sources.tables import read_table, scratch_dir
+from tejido.sources.tables import published, read_table, scratch_dir
 
 # Strategy dimension: code, name and description.
 STRATEGIES = [(1, "Seguridad", "Prevención del delito y cuidado del espacio público"),
@@ -126,8 +126,12 @@ def enriched_model(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
         return read_table(spark, base_dir, name)
 
     export, memberships, upz_zones = t("activity_export"), t("memberships"), t("upz_zones")
-    # ids first: they read the rows twice.  All that follows is looked up in place and written once.
-    df = enrich.backfilled(matching.with_matches(dedup.sequence_per_source(export), memberships))
+    # ids and barrios are found on few columns, so that whole rows are shuffled once
+    narrow = dedup.sequence_per_source(export.select("row_no", "Hoja_Origen", "Direccion_Actividad", "Nombre_UPZ", "Zona"))
+    case = F.struct("Nombre_UPZ", "Zona", *matching.MATCH_COLUMNS).alias("case")
+    found = published(matching.with_matches(narrow, memberships).select("row_no", "ID_Actividad", case), "found")
+    # all that follows depends on these answers and the barrio alone: each combination is looked up once
+    df = enrich.backfilled(published(found.select("case").distinct(), "cases").select("case", "case.*"))
     df = hierarchy.with_one_zone(df, t("zone_rules"), t("zone_overrides"))
     df = df.withColumn("Zona_Enriquecida", F.coalesce("zona_resuelta", "Zona")).drop("zona_resuelta")
     df = hierarchy.consistency_flag(df, t("upz_catalog"), upz_zones, "UPZ_Enriquecida", "Zona_Enriquecida")
@@ -139,7 +143,8 @@ def enriched_model(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
           .withColumn("Metodo_Extraccion", F.when(missing, F.col("Metodo")).otherwise(F.col("Metodo_Extraccion")))
           .withColumn("Observaciones", F.coalesce(F.when(missing, F.col("Observaciones")), "__note"))
           .drop("__note", "Barrio", "Metodo", "p", "z", "upz_single", "inter", "zone_single"))
-    fact = _publish(df, root, "fact_actividades_enriquecido")
+    enriched = found.join(df.drop("Nombre_UPZ", "Zona"), "case").drop("case")
+    fact = _publish(export.join(enriched, "row_no"), root, "fact_actividades_enriquecido")
 
     _publish(zone_dimension(memberships), root, "dim_zonas")
     _publish(hierarchy.upz_dimension(t("upz_catalog"), upz_zones), root, "dim_upz")

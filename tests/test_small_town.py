@@ -113,6 +113,21 @@ def test_clean_job(spark, town):
         (1, "Zona 1"), (4, "Zona 1, Zona 5"), (5, "Zona 2"), (6, None)]
 
 
+def test_enrichment_looks_up_equal_answers_once(spark, town, monkeypatch):
+    looked_up, one_zone = [], jobs.hierarchy.with_one_zone
+
+    def counted(df, *rules):
+        looked_up.append(df.count())
+        return one_zone(df, *rules)
+
+    monkeypatch.setattr(jobs.hierarchy, "with_one_zone", counted)
+    fact = jobs.export_enrich_and_model(spark, town)
+    assert looked_up == [4]  # three of the six rows have the same answers and barrio
+    assert _rows(fact, "row_no", "ID_Actividad", "Barrio_Extraido", "Zona_Enriquecida") == [
+        (1, "H1_1", "Pinar", "Zona 1"), (2, "H1_2", "Pinar", "Zona 1"), (3, "H1_3", "Pinar", "Zona 1"),
+        (4, "H1_4", "Roble", "ZONA 5"), (5, "H1_5", "UNICO", "Zona 1"), (6, "H1_6", "Pinar", None)]
+
+
 def test_enrichment_job(spark, town):
     tables = jobs.enriched_model(spark, town)
     found = _rows(tables["fact_actividades"], "row_no", "Barrio_Extraido", "Metodo_Extraccion", "UPZ_Enriquecida", "Zona_Enriquecida",
