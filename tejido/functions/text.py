@@ -13,10 +13,9 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace stripped at both ends.  Java's Unicode \s plus the four information
-# separators (U+001C..U+001F) that Python's str.strip also removes.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
+# Whitespace stripped at both ends: what Python's str.strip removes, so Unicode's white space
+# and the four information separators (U+001C..U+001F).
+_WHITE_SPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 # Spanish placeholders that stand for "no value" in one form column or another.
 PLACEHOLDERS = ("", "nan", "N/A", "No aplica", "No especificado", "Sin barrio", "SIN ZONA")
@@ -28,7 +27,7 @@ def _col(c) -> Column:
 
 def strip(c) -> Column:
     """Remove Unicode whitespace at both ends; inner whitespace is kept.  Null stays null."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def is_blank(c) -> Column:

@@ -319,11 +319,9 @@ def pattern_probes(addresses: DataFrame) -> DataFrame:
     A marker whose phrase strips to '' cannot reach any cutoff, so it yields no probe; one
     ``regexp_extract`` per marker decides both whether it matched and what it captured.
     """
-    arr = F.array(*[F.struct(F.lit(i).alias("ord"),
-                             F.nullif(strip(F.regexp_extract(F.col("a"), m + PHRASE_TAIL, 1)), F.lit("")).alias("probe"))
+    arr = F.array(*[F.struct(F.lit(i).alias("ord"), strip(F.regexp_extract(F.col("a"), m + PHRASE_TAIL, 1)).alias("probe"))
                     for i, m in enumerate(BARRIO_MARKERS)])
-    return (addresses.select("a", F.explode(arr).alias("p")).select("a", "p.ord", "p.probe")
-            .filter(F.col("probe").isNotNull()))
+    return addresses.select("a", F.explode(arr).alias("p")).select("a", "p.ord", "p.probe").filter("probe <> ''")
 
 
 def token_probes(addresses: DataFrame) -> DataFrame:
@@ -334,12 +332,12 @@ def token_probes(addresses: DataFrame) -> DataFrame:
 def fuzzy_probes(addresses: DataFrame, pattern_stage: int = 1, token_stage: int = 2) -> DataFrame:
     """``a, stage, ord, probe``: pattern phrases and long words of each address in one pass."""
     phrases = [F.struct(F.lit(pattern_stage).alias("stage"), F.lit(i).alias("ord"),
-                        F.nullif(strip(F.regexp_extract(F.col("a"), m + PHRASE_TAIL, 1)), F.lit("")).alias("probe"))
+                        strip(F.regexp_extract(F.col("a"), m + PHRASE_TAIL, 1)).alias("probe"))
                for i, m in enumerate(BARRIO_MARKERS)]
     words = F.transform(long_words(F.col("a")), lambda w, i: F.struct(
         F.lit(token_stage).alias("stage"), i.alias("ord"), w.alias("probe")))
     return (addresses.select("a", F.explode(F.concat(F.array(*phrases), words)).alias("p"))
-            .select("a", "p.stage", "p.ord", "p.probe").filter(F.col("probe").isNotNull()))
+            .select("a", "p.stage", "p.ord", "p.probe").filter("probe <> ''"))
 
 
 def first_probe_match(probes: DataFrame, gazetteer: DataFrame, cutoff: float,
@@ -378,8 +376,10 @@ def match_cascade(addresses: DataFrame, gazetteer: DataFrame, max_keys: int = MA
     """
     addresses = spread(addresses.select("a"), "a")
     fits = _gazetteer_fits(gazetteer, max_keys)
-    probes = fuzzy_probes(addresses, pattern_stage=1, token_stage=2)
-    best = best_keys(probes.select("probe"), gazetteer, min(PATTERN_CUTOFF, TOKEN_CUTOFF), max_keys, fits)
+    probes = published(fuzzy_probes(addresses, pattern_stage=1, token_stage=2), "probes")
+    # few probes resemble a key: once these are stored and counted, the probes of all addresses need no shuffle to meet them
+    best = bounded_broadcast(published(best_keys(probes.select("probe"), gazetteer, min(PATTERN_CUTOFF, TOKEN_CUTOFF), max_keys, fits),
+                                       "similar"))
     cutoff = F.when(F.col("stage") == 1, F.lit(PATTERN_CUTOFF)).otherwise(F.lit(TOKEN_CUTOFF))
     fuzzy = (probes.join(best, "probe").filter(F.col("score") >= cutoff)
              .select("a", F.struct("stage", F.col("ord").cast("long").alias("ord"), "key").alias("h")))
@@ -426,8 +426,12 @@ def with_matches(df: DataFrame, memberships: DataFrame, address_col: str = "Dire
 
     Matches are stored before they are joined, so a caller that reads the result several times does not match again.
     """
+    return with_address_matches(df.withColumn("a", fold(address_col)), memberships, max_keys)
+
+
+def with_address_matches(rows: DataFrame, memberships: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """:func:`with_matches` for rows that carry their folded address ``a``, which is dropped."""
     gaz = published(build_gazetteer(memberships), "gazetteer")
-    rows = df.withColumn("a", fold(address_col))
     return attach_matches(rows, published(match_cascade(distinct_addresses(rows), gaz, max_keys), "matches"), gaz)
 
 

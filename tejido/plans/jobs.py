@@ -9,7 +9,8 @@
 
 Each job writes its fact first and builds the dimensions from the written fact, so the
 lineage is cut at a durable table in the shared checkpoint folder and a lost executor
-only recomputes from there.  Outputs go to a fresh folder per run; the function returns
+only recomputes from there.  The enrichment job keys its barrios before, from the stored
+distinct answers, so that whole rows are written once, with their keys.  Outputs go to a fresh folder per run; the function returns
 the fact read back.
 """
 
@@ -20,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tejido.functions.text import canonical_zone_label
+from tejido.functions.text import canonical_zone_label, fold
 from tejido.operators import dedup, dimensions, hierarchy, imputation, matching, quality, reshape
 from tejido.operators.schema import tabs_without_header
 from tejido.plans import enrichment_queries as enrich
@@ -127,11 +128,14 @@ def enriched_model(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
     export, memberships, upz_zones = t("activity_export"), t("memberships"), t("upz_zones")
     # ids and barrios are found on few columns, so that whole rows are shuffled once
-    narrow = dedup.sequence_per_source(export.select("row_no", "Hoja_Origen", "Direccion_Actividad", "Nombre_UPZ", "Zona"))
+    narrow = export.select("row_no", "Hoja_Origen", "Nombre_UPZ", "Zona", fold("Direccion_Actividad").alias("a"))
+    # read several times from here on, so rows are numbered and addresses folded once
+    numbered = published(dedup.sequence_per_source(narrow).drop("Hoja_Origen"), "numbered")
     case = F.struct("Nombre_UPZ", "Zona", *matching.MATCH_COLUMNS).alias("case")
-    found = published(matching.with_matches(narrow, memberships).select("row_no", "ID_Actividad", case), "found")
+    found = published(matching.with_address_matches(numbered, memberships).select("row_no", "ID_Actividad", case), "found")
     # all that follows depends on these answers and the barrio alone: each combination is looked up once
-    df = enrich.backfilled(published(found.select("case").distinct(), "cases").select("case", "case.*"))
+    cases = published(found.groupBy("case").agg(F.min("row_no").alias("row_no")), "cases")  # with its first row, which orders the keys
+    df = enrich.backfilled(cases.select("case", "row_no", "case.*"))
     df = hierarchy.with_one_zone(df, t("zone_rules"), t("zone_overrides"))
     df = df.withColumn("Zona_Enriquecida", F.coalesce("zona_resuelta", "Zona")).drop("zona_resuelta")
     df = hierarchy.consistency_flag(df, t("upz_catalog"), upz_zones, "UPZ_Enriquecida", "Zona_Enriquecida")
@@ -143,21 +147,21 @@ def enriched_model(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
           .withColumn("Metodo_Extraccion", F.when(missing, F.col("Metodo")).otherwise(F.col("Metodo_Extraccion")))
           .withColumn("Observaciones", F.coalesce(F.when(missing, F.col("Observaciones")), "__note"))
           .drop("__note", "Barrio", "Metodo", "p", "z", "upz_single", "inter", "zone_single"))
-    enriched = found.join(df.drop("Nombre_UPZ", "Zona"), "case").drop("case")
+    answers = published(df.drop("Nombre_UPZ", "Zona"), "answers")
+    barrios = _publish(dimensions.extend_barrio_dimension(memberships, answers), root, "dim_barrios")
+    enriched = found.join(dimensions.attach_barrio_id(answers, barrios).drop("row_no"), "case").drop("case")
     fact = _publish(export.join(enriched, "row_no"), root, "fact_actividades_enriquecido")
 
     _publish(zone_dimension(memberships), root, "dim_zonas")
     _publish(hierarchy.upz_dimension(t("upz_catalog"), upz_zones), root, "dim_upz")
-    barrios = _publish(dimensions.extend_barrio_dimension(memberships, fact), root, "dim_barrios")
     strategies = _publish(spark.createDataFrame(STRATEGIES, "ID_Estrategia int, Estrategia string, Descripcion string"),
                           root, "dim_estrategias")
     strategy_links = _publish(reshape.explode_strategies(fact).drop("row_no", "pos"), root, "fact_estrategias")
     line_links = _publish(reshape.explode_lines(fact).drop("row_no", "pos"), root, "fact_lineas")
     _publish(hierarchy.upz_zone_bridge(upz_zones, t("upz_catalog")), root, "bridge_upz_zonas")
-    _publish(dimensions.extend_barrio_zone_bridge(memberships, fact.withColumn("__zl", canonical_zone_label("Zona_Enriquecida")),
+    _publish(dimensions.extend_barrio_zone_bridge(memberships, answers.withColumn("__zl", canonical_zone_label("Zona_Enriquecida")),
                                                   "Barrio_Extraido", "__zl"), root, "bridge_barrios_zonas")
-    model = _publish(dimensions.attach_barrio_id(fact, barrios), root, "fact_actividades_modelo")
-    return {"fact_actividades": model, "fact_estrategias": strategy_links, "fact_lineas": line_links,
+    return {"fact_actividades": fact, "fact_estrategias": strategy_links, "fact_lineas": line_links,
             "dim_estrategias": strategies, "dim_barrios": barrios}
 
 

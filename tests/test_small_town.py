@@ -128,6 +128,19 @@ def test_enrichment_looks_up_equal_answers_once(spark, town, monkeypatch):
         (4, "H1_4", "Roble", "ZONA 5"), (5, "H1_5", "UNICO", "Zona 1"), (6, "H1_6", "Pinar", None)]
 
 
+def test_enrichment_writes_whole_rows_once(spark, town, monkeypatch):
+    written, publish = [], jobs._publish
+
+    def noted(df, root, name, *fmt):
+        if "Descripcion_Actividad" in df.columns:
+            written.append((name, "ID_Barrio" in df.columns))
+        return publish(df, root, name, *fmt)
+
+    monkeypatch.setattr(jobs, "_publish", noted)
+    jobs.enriched_model(spark, town)
+    assert written == [("fact_actividades_enriquecido", True)]
+
+
 def test_enrichment_job(spark, town):
     tables = jobs.enriched_model(spark, town)
     found = _rows(tables["fact_actividades"], "row_no", "Barrio_Extraido", "Metodo_Extraccion", "UPZ_Enriquecida", "Zona_Enriquecida",
